@@ -169,3 +169,10 @@ def run_anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     cutoff = floor_quarter_hour(alert_clock(spark))
     series = clean_series(spark, tables_dir).drop("points").where(F.col("ts") < ts_literal(cutoff))
     return D.latest_alerts(series, SEGMENT_KEYS).select("metric", "segment", "ts", "value", "deviation_pct")
+
+
+def run_interval_metric_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasonal forecast of the next day of every metric and segment series."""
+    from feedpulse.operators.forecast import forecast_buckets
+
+    return forecast_buckets(clean_series(spark, tables_dir).drop("points"))

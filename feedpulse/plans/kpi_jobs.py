@@ -92,3 +92,39 @@ def run_event_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_period_over_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return app_period_over_period(*_logs(spark, tables_dir))
+
+
+def run_approx_app_dau(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedpulse.operators.approx import approx_app_dau
+
+    return approx_app_dau(*_logs(spark, tables_dir))
+
+
+def run_approx_interval_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedpulse.operators.approx import approx_interval_active_users
+
+    return approx_interval_active_users(*_logs(spark, tables_dir))
+
+
+def run_approx_post_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedpulse.operators.approx import approx_post_reach
+
+    return approx_post_reach(read_feed_actions(spark, tables_dir))
+
+
+def run_approx_activity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedpulse.operators.approx import approx_activity_quantiles
+
+    return approx_activity_quantiles(read_feed_actions(spark, tables_dir))
+
+
+def run_messenger_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedpulse.operators.graph import messenger_components
+
+    return messenger_components(read_message_actions(spark, tables_dir))
+
+
+def run_user_activity_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedpulse.operators.segments import user_activity_segments
+
+    return user_activity_segments(*_logs(spark, tables_dir))
