@@ -20,14 +20,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLOT = F.expr("(hour(ts) * 60 + minute(ts)) div 15")
-WEEKDAY = F.dayofweek("ts")
+def _slot() -> F.Column:
+    """Quarter hour of the day, 0 to 95."""
+    return ((F.hour("ts") * 60 + F.minute("ts")) / 15).cast("int")
+
+
+def _weekday() -> F.Column:
+    return F.dayofweek("ts")
 
 
 def fit_seasonal(series: DataFrame, keys: Sequence[str] = ("metric", "segment")) -> tuple[DataFrame, DataFrame]:
     """Fit the slot levels (with residual spread) and weekday factors of each series."""
     keys = list(keys)
-    rows = series.where(F.col("value").isNotNull()).select(*keys, "ts", "value", SLOT.alias("slot"), WEEKDAY.alias("weekday"))
+    rows = series.where(F.col("value").isNotNull()).select(*keys, "ts", "value", _slot().alias("slot"), _weekday().alias("weekday"))
     means = rows.groupBy(*keys).agg(F.avg("value").alias("series_mean"))
     weekday = (
         rows.groupBy(*keys, "weekday")
@@ -68,7 +73,7 @@ def forecast_buckets(
                 F.expr("INTERVAL 15 MINUTES"),
             )
         ).alias("ts"),
-    ).select(*keys, "ts", SLOT.alias("slot"), WEEKDAY.alias("weekday"))
+    ).select(*keys, "ts", _slot().alias("slot"), _weekday().alias("weekday"))
     joined = future.join(levels, [*keys, "slot"], "left").join(weekday, [*keys, "weekday"], "left")
     expected = F.col("slot_level") * F.coalesce(F.col("weekday_factor"), F.lit(1.0))
     return joined.select(

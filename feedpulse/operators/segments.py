@@ -41,7 +41,7 @@ def user_activity_features(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def user_activity_segments(feed: DataFrame, messages: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Assign every user seen in either log to one of ``k`` activity segments."""
+    """Assign every user seen in either log (as actor or receiver) to one of ``k`` activity segments."""
     features = user_activity_features(feed, messages)
     logged = features.select("user_id", *FEATURES, *[F.log1p(c).alias(f"_log_{c}") for c in FEATURES])
     pipeline = Pipeline(

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from feedpulse.plans import activity_jobs, alert_jobs, daily_etl, ingest_jobs, kpi_jobs
+from feedpulse.plans import activity_jobs, alert_jobs, daily_etl, ingest_jobs, kpi_jobs, streaming_jobs
 from feedpulse.plans import sql
 from tests.reference import compare
 
@@ -66,6 +66,12 @@ JOBS = {
     "feed_actions_ingest": ingest_jobs.run_feed_actions_ingest,
     "message_actions_ingest": ingest_jobs.run_message_actions_ingest,
     "metric_points_ingest": ingest_jobs.run_metric_points_ingest,
+    "streaming_interval_metrics": streaming_jobs.run_streaming_interval_metrics,
+    "streaming_feed_daily_kpis": streaming_jobs.run_streaming_feed_daily_kpis,
+    "streaming_app_dau": streaming_jobs.run_streaming_app_dau,
+    "streaming_user_first_seen": streaming_jobs.run_streaming_user_first_seen,
+    "metric_points_upsert": streaming_jobs.run_metric_points_upsert,
+    "streaming_segment_alerts": streaming_jobs.run_streaming_segment_alerts,
 }
 
 
