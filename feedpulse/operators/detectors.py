@@ -18,13 +18,13 @@ from the mean of a window that contains it, so the raw 3-sigma band alone could
 never fire.
 
 The window length is ``n`` for most metrics and ``n + 1`` for the ratio metrics in
-``long_metrics`` (CTR). Frame bounds must be constants, so both lengths are
-computed and each row picks its own; they share one shuffle and one sort.
+``long_metrics`` (CTR). Frame bounds must be constants, so the series are split
+by window length and each part is processed with its own fixed frames.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,12 +40,20 @@ def _ordered(keys: Sequence[str]):
     return Window.partitionBy(*keys).orderBy("ts")
 
 
-def _lengths(n: int) -> tuple[int, int]:
-    return n, n + 1
-
+def by_window_length(
+    series: DataFrame, n: int, long_metrics: Sequence[str], build: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    """Apply ``build(rows, length)`` with length ``n``, and ``n + 1`` for ``long_metrics``.
 
-def _pick(metric: Column, long_metrics: Sequence[str], short: Column, long: Column) -> Column:
-    return F.when(metric.isin(*long_metrics), long).otherwise(short)
+    Window frames must be constants, so the series is split by window length and
+    each part gets its own fixed frames. The parts are disjoint series, the split
+    sits above the shuffle that groups the series, and Spark reuses that shuffle
+    for both parts.
+    """
+    if "metric" not in series.columns or not long_metrics:
+        return build(series, n)
+    is_long = F.coalesce(F.col("metric").isin(*long_metrics), F.lit(False))
+    return build(series.where(~is_long), n).unionByName(build(series.where(is_long), n + 1))
 
 
 def _raw_iqr(keys, n: int, a: float) -> dict[str, Column]:
@@ -76,42 +84,31 @@ def _outside(value: Column, low: Column, up: Column) -> Column:
     return F.when(known, (value < low) | (value > up)).otherwise(F.lit(False))
 
 
-def _bands(
-    series: DataFrame,
+def _add_bands(
+    rows: DataFrame,
     keys: Sequence[str],
-    raw,
-    stats: Sequence[str],
-    prefix: str,
-    a: float,
     n: int,
-    long_metrics: Sequence[str],
+    a: float,
     centered: bool,
+    detectors: Sequence[tuple[str, Callable, Sequence[str]]],
 ) -> DataFrame:
-    """Add ``prefix``-named raw statistics and smoothed bands to ``series``."""
-    short_n, long_n = _lengths(n)
-    metric = F.col("metric") if "metric" in series.columns else F.lit(None).cast("string")
-    short, long = raw(keys, short_n, a), raw(keys, long_n, a)
-    with_raw = series.select(
-        "*",
-        *[_pick(metric, long_metrics, short[s], long[s]).alias(f"{prefix}{s}") for s in stats],
-        _pick(metric, long_metrics, short["low"], long["low"]).alias(f"{prefix}raw_low"),
-        _pick(metric, long_metrics, short["up"], long["up"]).alias(f"{prefix}raw_up"),
-    )
-    return with_raw.select(
-        *[c for c in with_raw.columns if c not in (f"{prefix}raw_low", f"{prefix}raw_up")],
-        _pick(
-            metric,
-            long_metrics,
-            _smoothed(keys, short_n, f"{prefix}raw_low", centered),
-            _smoothed(keys, long_n, f"{prefix}raw_low", centered),
-        ).alias(f"{prefix}low"),
-        _pick(
-            metric,
-            long_metrics,
-            _smoothed(keys, short_n, f"{prefix}raw_up", centered),
-            _smoothed(keys, long_n, f"{prefix}raw_up", centered),
-        ).alias(f"{prefix}up"),
-    )
+    """Add raw statistics and smoothed bands of each detector for window length ``n``.
+
+    ``detectors`` lists ``(prefix, raw_band_function, statistics_to_keep)``.
+    """
+    raw_cols = []
+    for prefix, raw, stats in detectors:
+        band = raw(keys, n, a)
+        raw_cols += [band[s].alias(f"{prefix}{s}") for s in stats]
+        raw_cols += [band["low"].alias(f"{prefix}_raw_low"), band["up"].alias(f"{prefix}_raw_up")]
+    with_raw = rows.select("*", *raw_cols)
+    hidden = {f"{p}_raw_{side}" for p, _, _ in detectors for side in ("low", "up")}
+    smoothed = [
+        _smoothed(keys, n, f"{p}_raw_{side}", centered).alias(f"{p}{side}")
+        for p, _, _ in detectors
+        for side in ("low", "up")
+    ]
+    return with_raw.select(*[c for c in with_raw.columns if c not in hidden], *smoothed)
 
 
 def iqr_bands(
@@ -123,7 +120,10 @@ def iqr_bands(
     centered: bool = True,
 ) -> DataFrame:
     """Series rows with ``q25, q75, iqr``, the smoothed band ``low, up`` and ``is_outlier``."""
-    out = _bands(series, keys, _raw_iqr, ("q25", "q75", "iqr"), "", a, n, long_metrics, centered)
+    out = by_window_length(
+        series, n, long_metrics,
+        lambda rows, m: _add_bands(rows, keys, m, a, centered, [("", _raw_iqr, ("q25", "q75", "iqr"))]),
+    )
     return out.withColumn("is_outlier", _outside(F.col("value"), F.col("low"), F.col("up")))
 
 
@@ -136,10 +136,16 @@ def sigma_bands(
     centered: bool = True,
 ) -> DataFrame:
     """Series rows with ``mean, sd``, the smoothed band ``low, up`` and ``is_outlier``."""
-    out = _bands(series, keys, _raw_sigma, ("mean", "sd"), "", a, n, long_metrics, centered)
+    out = by_window_length(
+        series, n, long_metrics,
+        lambda rows, m: _add_bands(rows, keys, m, a, centered, [("", _raw_sigma, ("mean", "sd"))]),
+    )
     return out.withColumn("is_outlier", _outside(F.col("value"), F.col("low"), F.col("up")))
 
 
+BOTH = [("iqr_", _raw_iqr, ()), ("sigma_", _raw_sigma, ())]
+
+
 def band_history(
     series: DataFrame,
     keys: Sequence[str] = ("metric",),
@@ -149,8 +155,20 @@ def band_history(
     centered: bool = True,
 ) -> DataFrame:
     """Both smoothed bands side by side: ``iqr_low, iqr_up, sigma_low, sigma_up``."""
-    iqr = _bands(series, keys, _raw_iqr, (), "iqr_", a, n, long_metrics, centered)
-    return _bands(iqr, keys, _raw_sigma, (), "sigma_", a, n, long_metrics, centered)
+    return by_window_length(series, n, long_metrics, lambda rows, m: _add_bands(rows, keys, m, a, centered, BOTH))
+
+
+def _verdicts(rows: DataFrame, keys: Sequence[str], n: int, a: float) -> DataFrame:
+    bands = _add_bands(rows, keys, n, a, False, BOTH)
+    value = F.col("value")
+    return bands.select(
+        "*",
+        F.lag("value").over(_ordered(keys)).alias("prev_value"),
+        (
+            _outside(value, F.col("iqr_low"), F.col("iqr_up"))
+            & _outside(value, F.col("sigma_low"), F.col("sigma_up"))
+        ).alias("fires"),
+    )
 
 
 def alert_verdicts(
@@ -165,16 +183,7 @@ def alert_verdicts(
     Adds ``prev_value`` (the previous row of the series), the four verdict bounds
     and ``fires``: the value is present and strictly outside both bands.
     """
-    bands = band_history(series, keys, a, n, long_metrics, centered=False)
-    value = F.col("value")
-    return bands.select(
-        "*",
-        F.lag("value").over(_ordered(keys)).alias("prev_value"),
-        (
-            _outside(value, F.col("iqr_low"), F.col("iqr_up"))
-            & _outside(value, F.col("sigma_low"), F.col("sigma_up"))
-        ).alias("fires"),
-    )
+    return by_window_length(series, n, long_metrics, lambda rows, m: _verdicts(rows, keys, m, a))
 
 
 def _report(verdicts: DataFrame, keys: Sequence[str], long_metrics: Sequence[str]) -> DataFrame:
@@ -223,9 +232,9 @@ def latest_alerts(
     smoothing span plus the band length), so each series is first cut to those
     rows and the detectors never scan older history. An empty series gives no row.
     """
-    metric = F.col("metric") if "metric" in series.columns else F.lit(None).cast("string")
-    short_n, long_n = _lengths(n)
-    needed = _pick(metric, long_metrics, F.lit(short_n + short_n // 2), F.lit(long_n + long_n // 2))
-    recent = latest_rows(series, keys, needed)
-    verdicts = alert_verdicts(recent, keys, a, n, long_metrics).where(F.col("_age") == 1)
-    return _report(verdicts, keys, long_metrics)
+
+    def judge(rows: DataFrame, m: int) -> DataFrame:
+        recent = latest_rows(rows, keys, m + m // 2)
+        return _verdicts(recent, keys, m, a).where(F.col("_age") == 1)
+
+    return _report(by_window_length(series, n, long_metrics, judge), keys, long_metrics)

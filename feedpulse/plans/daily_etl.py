@@ -88,10 +88,12 @@ def run_daily_slices_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_daily_slices_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill every reported day into a new slice table, twice, and return it."""
+    """Backfill every reported day into a new slice table and return the table.
+
+    Rerunning the backfill (or any date range of it) into the same table replaces
+    those dates, so the table always holds one copy of each date.
+    """
     feed, messages = read_feed_actions(spark, tables_dir), read_message_actions(spark, tables_dir)
     table = os.path.join(new_workspace(spark, "daily_slices_backfill"), "daily_slices")
     write_daily_slices(backfill_slices(feed, messages), table)
-    # A second run over the same days replaces them: the table keeps one copy.
-    write_daily_slices(backfill_slices(feed, messages), table)
     return read_slices(spark, table)

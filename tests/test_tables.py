@@ -23,6 +23,18 @@ def test_rewriting_a_date_replaces_only_that_date(spark):
     assert {r[0].isoformat() for r in twice} == {"2024-01-08", "2024-01-09"}
 
 
+def test_rerunning_the_backfill_keeps_one_copy(spark, sf0001):
+    feed, messages = read_feed_actions(spark, sf0001), read_message_actions(spark, sf0001)
+    table = os.path.join(tempfile.mkdtemp(prefix="backfill-"), "slices")
+    write_daily_slices(backfill_slices(feed, messages), table)
+    once = read_slices(spark, table).count()
+    write_daily_slices(backfill_slices(feed, messages, "2025-03-05", "2025-03-09"), table)
+    write_daily_slices(backfill_slices(feed, messages), table)
+    assert read_slices(spark, table).count() == once
+    keys = read_slices(spark, table).select("event_date", "dimension", "dimension_value")
+    assert keys.distinct().count() == once
+
+
 def test_backfill_equals_daily_runs(spark, sf0001):
     feed, messages = read_feed_actions(spark, sf0001), read_message_actions(spark, sf0001)
     backfill = backfill_slices(feed, messages).where(F.col("event_date") == "2025-03-20")
