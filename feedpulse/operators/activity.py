@@ -51,30 +51,47 @@ def message_pair_counts(messages: DataFrame, day=None, last_day=None) -> DataFra
     )
 
 
-def _message_sides(pairs: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def message_stats(pairs: DataFrame, keys: Sequence[str] = (), how: str = "inner") -> DataFrame:
+    """Roll the pair table up into per-user message statistics, both directions at once.
+
+    Each pair contributes a *sent* row to its sender and a *received* row to its
+    receiver (a NULL receiver gives no received row), and one aggregation per
+    (keys, user) sums both kinds. So the pair table is shuffled once and no join
+    between the two sides is needed. ``how="inner"`` keeps users with both sent and
+    received messages, ``how="full"`` every user with either.
+    """
     keys = list(keys)
-    sent = pairs.groupBy(*keys, "user_id").agg(
-        F.sum("messages").alias("messages_sent"),
-        F.count("receiver_id").alias("users_sent"),
-    )
-    received = (
-        pairs.where(F.col("receiver_id").isNotNull())
-        .groupBy(*keys, F.col("receiver_id").alias("user_id"))
-        .agg(
-            F.sum("messages").alias("messages_received"),
-            F.count(F.lit(1)).alias("users_received"),
-        )
-    )
-    return sent, received
-
-
-def _join_sides(sent: DataFrame, received: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    joined = received.join(sent, [*keys, "user_id"], how)
-    return joined.select(
+    n, peer, sent = F.col("n"), F.col("peer"), F.col("is_sent")
+    sides = pairs.select(
         *keys,
-        "user_id",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in MESSAGE_METRICS],
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("user_id").alias("uid"),
+                    F.lit(True).alias("is_sent"),
+                    F.col("receiver_id").alias("peer"),
+                    F.col("messages").alias("n"),
+                ),
+                F.struct(
+                    F.col("receiver_id").alias("uid"),
+                    F.lit(False).alias("is_sent"),
+                    F.col("user_id").alias("peer"),
+                    F.col("messages").alias("n"),
+                ),
+            )
+        ),
+    ).where(F.col("uid").isNotNull())
+    stats = sides.groupBy(*keys, F.col("uid").alias("user_id")).agg(
+        F.coalesce(F.sum(F.when(~sent, n)), F.lit(0)).cast("long").alias("messages_received"),
+        F.coalesce(F.sum(F.when(sent, n)), F.lit(0)).cast("long").alias("messages_sent"),
+        F.count(F.when(~sent, peer)).cast("long").alias("users_received"),
+        F.count(F.when(sent, peer)).cast("long").alias("users_sent"),
     )
+    if how == "inner":
+        stats = stats.where((F.col("messages_sent") > 0) & (F.col("messages_received") > 0))
+    elif how != "full":
+        raise ValueError(f"how must be 'inner' or 'full', not {how!r}")
+    return stats
 
 
 def user_message_activity(messages: DataFrame, day, how: str = "inner") -> DataFrame:
@@ -86,8 +103,7 @@ def user_message_activity(messages: DataFrame, day, how: str = "inner") -> DataF
     counts as sent only.
     """
     pairs = message_pair_counts(messages, day).drop("date")
-    sent, received = _message_sides(pairs, [])
-    return _join_sides(sent, received, [], how)
+    return message_stats(pairs, (), how)
 
 
 def user_profiles(feed: DataFrame) -> DataFrame:
@@ -161,9 +177,7 @@ def user_daily_activity_history(
     feed_part = feed.groupBy(utc_date("time").alias("date"), "user_id").agg(
         count_action("view").alias("views"), count_action("like").alias("likes")
     )
-    pairs = message_pair_counts(messages)
-    sent, received = _message_sides(pairs, ["date"])
-    message_part = _join_sides(sent, received, ["date"], message_users)
+    message_part = message_stats(message_pair_counts(messages), ["date"], message_users)
     active = feed_part.join(message_part, ["date", "user_id"], "full")
     joined = active.join(user_profiles(feed), "user_id", "inner")
     return _fill_activity(joined, ["date"])

@@ -1,17 +1,15 @@
 """Period-over-period changes of daily metric series.
 
 Series are long tables ``(date, metric, value)``: one row per day a metric has a
-value. Earlier values are looked up on calendar days by joining the series to
-itself with shifted dates, so a missing day gives NULL rather than silently
-comparing with an older row. The series has one row per day and metric, so the
-self-joins stay small however large the logs are.
+value. The series has one row per day and metric, so the window that looks up
+earlier days stays small however large the logs are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import pct_change
@@ -21,19 +19,18 @@ def period_over_period(series: DataFrame, lags: Sequence[int] = (1, 7), keys: Se
     """Add ``pct_<k>d`` = change against ``k`` calendar days earlier, for each lag.
 
     The change is ``value*100/base - 100`` rounded half to even to 2 places; NULL when
-    the earlier day has no row, either value is NULL or the base is 0.
+    the earlier day has no row, either value is NULL or the base is 0. The earlier
+    value is read with a calendar range frame (exactly ``k`` days back, by day
+    number), so a missing day gives NULL instead of an older row, and the series is
+    read once.
     """
-    out = series
-    for lag in lags:
-        base = series.select(
-            *keys,
-            F.date_add("date", lag).alias("date"),
-            F.col("value").alias(f"_base_{lag}"),
-        )
-        out = out.join(base, [*keys, "date"], "left")
-    return out.select(
+    by_day = Window.partitionBy(*keys).orderBy(F.unix_date("date"))
+    return series.select(
         "date",
         *keys,
         "value",
-        *[pct_change("value", f"_base_{lag}").alias(f"pct_{lag}d") for lag in lags],
+        *[
+            pct_change("value", F.first("value").over(by_day.rangeBetween(-lag, -lag))).alias(f"pct_{lag}d")
+            for lag in lags
+        ],
     )
