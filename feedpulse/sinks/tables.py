@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,6 +47,19 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+def _partition_filter(partition_by: Sequence[str], values: Sequence) -> F.Column:
+    """Rows whose partition columns equal one of ``values`` (tuples, one per partition)."""
+    if len(partition_by) == 1:
+        return F.col(partition_by[0]).isin([v[0] for v in values])
+    cond = F.lit(False)
+    for v in values:
+        one = F.lit(True)
+        for name, x in zip(partition_by, v):
+            one = one & (F.col(name) == F.lit(x))
+        cond = cond | one
+    return cond
+
+
 def replace_partitions(
     df: DataFrame,
     path: str,
@@ -55,29 +69,33 @@ def replace_partitions(
 ) -> int:
     """Write ``df`` into the table at ``path``, replacing exactly the partitions it holds.
 
-    The number of rows written is observed during the write itself (no second
-    pass over ``df``). With ``check``, the written partitions are read back and
-    their row count must match; otherwise :class:`TableCheckError` is raised.
-    Returns the number of rows written.
+    The number of rows and the partition values written are observed during the
+    write itself, so ``df`` is computed once. With ``check``, the written
+    partitions are read back (pruned to those values) and their row count must
+    match; otherwise :class:`TableCheckError` is raised. Returns the rows written.
     """
     spark = df.sparkSession
     if schema is not None:
         ensure_table(spark, path, schema, partition_by)
         df = df.select(*schema.fieldNames())
     observed = Observation("written")
-    keys = df.select(*partition_by)
     (
-        df.observe(observed, F.count(F.lit(1)).alias("rows"))
+        df.observe(
+            observed,
+            F.count(F.lit(1)).alias("rows"),
+            F.collect_set(F.struct(*partition_by)).alias("partitions"),
+        )
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    written = int(observed.get["rows"])
-    if check:
+    result = observed.get
+    written = int(result["rows"])
+    if check and written:
         table = read_table(spark, path, schema) if schema is not None else spark.read.parquet(path)
-        # The partitions just written hold the rows just written, no more, no fewer.
-        back = table.join(keys.distinct(), list(partition_by), "left_semi").count()
+        values = [tuple(p) for p in result["partitions"]]
+        back = table.where(_partition_filter(partition_by, values)).count()
         if back != written:
             raise TableCheckError(f"{path}: wrote {written} rows but read back {back}")
     return written
@@ -97,21 +115,28 @@ def merge_keyed(
     Only the partitions that ``updates`` touches are rewritten: their current rows
     and the updates are grouped by key and combined with ``combine(column)`` (for
     example ``F.max``). With an idempotent ``combine`` such as ``min`` or ``max``,
-    replaying the same updates changes nothing.
+    replaying the same updates changes nothing. The partition values touched are
+    few by construction (dates, hash buckets), so they are listed on the driver
+    and prune the table read statically.
     """
     spark = updates.sparkSession
     ensure_table(spark, path, schema, partition_by)
-    current = read_table(spark, path, schema)
-    touched = updates.select(*partition_by).distinct()
-    existing = current.join(touched, list(partition_by), "left_semi")
-    merged = (
-        existing.unionByName(updates.select(*schema.fieldNames()))
-        .groupBy(*keys, *[p for p in partition_by if p not in keys])
-        .agg(*[combine(c).alias(c) for c in value_columns])
-        .select(*schema.fieldNames())
-    )
-    # The merged partitions are computed from the table itself; cut the lineage so
-    # that the overwrite does not read the files it is replacing.
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    replace_partitions(merged, path, partition_by, schema, check=True)
+    updates = updates.select(*schema.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = [tuple(r) for r in updates.select(*partition_by).distinct().collect()]
+        if not touched:
+            return
+        current = read_table(spark, path, schema).where(_partition_filter(partition_by, touched))
+        merged = (
+            current.unionByName(updates)
+            .groupBy(*keys, *[p for p in partition_by if p not in keys])
+            .agg(*[combine(c).alias(c) for c in value_columns])
+            .select(*schema.fieldNames())
+        )
+        # The merged partitions are computed from the table itself; cut the lineage
+        # so that the overwrite does not read the files it is replacing.
+        ensure_checkpoint_dir(spark)
+        merged = merged.checkpoint(eager=True)
+        replace_partitions(merged, path, partition_by, schema, check=True)
+    finally:
+        updates.unpersist()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,23 +106,29 @@ def start_app_dau(
     new_facts = feed.unionByName(senders).dropDuplicates(["day", "user_id", "product"])
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        rows = batch.select("user_id", "product", F.lit(batch_id).alias("batch"), F.to_date("day").alias("date"))
-        replace_partitions(rows, facts_path, ["date", "batch"], FACTS_SCHEMA, check=False)
-        touched = rows.select("date").distinct()
-        facts = read_table(spark, facts_path, FACTS_SCHEMA).join(F.broadcast(touched), "date", "left_semi")
-        per_user = facts.groupBy("date", "user_id").agg(
-            F.bool_or(F.col("product") == "feed").alias("in_feed"),
-            F.bool_or(F.col("product") == "messenger").alias("in_messenger"),
-        )
-        daily = per_user.groupBy("date").agg(
-            F.count(F.lit(1)).alias("dau"),
-            F.count_if(F.col("in_feed") & ~F.col("in_messenger")).alias("feed_only"),
-            F.count_if(F.col("in_messenger") & ~F.col("in_feed")).alias("messenger_only"),
-            F.count_if(F.col("in_feed") & F.col("in_messenger")).alias("both_products"),
-        )
-        replace_partitions(daily, table_path, ["date"], APP_DAU_SCHEMA, check=True)
+        rows = batch.select(
+            "user_id", "product", F.lit(batch_id).alias("batch"), F.to_date("day").alias("date")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # A micro-batch spans a few days at most: list them to prune the facts read.
+            touched = [r["date"] for r in rows.select("date").distinct().collect()]
+            if not touched:
+                return
+            replace_partitions(rows, facts_path, ["date", "batch"], FACTS_SCHEMA, check=False)
+            facts = read_table(spark, facts_path, FACTS_SCHEMA).where(F.col("date").isin(touched))
+            per_user = facts.groupBy("date", "user_id").agg(
+                F.bool_or(F.col("product") == "feed").alias("in_feed"),
+                F.bool_or(F.col("product") == "messenger").alias("in_messenger"),
+            )
+            daily = per_user.groupBy("date").agg(
+                F.count(F.lit(1)).alias("dau"),
+                F.count_if(F.col("in_feed") & ~F.col("in_messenger")).alias("feed_only"),
+                F.count_if(F.col("in_messenger") & ~F.col("in_feed")).alias("messenger_only"),
+                F.count_if(F.col("in_feed") & F.col("in_messenger")).alias("both_products"),
+            )
+            replace_partitions(daily, table_path, ["date"], APP_DAU_SCHEMA, check=True)
+        finally:
+            rows.unpersist()
 
     writer = (
         new_facts.writeStream.outputMode("append")
