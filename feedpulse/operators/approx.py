@@ -94,6 +94,7 @@ def approx_activity_quantiles(feed: DataFrame, accuracy: int = DEFAULT_ACCURACY)
 
 __all__ = [
     "approx_activity_quantiles",
+    "approx_rolling_active_users",
     "approx_app_dau",
     "approx_distinct",
     "approx_interval_active_users",
@@ -101,3 +102,24 @@ __all__ = [
     "daily_user_sketches",
     "distinct_sketch",
 ]
+
+
+def approx_rolling_active_users(feed: DataFrame, messages: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Estimated daily, 7-day and 28-day active users per date, from daily sketches.
+
+    Each date's active users are sketched once; a window of days is the union of
+    its daily sketches. The join pairs each date with the dates of its 28-day
+    window over the per-date sketch table, whose size depends only on the number
+    of days, so the logs are read once however many windows are computed.
+    """
+    daily = daily_user_sketches(feed, messages, lg_k)
+    days = daily.select(F.col("date").alias("day"))
+    window = days.join(
+        daily, (F.col("date") <= F.col("day")) & (F.col("date") > F.date_sub(F.col("day"), 28)), "inner"
+    )
+    age = F.datediff(F.col("day"), F.col("date"))
+    return window.groupBy(F.col("day").alias("date")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(age == 0, F.col("users_sketch")))).alias("dau_approx"),
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < 7, F.col("users_sketch")))).alias("wau_approx"),
+        F.hll_sketch_estimate(F.hll_union_agg(F.col("users_sketch"))).alias("mau_approx"),
+    )

@@ -128,3 +128,9 @@ def run_user_activity_segments(spark: SparkSession, tables_dir: str) -> DataFram
     from feedpulse.operators.segments import user_activity_segments
 
     return user_activity_segments(*_logs(spark, tables_dir))
+
+
+def run_approx_rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedpulse.operators.approx import approx_rolling_active_users
+
+    return approx_rolling_active_users(*_logs(spark, tables_dir))

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from feedpulse.session import prepare_session
 from feedpulse.sources.schemas import (
     FEED_ACTIONS_SCHEMA,
     MESSAGE_ACTIONS_SCHEMA,
@@ -32,6 +33,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
+    # Dates and buckets are UTC; make sure the session computes them that way.
+    prepare_session(spark)
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 

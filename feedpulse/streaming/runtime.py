@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from feedpulse.session import ensure_checkpoint_dir
+from feedpulse.session import ensure_checkpoint_dir, prepare_session
 from feedpulse.sinks.tables import ensure_table, merge_keyed, read_table
 
 DEFAULT_LATENESS = "4 days"
@@ -30,6 +30,7 @@ def read_stream(
     single ``<name>.parquet`` file is streamed from its folder with a file-name
     filter.
     """
+    prepare_session(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -38,6 +38,16 @@ def test_approx_app_dau_within_bounds(spark, logs):
     assert all(_within(approx[d], exact[d]) for d in exact)
 
 
+def test_approx_rolling_active_users_within_bounds(spark, logs):
+    exact = {r["date"]: r for r in K.rolling_active_users(*logs).collect()}
+    approx = {r["date"]: r for r in X.approx_rolling_active_users(*logs).collect()}
+    assert approx.keys() == {d for d, r in exact.items() if r["dau"] > 0}
+    for d, r in approx.items():
+        assert _within(r["dau_approx"], exact[d]["dau"])
+        assert _within(r["wau_approx"], exact[d]["wau"])
+        assert _within(r["mau_approx"], exact[d]["mau"])
+
+
 def test_approx_post_reach_within_bounds(spark, logs):
     feed = logs[0]
     views = feed.where(F.col("post_id").isNotNull() & (F.col("action") == "view"))
