@@ -238,3 +238,38 @@ def latest_alerts(
         return _verdicts(recent, keys, m, a).where(F.col("_age") == 1)
 
     return _report(by_window_length(series, n, long_metrics, judge), keys, long_metrics)
+
+
+def alert_incidents(
+    series: DataFrame,
+    keys: Sequence[str] = ("metric",),
+    a: float = DEFAULT_A,
+    n: int = DEFAULT_N,
+    long_metrics: Sequence[str] = LONG_METRICS,
+) -> DataFrame:
+    """Merge runs of consecutive firing rows of a series into incidents.
+
+    Rows are consecutive when no other row of the series lies between them (rows,
+    not time, as for the detectors). Each incident reports its first and last
+    bucket, its length in rows and the deviation of largest magnitude. The run is
+    found with two row numbers per series (all rows, firing rows); their
+    difference is constant within a run.
+    """
+    keys = list(keys)
+    judged = alert_verdicts(series, keys, a, n, long_metrics)
+    judged = judged.withColumn("_position", F.row_number().over(_ordered(keys)))
+    firing = judged.where("fires").withColumn(
+        "_run", F.col("_position") - F.row_number().over(_ordered(keys))
+    )
+    deviation = alert_deviation("value", "prev_value")
+    return (
+        firing.withColumn("_deviation", deviation)
+        .groupBy(*keys, "_run")
+        .agg(
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.count(F.lit(1)).alias("buckets"),
+            F.max_by("_deviation", F.abs(F.coalesce(F.col("_deviation"), F.lit(0.0)))).alias("peak_deviation_pct"),
+        )
+        .drop("_run")
+    )

@@ -176,3 +176,9 @@ def run_interval_metric_forecast(spark: SparkSession, tables_dir: str) -> DataFr
     from feedpulse.operators.forecast import forecast_buckets
 
     return forecast_buckets(clean_series(spark, tables_dir).drop("points"))
+
+
+def run_alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents of the whole-log alert replay: runs of consecutive firing buckets."""
+    incidents = D.alert_incidents(history_long(spark, tables_dir))
+    return incidents.select("metric", "start_ts", "end_ts", F.col("buckets").cast("long").alias("buckets"), "peak_deviation_pct")

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from feedpulse.operators.detectors import alert_backtest, band_history, iqr_bands, latest_alerts, sigma_bands
+from feedpulse.operators.detectors import alert_backtest, alert_incidents, band_history, iqr_bands, latest_alerts, sigma_bands
 
 # (name, metric, values, iqr_low, iqr_up, sigma_low, sigma_up, iqr_fires, sigma_fires, alert)
 CASES = [
@@ -91,3 +91,28 @@ def test_null_value_never_alerts(spark):
     series = spark.createDataFrame(rows, "metric string, ts timestamp, value double")
     assert latest_alerts(series).count() == 0
     assert iqr_bands(series).where("is_outlier").count() == 0
+
+
+def test_incidents_merge_consecutive_firing_rows(spark, sf0001):
+    from feedpulse.operators.intervals import interval_metrics_history, to_long
+    from feedpulse.sources.tables import read_feed_actions, read_message_actions
+
+    series = to_long(interval_metrics_history(read_feed_actions(spark, sf0001), read_message_actions(spark, sf0001)))
+    positions = {}
+    for r in series.select("metric", "ts").collect():
+        positions.setdefault(r["metric"], []).append(r["ts"])
+    firing = {}
+    for r in alert_backtest(series).collect():
+        firing.setdefault(r["metric"], set()).add(r["ts"])
+    expected = []
+    for metric, stamps in positions.items():
+        run = []
+        for t in sorted(stamps) + [None]:
+            if t is not None and t in firing.get(metric, ()):
+                run.append(t)
+            elif run:
+                expected.append((metric, run[0], run[-1], len(run)))
+                run = []
+    got = [(r["metric"], r["start_ts"], r["end_ts"], r["buckets"]) for r in alert_incidents(series).collect()]
+    assert sorted(got) == sorted(expected)
+    assert sum(e[3] for e in expected) == alert_backtest(series).count()
