@@ -51,7 +51,8 @@ def streaming_segment_alerts(spark: SparkSession, tables_dir: str, out_dir: str,
     points = read_stream(spark, tables_dir, "metric_points", METRIC_POINTS_SCHEMA)
     run_to_end([metric_points.start_metric_points_upsert(points, out_dir)])
     state = AlertState(spark, os.path.join(out_dir, "alerting"), list(SEGMENT_KEYS))
-    judge_closed(state, metric_points.read_series(spark, out_dir), LATENESS, drain=drain)
+    series = metric_points.read_series(spark, out_dir, with_date=True)
+    judge_closed(state, series, LATENESS, drain=drain, date_column="event_date")
     return state.alerts()
 
 

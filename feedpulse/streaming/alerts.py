@@ -86,6 +86,7 @@ def judge_closed(
     series: DataFrame,
     lateness: dt.timedelta,
     drain: bool = False,
+    date_column: str | None = None,
     a: float = DEFAULT_A,
     n: int = DEFAULT_N,
     long_metrics: Sequence[str] = LONG_METRICS,
@@ -93,7 +94,9 @@ def judge_closed(
     """Judge the buckets of ``series`` closed since the last step; return new alerts.
 
     ``series`` is the current long series ``(keys..., ts, value)``; only its rows
-    after the previous boundary are read.
+    after the previous boundary are read. When the series table is partitioned by
+    the date of ``ts``, naming that column in ``date_column`` prunes older
+    partitions from the read.
     """
     spark = state.spark
     keys = state.keys
@@ -102,7 +105,11 @@ def judge_closed(
     def at(epoch: int):
         return F.timestamp_seconds(F.lit(epoch))
 
-    newer = series if previous is None else series.where(F.col("ts") > at(previous))
+    newer = series
+    if previous is not None:
+        newer = newer.where(F.col("ts") > at(previous))
+        if date_column:
+            newer = newer.where(F.col(date_column) >= F.to_date(at(previous)))
     newest = newer.agg(F.max(F.unix_seconds("ts")).alias("m")).first()["m"]
     if newest is None:
         return spark.createDataFrame([], _alert_schema(keys)).drop("date")

@@ -44,6 +44,7 @@ def start_metric_points_upsert(points_stream: DataFrame, out_dir: str, available
     return writer.start()
 
 
-def read_series(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_series(spark: SparkSession, out_dir: str, with_date: bool = False) -> DataFrame:
+    """The merged series table; ``with_date`` keeps its ``event_date`` partition column."""
     table = read_table(spark, os.path.join(out_dir, "series"), SERIES_SCHEMA)
-    return table.select(*SERIES_KEYS, "value")
+    return table.select(*SERIES_KEYS, "value", *(["event_date"] if with_date else []))
