@@ -30,6 +30,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def existing_partitions(spark: SparkSession, path: str, column: str) -> set[str]:
+    """Values of a single-level partition column present at ``path``, from the directory listing."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return set()
+    prefix = f"{column}="
+    names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+    return {n[len(prefix):] for n in names if n.startswith(prefix)}
+
+
 def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]) -> bool:
     """Create an empty partitioned table at ``path`` if nothing is there yet.
 
@@ -121,18 +133,27 @@ def merge_keyed(
     """
     spark = updates.sparkSession
     ensure_table(spark, path, schema, partition_by)
+    group_cols = [*keys, *[p for p in partition_by if p not in keys]]
+
+    def reduced(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*group_cols).agg(*[combine(c).alias(c) for c in value_columns]).select(*schema.fieldNames())
+
+    present = existing_partitions(spark, path, partition_by[0]) if len(partition_by) == 1 else None
+    if present is not None and not present:
+        # An empty table: the reduced updates are the table, written in one pass.
+        replace_partitions(reduced(updates.select(*schema.fieldNames())), path, partition_by, schema, check=True)
+        return
     updates = updates.select(*schema.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         touched = [tuple(r) for r in updates.select(*partition_by).distinct().collect()]
         if not touched:
             return
+        if present is not None and not any(str(t[0]) in present for t in touched):
+            # Only new partitions: nothing to merge with.
+            replace_partitions(reduced(updates), path, partition_by, schema, check=True)
+            return
         current = read_table(spark, path, schema).where(_partition_filter(partition_by, touched))
-        merged = (
-            current.unionByName(updates)
-            .groupBy(*keys, *[p for p in partition_by if p not in keys])
-            .agg(*[combine(c).alias(c) for c in value_columns])
-            .select(*schema.fieldNames())
-        )
+        merged = reduced(current.unionByName(updates))
         # The merged partitions are computed from the table itself; cut the lineage
         # so that the overwrite does not read the files it is replacing.
         ensure_checkpoint_dir(spark)
