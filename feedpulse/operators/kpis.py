@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import as_date, count_action, in_days, safe_ratio, utc_date
@@ -225,8 +225,6 @@ def _covered_user_counts(days: DataFrame, span: int, name: str) -> DataFrame:
     end. Summing those per date leaves one small row per date, whose running total
     is the exact count. No row is fanned out per covered date.
     """
-    from pyspark.sql import Window
-
     by_user = Window.partitionBy("user_id").orderBy("date")
     gap = F.datediff("date", F.lag("date").over(by_user))
     segments = (
@@ -254,8 +252,6 @@ def rolling_active_users(feed: DataFrame, messages: DataFrame) -> DataFrame:
     totals are taken over the per-date table, which has one row per calendar date
     however large the logs are.
     """
-    from pyspark.sql import Window
-
     days = user_days(feed, messages).select("date", "user_id")
     dau = days.groupBy("date").agg(F.count(F.lit(1)).alias("dau"))
     calendar = days.agg(F.min("date").alias("first"), F.max("date").alias("last")).select(
@@ -329,8 +325,6 @@ def top_posts_daily(engagement: DataFrame, k: int = 10) -> DataFrame:
     A per-date window over the already aggregated (date, post) rows; the window's
     rank limit lets Spark keep only the top rows per task before the shuffle.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy("date").orderBy(F.col("views").desc(), F.col("post_id").asc())
     return (
         engagement.withColumn("rank", F.row_number().over(w))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import as_date, in_days, pct_change, round_half_even, utc_date
+from feedpulse.functions.columns import as_date, in_days, round_half_even
 from feedpulse.operators.comparisons import period_over_period
 from feedpulse.operators.kpis import app_kpis, feed_day_summary, user_days, user_first_seen
 

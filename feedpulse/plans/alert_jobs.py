@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import floor_quarter_hour, ts_literal
+from feedpulse.functions.columns import alert_deviation, floor_quarter_hour, ts_literal
 from feedpulse.operators import detectors as D
 from feedpulse.operators import intervals as I
+from feedpulse.operators.forecast import forecast_buckets
 from feedpulse.plans.schedule import alert_clock
 from feedpulse.sources.ingest import dedup_metric_points
 from feedpulse.sources.schemas import INTERVAL_METRICS
@@ -100,8 +101,6 @@ def latest_series_values(series: DataFrame, keys=("metric",)) -> DataFrame:
     before = recent.where(F.col("_age") == 2).select(
         *keys, F.col("ts").alias("prev_ts"), F.col("value").alias("prev_value")
     )
-    from feedpulse.functions.columns import alert_deviation
-
     return newest.join(before, list(keys), "left").select(
         *keys, "ts", "value", "prev_ts", "prev_value", alert_deviation("value", "prev_value").alias("deviation_pct")
     )
@@ -173,8 +172,6 @@ def run_anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_interval_metric_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seasonal forecast of the next day of every metric and segment series."""
-    from feedpulse.operators.forecast import forecast_buckets
-
     return forecast_buckets(clean_series(spark, tables_dir).drop("points"))
 
 

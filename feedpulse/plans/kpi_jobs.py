@@ -5,6 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.operators import kpis as K
+from feedpulse.operators.approx import (
+    approx_activity_quantiles,
+    approx_app_dau,
+    approx_interval_active_users,
+    approx_post_reach,
+    approx_rolling_active_users,
+)
+from feedpulse.operators.graph import messenger_components
+from feedpulse.operators.segments import user_activity_segments
 from feedpulse.operators.reports import app_period_over_period
 from feedpulse.plans.schedule import reported_day, run_date
 from feedpulse.sources.tables import read_feed_actions, read_message_actions
@@ -95,42 +104,28 @@ def run_period_over_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_approx_app_dau(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from feedpulse.operators.approx import approx_app_dau
-
     return approx_app_dau(*_logs(spark, tables_dir))
 
 
 def run_approx_interval_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from feedpulse.operators.approx import approx_interval_active_users
-
     return approx_interval_active_users(*_logs(spark, tables_dir))
 
 
 def run_approx_post_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from feedpulse.operators.approx import approx_post_reach
-
     return approx_post_reach(read_feed_actions(spark, tables_dir))
 
 
 def run_approx_activity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from feedpulse.operators.approx import approx_activity_quantiles
-
     return approx_activity_quantiles(read_feed_actions(spark, tables_dir))
 
 
 def run_messenger_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from feedpulse.operators.graph import messenger_components
-
     return messenger_components(read_message_actions(spark, tables_dir))
 
 
 def run_user_activity_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from feedpulse.operators.segments import user_activity_segments
-
     return user_activity_segments(*_logs(spark, tables_dir))
 
 
 def run_approx_rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from feedpulse.operators.approx import approx_rolling_active_users
-
     return approx_rolling_active_users(*_logs(spark, tables_dir))

@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedpulse.operators import kpis as K
 from feedpulse.operators.reports import app_report, feed_report

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import alert_deviation, pct_change, quarter_hour, round_half_even, safe_ratio
 
