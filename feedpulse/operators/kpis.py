@@ -280,10 +280,15 @@ def source_cohort_retention(feed: DataFrame, max_offset: int = 7) -> DataFrame:
     """
     first = user_first_seen(feed).select("user_id", "source", "start_date")
     active = feed.select("user_id", utc_date("time").alias("date")).distinct()
-    last_date = feed.agg(F.max(utc_date("time")).alias("last_date"))
-    offsets = first.select(
-        "user_id", "source", "start_date", F.explode(F.sequence(F.lit(0), F.lit(max_offset))).alias("day_offset")
-    ).withColumn("date", F.date_add("start_date", F.col("day_offset")))
+    # The last date of the log, as a scalar subquery evaluated once.
+    last_date = feed.agg(F.max(utc_date("time"))).scalar()
+    offsets = (
+        first.select(
+            "user_id", "source", "start_date", F.explode(F.sequence(F.lit(0), F.lit(max_offset))).alias("day_offset")
+        )
+        .withColumn("date", F.date_add("start_date", F.col("day_offset")))
+        .where(F.col("date") <= last_date)
+    )
     flagged = offsets.join(
         active.withColumn("active", F.lit(True)), ["user_id", "date"], "left"
     )
@@ -291,17 +296,13 @@ def source_cohort_retention(feed: DataFrame, max_offset: int = 7) -> DataFrame:
         F.count(F.lit(1)).alias("cohort_users"),
         F.count_if(F.coalesce(F.col("active"), F.lit(False))).alias("retained_users"),
     )
-    return (
-        cohorts.crossJoin(F.broadcast(last_date))
-        .where(F.date_add("start_date", F.col("day_offset")) <= F.col("last_date"))
-        .select(
-            "start_date",
-            "source",
-            F.col("day_offset").cast("int").alias("day_offset"),
-            F.col("cohort_users").cast("long").alias("cohort_users"),
-            F.col("retained_users").cast("long").alias("retained_users"),
-            safe_ratio("retained_users", "cohort_users").alias("retention"),
-        )
+    return cohorts.select(
+        "start_date",
+        "source",
+        F.col("day_offset").cast("int").alias("day_offset"),
+        F.col("cohort_users").cast("long").alias("cohort_users"),
+        F.col("retained_users").cast("long").alias("retained_users"),
+        safe_ratio("retained_users", "cohort_users").alias("retention"),
     )
 
 

@@ -8,6 +8,7 @@ segment 0 is always the least active and the numbering is stable across runs.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -43,7 +44,11 @@ def user_activity_features(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def user_activity_segments(feed: DataFrame, messages: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Assign every user seen in either log (as actor or receiver) to one of ``k`` activity segments."""
     features = user_activity_features(feed, messages)
-    logged = features.select("user_id", *FEATURES, *[F.log1p(c).alias(f"_log_{c}") for c in FEATURES])
+    # k-means passes over its input once per iteration; keep the per-user features
+    # (one small row per user) instead of recomputing them from the logs each time.
+    logged = features.select(
+        "user_id", *FEATURES, *[F.log1p(c).alias(f"_log_{c}") for c in FEATURES]
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=[f"_log_{c}" for c in FEATURES], outputCol="_raw"),
@@ -51,7 +56,10 @@ def user_activity_segments(feed: DataFrame, messages: DataFrame, k: int = 4, see
             KMeans(featuresCol="_scaled", predictionCol="_cluster", k=k, seed=seed),
         ]
     )
-    model = pipeline.fit(logged)
+    try:
+        model = pipeline.fit(logged)
+    finally:
+        logged.unpersist()
     centres = model.stages[-1].clusterCenters()
     order = sorted(range(len(centres)), key=lambda i: (float(sum(centres[i])), i))
     renumber = F.create_map(*[x for rank, i in enumerate(order) for x in (F.lit(i), F.lit(rank))])
