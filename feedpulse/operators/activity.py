@@ -149,7 +149,11 @@ def _fill_activity(joined: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def user_daily_activity(
-    feed: DataFrame, messages: DataFrame, day, message_users: str = "inner"
+    feed: DataFrame,
+    messages: DataFrame,
+    day,
+    message_users: str = "inner",
+    profiles: DataFrame | None = None,
 ) -> DataFrame:
     """Feed and messenger metrics of ``day`` per user and profile tuple.
 
@@ -158,11 +162,16 @@ def user_daily_activity(
     messaging user). Each is joined to every profile tuple from all feed history:
     users never seen in the feed drop out and a user with k tuples gives k rows.
     Missing metrics and NULL age and gender become 0; a NULL os becomes '0'.
+
+    ``profiles`` may be a maintained profile table (see
+    :func:`feedpulse.plans.daily_etl.update_profile_table`) so the day's job does
+    not rescan all feed history; by default it is derived from ``feed``.
     """
     feed_part = user_feed_activity(feed, day)
     message_part = user_message_activity(messages, day, how=message_users)
     active = feed_part.join(message_part, "user_id", "full")
-    joined = active.join(user_profiles(feed), "user_id", "inner")
+    tuples = user_profiles(feed) if profiles is None else profiles.select("user_id", *PROFILE_COLUMNS)
+    joined = active.join(tuples, "user_id", "inner")
     return _fill_activity(joined, [])
 
 

@@ -5,7 +5,16 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from feedpulse.plans.daily_etl import backfill_slices, read_slices, slices_for_run, write_daily_slices
+from feedpulse.plans.daily_etl import (
+    backfill_slices,
+    daily_slices_etl,
+    read_profile_table,
+    read_slices,
+    slices_for_run,
+    update_profile_table,
+    write_daily_slices,
+)
+from feedpulse.operators.activity import user_profiles
 from feedpulse.sources.ingest import ingest_feed_actions, ingest_message_actions, ingest_metric_points
 from feedpulse.sources.tables import read_feed_actions, read_message_actions, read_metric_points
 from tests.fixtures import FEED_ROWS, feed_df, messages_df
@@ -74,3 +83,28 @@ def test_metric_point_ingest_is_idempotent(spark, sf0001):
         ~F.col("metric").isin("active_users_feed", "active_users_messenger", "views", "likes", "ctr", "messages")
         | (F.pmod(F.unix_seconds("ts"), F.lit(900)) != 0)
     ).select("metric", "segment", "ts").distinct().count()
+
+
+def test_maintained_profiles_equal_all_history(spark, sf0001):
+    feed = read_feed_actions(spark, sf0001)
+    path = os.path.join(tempfile.mkdtemp(prefix="profiles-"), "profiles")
+    update_profile_table(feed, path, "2025-03-01", "2025-03-10")
+    for day in ("2025-03-11", "2025-03-12"):
+        update_profile_table(feed, path, day, day)
+    update_profile_table(feed, path, "2025-03-13", "2025-03-28")
+    update_profile_table(feed, path, "2025-03-20", "2025-03-28")  # overlapping rerun changes nothing
+    def key(r):
+        return [(v is not None, str(v)) for v in r]
+    got = sorted((tuple(r) for r in read_profile_table(spark, path).collect()), key=key)
+    expected = sorted((tuple(r) for r in user_profiles(feed).collect()), key=key)
+    assert got == expected
+
+
+def test_daily_job_with_profile_table_equals_full_history(spark, sf0001):
+    feed, messages = read_feed_actions(spark, sf0001), read_message_actions(spark, sf0001)
+    work = tempfile.mkdtemp(prefix="etl-")
+    table, profiles = os.path.join(work, "slices"), os.path.join(work, "profiles")
+    for run in ("2025-03-19", "2025-03-20"):
+        got = daily_slices_etl(feed, messages, run, table, profile_path=profiles)
+        expected = slices_for_run(feed, messages, run)
+        assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
