@@ -1,11 +1,15 @@
 """Streaming 15-minute feed and messenger metrics.
 
-Four small streams keep the bucket table current: feed view and like counts,
-distinct feed users, message counts and distinct senders, each keyed by bucket
-start. Distinct users are exact: a watermarked ``dropDuplicates`` keeps each
-(bucket, user) once in streaming state until the bucket is older than the
-allowed lateness. The bucket table joins the four keyed tables on buckets
-present in both logs.
+Both logs are tagged with their product and read as one union, and two streams
+keep the bucket table current:
+
+- counts: views, likes and messages per bucket, plus the number of feed and
+  message rows (which tell whether each log has the bucket);
+- users: distinct feed users and distinct senders per bucket, exact, from a
+  watermarked ``dropDuplicates`` on (bucket, product, user) followed by a count.
+
+Each writes absolute values per bucket into a keyed table; the bucket table
+joins the two on buckets present in both logs.
 """
 
 from __future__ import annotations
@@ -17,34 +21,40 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from feedpulse.functions.columns import count_action, quarter_hour
-from feedpulse.operators.intervals import combine_interval_metrics
+from feedpulse.functions.columns import quarter_hour, safe_ratio
 from feedpulse.sinks.tables import read_table
 from feedpulse.streaming.runtime import DEFAULT_LATENESS, upsert_stream
 
 
-def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+def _schema(*names: str) -> T.StructType:
     return T.StructType(
         [T.StructField("ts", T.TimestampType())]
-        + [T.StructField(n, t) for n, t in fields]
+        + [T.StructField(n, T.LongType()) for n in names]
         + [T.StructField("date", T.DateType())]
     )
 
 
-PARTS = {
-    "feed_counts": _schema(("views", T.LongType()), ("likes", T.LongType())),
-    "feed_users": _schema(("active_users_feed", T.LongType())),
-    "message_counts": _schema(("messages", T.LongType())),
-    "senders": _schema(("active_users_messenger", T.LongType())),
-}
-
+COUNTS_SCHEMA = _schema("views", "likes", "messages", "feed_rows", "message_rows")
+USERS_SCHEMA = _schema("active_users_feed", "active_users_messenger")
 
-def _buckets(stream: DataFrame, lateness: str, *cols: str) -> DataFrame:
-    return stream.select(*cols, quarter_hour("time").alias("ts")).withWatermark("ts", lateness)
 
-
-def _with_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("date", F.to_date("ts"))
+def _tagged(feed_stream: DataFrame, message_stream: DataFrame, lateness: str) -> DataFrame:
+    """Both logs as one stream of (ts, product, user_id, is_view, is_like)."""
+    feed = feed_stream.select(
+        quarter_hour("time").alias("ts"),
+        F.lit("feed").alias("product"),
+        "user_id",
+        (F.col("action") == "view").alias("is_view"),
+        (F.col("action") == "like").alias("is_like"),
+    )
+    messages = message_stream.select(
+        quarter_hour("time").alias("ts"),
+        F.lit("messenger").alias("product"),
+        "user_id",
+        F.lit(False).alias("is_view"),
+        F.lit(False).alias("is_like"),
+    )
+    return feed.unionByName(messages).withWatermark("ts", lateness)
 
 
 def start_interval_metrics(
@@ -54,39 +64,51 @@ def start_interval_metrics(
     lateness: str = DEFAULT_LATENESS,
     available_now: bool = True,
 ) -> list[StreamingQuery]:
-    """Start the four streams behind the 15-minute metrics table."""
-    feed = _buckets(feed_stream, lateness, "user_id", "action")
-    messages = _buckets(message_stream, lateness, "user_id")
-    parts = {
-        "feed_counts": feed.groupBy("ts").agg(count_action("view").alias("views"), count_action("like").alias("likes")),
-        "feed_users": feed.dropDuplicates(["ts", "user_id"]).groupBy("ts").agg(
-            F.count(F.lit(1)).alias("active_users_feed")
-        ),
-        "message_counts": messages.groupBy("ts").agg(F.count(F.lit(1)).alias("messages")),
-        "senders": messages.dropDuplicates(["ts", "user_id"]).groupBy("ts").agg(
-            F.count(F.lit(1)).alias("active_users_messenger")
-        ),
-    }
+    """Start the two streams behind the 15-minute metrics table."""
+    rows = _tagged(feed_stream, message_stream, lateness)
+    is_feed = F.col("product") == "feed"
+    counts = rows.groupBy("ts").agg(
+        F.count_if(F.col("is_view")).alias("views"),
+        F.count_if(F.col("is_like")).alias("likes"),
+        F.count_if(~is_feed).alias("messages"),
+        F.count_if(is_feed).alias("feed_rows"),
+        F.count_if(~is_feed).alias("message_rows"),
+    )
+    users = (
+        rows.dropDuplicates(["ts", "product", "user_id"])
+        .groupBy("ts")
+        .agg(
+            F.count_if(is_feed).alias("active_users_feed"),
+            F.count_if(~is_feed).alias("active_users_messenger"),
+        )
+    )
     return [
         upsert_stream(
-            _with_date(df),
+            df.withColumn("date", F.to_date("ts")),
             os.path.join(out_dir, name),
-            PARTS[name],
+            schema,
             ["ts"],
             ["date"],
             F.max,
             os.path.join(out_dir, "_checkpoints", name),
             available_now=available_now,
         )
-        for name, df in parts.items()
+        for name, df, schema in (("bucket_counts", counts, COUNTS_SCHEMA), ("bucket_users", users, USERS_SCHEMA))
     ]
 
 
 def read_interval_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
     """The bucket table: buckets with feed rows and messages, six metrics each."""
-    t = {name: read_table(spark, os.path.join(out_dir, name), schema).drop("date") for name, schema in PARTS.items()}
-    feed_side = t["feed_counts"].join(t["feed_users"], "ts", "inner").withColumn(
-        "ctr", F.try_divide(F.col("likes").cast("double"), F.col("views").cast("double"))
+    counts = read_table(spark, os.path.join(out_dir, "bucket_counts"), COUNTS_SCHEMA).drop("date")
+    users = read_table(spark, os.path.join(out_dir, "bucket_users"), USERS_SCHEMA).drop("date")
+    both = counts.where((F.col("feed_rows") > 0) & (F.col("message_rows") > 0)).join(users, "ts", "inner")
+    return both.select(
+        "ts",
+        F.to_date("ts").alias("date"),
+        "active_users_feed",
+        "active_users_messenger",
+        "views",
+        "likes",
+        safe_ratio("likes", "views").alias("ctr"),
+        "messages",
     )
-    messenger_side = t["message_counts"].join(t["senders"], "ts", "inner")
-    return combine_interval_metrics(feed_side, messenger_side)
