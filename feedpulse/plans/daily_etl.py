@@ -142,11 +142,18 @@ def run_daily_slices_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_daily_slices_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write several run dates into a new slice table and return the whole table."""
+    """Write several run dates into a new slice table and return the whole table.
+
+    The profile table is built once and shared by every run date written.
+    """
     feed, messages = read_feed_actions(spark, tables_dir), read_message_actions(spark, tables_dir)
-    table = os.path.join(new_workspace(spark, "daily_slices_write"), "daily_slices")
+    workspace = new_workspace(spark, "daily_slices_write")
+    table = os.path.join(workspace, "daily_slices")
+    profile_path = os.path.join(workspace, "user_profiles")
+    update_profile_table(feed, profile_path)
+    profiles = read_profile_table(spark, profile_path)
     for run in write_run_dates(spark):
-        write_daily_slices(slices_for_run(feed, messages, run), table)
+        write_daily_slices(slices_for_run(feed, messages, run, profiles), table)
     return read_slices(spark, table)
 
 

@@ -136,7 +136,15 @@ def merge_keyed(
     group_cols = [*keys, *[p for p in partition_by if p not in keys]]
 
     def reduced(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*group_cols).agg(*[combine(c).alias(c) for c in value_columns]).select(*schema.fieldNames())
+        # Partitioning by the table's partition columns also satisfies the grouping,
+        # so this is one shuffle, and each table partition is written by one task
+        # (one file) instead of a file from every task.
+        return (
+            rows.repartition(*partition_by)
+            .groupBy(*group_cols)
+            .agg(*[combine(c).alias(c) for c in value_columns])
+            .select(*schema.fieldNames())
+        )
 
     present = existing_partitions(spark, path, partition_by[0]) if len(partition_by) == 1 else None
     if present is not None and not present:
