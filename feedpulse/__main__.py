@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     parser.add_argument("--tables", help="folder holding feed_actions, message_actions, metric_points")
-    parser.add_argument("--out", help="write the result as Parquet here (overwrites)")
+    parser.add_argument("--out", help="write the result as Parquet to this new path (an existing path is an error)")
     parser.add_argument("--run-date", help="run date of the daily jobs, YYYY-MM-DD")
     parser.add_argument("--alert-clock", help="clock of an alert run, 'YYYY-MM-DD HH:MM:SS' UTC")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
@@ -60,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
         spark.conf.set("feedpulse.alert_clock", args.alert_clock)
     result = registry[args.job](spark, args.tables)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(50, truncate=False)
     return 0

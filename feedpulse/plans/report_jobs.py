@@ -15,9 +15,9 @@ from feedpulse.sources.tables import read_feed_actions, read_message_actions
 
 
 def write_chart_table(df: DataFrame, folder: str, name: str) -> str:
-    """Write the data behind one chart as a small Parquet table; return its path."""
+    """Write the data behind one chart as a small Parquet table in a new folder; return its path."""
     path = os.path.join(folder, name)
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+    df.coalesce(1).write.mode("errorifexists").parquet(path)
     return path
 
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,15 @@ from feedpulse.operators.detectors import DEFAULT_A, DEFAULT_N, LONG_METRICS, al
 from feedpulse.sinks.tables import ensure_table, merge_keyed, read_table, replace_partitions
 from feedpulse.functions.columns import alert_deviation, round_half_even
 
-# Boundaries are stored as epoch seconds, independent of any time zone.
-PROGRESS_SCHEMA = T.StructType([T.StructField("boundary", T.LongType()), T.StructField("step", T.LongType())])
+# Boundaries are stored as epoch seconds, independent of any time zone; each step
+# records where it saved its tail.
+PROGRESS_SCHEMA = T.StructType(
+    [
+        T.StructField("boundary", T.LongType()),
+        T.StructField("tail", T.StringType()),
+        T.StructField("step", T.LongType()),
+    ]
+)
 
 
 def _alert_schema(keys: Sequence[str]) -> T.StructType:
@@ -66,15 +74,15 @@ class AlertState:
         ensure_table(spark, self.alerts_path, _alert_schema(self.keys), ["date"])
         ensure_table(spark, self.progress_path, PROGRESS_SCHEMA, ["step"])
 
-    def last_step(self) -> tuple[int, int | None]:
+    def last_step(self) -> tuple[int, int | None, str | None]:
         rows = read_table(self.spark, self.progress_path, PROGRESS_SCHEMA).orderBy(F.col("step").desc()).limit(1).collect()
-        return (rows[0]["step"], rows[0]["boundary"]) if rows else (0, None)
+        return (rows[0]["step"], rows[0]["boundary"], rows[0]["tail"]) if rows else (0, None, None)
 
-    def tail(self, step: int) -> DataFrame:
+    def tail(self, path: str | None) -> DataFrame:
         schema = _tail_schema(self.keys)
-        if step == 0:
+        if path is None:
             return self.spark.createDataFrame([], schema)
-        return read_table(self.spark, os.path.join(self.tails_path, f"step={step}"), schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def alerts(self) -> DataFrame:
         table = read_table(self.spark, self.alerts_path, _alert_schema(self.keys))
@@ -100,7 +108,7 @@ def judge_closed(
     """
     spark = state.spark
     keys = state.keys
-    step, previous = state.last_step()
+    step, previous, tail_path = state.last_step()
 
     def at(epoch: int):
         return F.timestamp_seconds(F.lit(epoch))
@@ -117,7 +125,7 @@ def judge_closed(
     if previous is not None and boundary <= previous:
         return spark.createDataFrame([], _alert_schema(keys)).drop("date")
     fresh = newer.where(F.col("ts") <= at(boundary)).select(*keys, "ts", "value")
-    context = state.tail(step).select(*keys, "ts", "value").unionByName(fresh)
+    context = state.tail(tail_path).select(*keys, "ts", "value").unionByName(fresh)
     verdicts = alert_verdicts(context, keys, a, n, long_metrics)
     if previous is not None:
         verdicts = verdicts.where(F.col("ts") > at(previous))
@@ -134,7 +142,10 @@ def judge_closed(
         merge_keyed(fired, state.alerts_path, schema, [*keys, "ts"], ["date"], F.max, ["value", "deviation_pct"])
     keep = (n + 1) + (n + 1) // 2
     new_tail = latest_rows(context, keys, keep).select(*keys, "ts", "value")
-    new_tail.write.mode("overwrite").parquet(os.path.join(state.tails_path, f"step={step + 1}"))
-    progress = spark.createDataFrame([(boundary, step + 1)], PROGRESS_SCHEMA)
+    # A fresh folder per attempt: a step rerun after a failure never touches the
+    # files of an earlier attempt, and only the recorded tail is ever read.
+    new_tail_path = os.path.join(state.tails_path, f"step-{step + 1}-{uuid.uuid4().hex}")
+    new_tail.write.mode("errorifexists").parquet(new_tail_path)
+    progress = spark.createDataFrame([(boundary, new_tail_path, step + 1)], PROGRESS_SCHEMA)
     replace_partitions(progress, state.progress_path, ["step"], PROGRESS_SCHEMA, check=False)
     return fired.drop("date")
