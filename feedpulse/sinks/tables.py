@@ -54,6 +54,28 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_b
     return True
 
 
+def register_table(spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str]) -> None:
+    """Name the table at ``path`` in the session catalog, creating the entry if absent.
+
+    After the entry exists, partitions written since are made visible with
+    ``RECOVER PARTITIONS`` where the catalog tracks partitions. Queries can then
+    use ``spark.table(name)`` and partition filters prune by directory.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    partitions = ", ".join(f"`{p}`" for p in partition_by)
+    location = path.replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+        f"PARTITIONED BY ({partitions}) LOCATION '{location}'"
+    )
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    except Exception as exc:
+        # Catalogs that do not track partitions list the folders on every read.
+        if "NOT_SUPPORTED" not in str(exc) and "not allowed" not in str(exc).lower():
+            raise
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table with its declared schema (partition columns included)."""
     return spark.read.schema(schema).option("basePath", path).parquet(path)

@@ -51,3 +51,18 @@ def read_message_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_metric_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw 15-minute metric points, one value per metric, segment and bucket."""
     return read_table(spark, tables_dir, "metric_points", METRIC_POINTS_SCHEMA)
+
+
+def read_query(spark: SparkSession, url: str, query: str, **options: str) -> DataFrame:
+    """Load the result of a SQL query run by a database over JDBC as a DataFrame.
+
+    Every operator takes plain DataFrames, so logs kept in an external database
+    can be fed to the jobs this way (the database's JDBC driver must be on the
+    classpath). ``options`` are passed to the JDBC source, for example ``user``,
+    ``password``, ``fetchsize``, or ``partitionColumn``/``lowerBound``/
+    ``upperBound``/``numPartitions`` to read in parallel.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("query", query)
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return reader.load()

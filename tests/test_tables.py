@@ -108,3 +108,17 @@ def test_daily_job_with_profile_table_equals_full_history(spark, sf0001):
         got = daily_slices_etl(feed, messages, run, table, profile_path=profiles)
         expected = slices_for_run(feed, messages, run)
         assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_registered_slice_table_reads_by_name(spark):
+    from feedpulse.sinks.tables import register_table
+    from feedpulse.sources.schemas import SLICE_SCHEMA
+
+    table = os.path.join(tempfile.mkdtemp(prefix="named-"), "slices")
+    feed, messages = feed_df(spark), messages_df(spark)
+    write_daily_slices(slices_for_run(feed, messages, "2024-01-09"), table)
+    register_table(spark, "slices_for_test", table, SLICE_SCHEMA, ["event_date"])
+    register_table(spark, "slices_for_test", table, SLICE_SCHEMA, ["event_date"])  # already there: no error
+    named = spark.table("slices_for_test").where("event_date = DATE'2024-01-09'")
+    assert named.count() == read_slices(spark, table).count() > 0
+    spark.sql("DROP TABLE slices_for_test")
