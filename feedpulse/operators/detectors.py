@@ -4,7 +4,8 @@ A series is a long DataFrame ``(keys..., ts, value)``; rows are ordered by ``ts`
 within each key and windows count rows, not time. Two detectors give bands:
 
 - IQR: ``q25 - a*IQR .. q75 + a*IQR`` of the ``n`` values ending at a row, with
-  linearly interpolated quartiles;
+  linearly interpolated quartiles (the values are gathered with ``lag`` and
+  sorted as a small array per row);
 - sigma: ``mean -+ a*sd`` of those values, with the sample standard deviation.
 
 A raw band is NULL unless all ``n`` values are present. Each band is then
@@ -24,6 +25,7 @@ by window length and each part is processed with its own fixed frames.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,12 +58,28 @@ def by_window_length(
     return build(series.where(~is_long), n).unionByName(build(series.where(is_long), n + 1))
 
 
+def _quantile(sorted_values: Column, n: int, p: float) -> Column:
+    """Linearly interpolated ``p`` quantile of ``n`` sorted values.
+
+    Same arithmetic as Spark's ``percentile``: position ``p*(n-1)``, and between
+    two neighbours ``(higher - pos) * low + (pos - lower) * high``.
+    """
+    pos = p * (n - 1)
+    lower, higher = math.floor(pos), math.ceil(pos)
+    if lower == higher:
+        return sorted_values[lower]
+    return F.lit(higher - pos) * sorted_values[lower] + F.lit(pos - lower) * sorted_values[higher]
+
+
 def _raw_iqr(keys, n: int, a: float) -> dict[str, Column]:
-    trail = _ordered(keys).rowsBetween(-(n - 1), 0)
-    full = F.count("value").over(trail) == n
-    q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).over(trail)
-    q25 = F.when(full, q[0])
-    q75 = F.when(full, q[1])
+    # The n values ending at the row come from n - 1 lags (constant work per row)
+    # and are sorted as a small array, instead of building a percentile buffer
+    # for every frame.
+    ordered = _ordered(keys)
+    full = F.count("value").over(ordered.rowsBetween(-(n - 1), 0)) == n
+    values = F.array_sort(F.array(*[F.lag("value", k).over(ordered) for k in range(n - 1, 0, -1)], F.col("value")))
+    q25 = F.when(full, _quantile(values, n, 0.25))
+    q75 = F.when(full, _quantile(values, n, 0.75))
     iqr = q75 - q25
     return {"q25": q25, "q75": q75, "iqr": iqr, "low": q25 - F.lit(a) * iqr, "up": q75 + F.lit(a) * iqr}
 
