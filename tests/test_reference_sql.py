@@ -102,3 +102,44 @@ def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, name):
     if not os.path.isdir(odd):
         pytest.skip("no odd-row table copy next to the scale folders")
     compare(JOBS[name](spark, odd), odd, name)
+
+
+def _close(a, b, places=6):
+    if a is None or b is None:
+        return a is None and b is None
+    return round(a, places) == round(b, places)
+
+
+def test_feed_report_numbers_match_the_kpi_statement(spark, sf001):
+    from feedpulse.plans import report_jobs
+    from tests.reference import duckdb_rows
+
+    row = report_jobs.run_feed_daily_report(spark, sf001).first()
+    cols, rows = duckdb_rows(sf001, "feed_daily_kpis")
+    kpi = {r[0]: dict(zip(cols, r)) for r in rows}[row["date"]]
+    assert (row["dau"], row["likes"], row["views"]) == (kpi["dau"], kpi["likes"], kpi["views"])
+    assert _close(row["ctr"], round(kpi["ctr"], 3), 3)
+    assert row["date"].isoformat() in row["message"]
+
+
+def test_app_report_numbers_match_the_change_statement(spark, sf001):
+    from feedpulse.plans import report_jobs
+    from tests.reference import duckdb_rows
+
+    report = {r["metric"]: r for r in report_jobs.run_app_daily_report(spark, sf001).collect()}
+    assert list(report) == [
+        "dau", "feed_only", "messenger_only", "both_products", "new_users", "new_users_ads",
+        "new_users_organic", "ctr", "views", "likes", "uniq_posts", "messages",
+    ]
+    cols, rows = duckdb_rows(sf001, "period_over_period")
+    changes = {(r[0].isoformat(), r[1]): dict(zip(cols, r)) for r in rows}
+    for metric in ("dau", "new_users", "views", "likes", "uniq_posts", "messages", "ctr"):
+        want = changes[("2025-03-19", metric)]
+        got = report[metric]
+        value = round(want["value"], 3) if metric == "ctr" else want["value"]
+        assert _close(got["value"], value), metric
+        assert _close(got["pct_1d"], want["pct_1d"]) and _close(got["pct_7d"], want["pct_7d"]), metric
+    cols, rows = duckdb_rows(sf001, "audience_overlap")
+    overlap = dict(zip(cols, rows[0]))
+    for metric in ("feed_only", "messenger_only", "both_products"):
+        assert report[metric]["value"] == overlap[metric] and report[metric]["pct_1d"] is None
