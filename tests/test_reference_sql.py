@@ -79,6 +79,7 @@ def test_every_statement_belongs_to_a_job_or_is_shared():
     shared = {
         "active_user_days", "slices_of_activity", "user_daily_activity_full", "feed_intervals",
         "messenger_intervals", "app_metric_series", "raw_bands", "centred_bands", "trailing_verdicts",
+        "interval_alert_values",
     }
     assert set(sql.names()) - shared == set(JOBS)
 
@@ -143,3 +144,38 @@ def test_app_report_numbers_match_the_change_statement(spark, sf001):
     overlap = dict(zip(cols, rows[0]))
     for metric in ("feed_only", "messenger_only", "both_products"):
         assert report[metric]["value"] == overlap[metric] and report[metric]["pct_1d"] is None
+
+
+@pytest.mark.parametrize("clock", ["2025-03-18 14:20:00", "2025-03-02 09:31:00", "2025-03-01 22:05:00"])
+def test_interval_alert_numbers_match_the_verdict_statement(spark, sf001, clock):
+    from feedpulse.plans import alert_jobs
+    from tests.reference import duckdb_rows
+
+    spark.conf.set("feedpulse.alert_clock", clock)
+    try:
+        got = alert_jobs.run_interval_alerts(spark, sf001).drop("message")
+        rows = [tuple(r) for r in got.collect()]
+    finally:
+        spark.conf.unset("feedpulse.alert_clock")
+    # The statement is written for the default clock; shift its bounds to this one.
+    import datetime as dt
+    from feedpulse.functions.columns import floor_quarter_hour
+    from feedpulse.plans import sql as statements
+
+    now = dt.datetime.fromisoformat(clock)
+    start = dt.datetime.combine(now.date() - dt.timedelta(days=1), dt.time())
+    text = statements.load("interval_alert_values")
+    text = text.replace("2025-03-17 00:00:00", start.isoformat(sep=" ")).replace(
+        "2025-03-18 14:15:00", floor_quarter_hour(now).isoformat(sep=" ")
+    )
+    import duckdb
+    import os
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ("feed_actions", "message_actions"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t + '.parquet')}')")
+    expected = con.execute(text).fetchall()
+    assert sorted(rows, key=str) == sorted((tuple(r) for r in expected), key=str)
+    if clock != "2025-03-18 14:20:00":
+        assert rows  # these clocks follow buckets that fire
