@@ -79,7 +79,7 @@ def test_every_statement_belongs_to_a_job_or_is_shared():
     shared = {
         "active_user_days", "slices_of_activity", "user_daily_activity_full", "feed_intervals",
         "messenger_intervals", "app_metric_series", "raw_bands", "centred_bands", "trailing_verdicts",
-        "interval_alert_values",
+        "interval_alert_values", "segment_anomaly_values",
     }
     assert set(sql.names()) - shared == set(JOBS)
 
@@ -179,3 +179,15 @@ def test_interval_alert_numbers_match_the_verdict_statement(spark, sf001, clock)
     assert sorted(rows, key=str) == sorted((tuple(r) for r in expected), key=str)
     if clock != "2025-03-18 14:20:00":
         assert rows  # these clocks follow buckets that fire
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_segment_alert_numbers_match_the_verdict_statement(spark, data_dir, tables):
+    from feedpulse.plans import alert_jobs
+    from tests.reference import compare
+
+    folder = os.path.join(data_dir, tables)
+    if not os.path.isdir(folder):
+        pytest.skip("table folder missing")
+    got = alert_jobs.run_segment_anomaly_alerts(spark, folder).drop("message")
+    compare(got, folder, "segment_anomaly_values")
