@@ -37,7 +37,8 @@ def read_stream(
     single = os.path.join(tables_dir, f"{name}.parquet")
     if os.path.isfile(single):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
-    if os.path.isdir(single):
+    if os.path.isdir(single) or "://" in tables_dir:
+        # A folder of part files, as on a cluster file system.
         return reader.parquet(single)
     return reader.parquet(os.path.join(tables_dir, name))
 
