@@ -1,21 +1,15 @@
 """Connected components of the messaging graph.
 
 Users are nodes; a message joins its sender and receiver, ignoring direction,
-repeats and self-messages. Components are found by min-label propagation with
-pointer jumping, all in DataFrame joins and aggregations:
-
-1. every node starts labelled with its own id;
-2. each round, a node takes the smallest label among itself and its neighbours,
-   then jumps to the label of its label (``L(L(v))``), which halves long chains;
-3. rounds stop when no label changes.
-
-The smallest id of a component can only spread, never be undercut, so at the
-fixed point every node is labelled with the smallest id of its component. Each
-round costs a few shuffles of the edge list; the number of rounds grows with
-the logarithm of the component diameter in practice. Lineage is cut every round
-with a reliable checkpoint in the shared folder, so a lost executor recomputes
-at most one round. A very popular receiver is one key of a ``min`` aggregation,
-which combines map-side, and adaptive execution splits its skewed join.
+repeats and self-messages. Every node that has a smaller neighbour points to its
+smallest one; pointers are followed to their ends, each step doubling the distance;
+then all nodes merge into those ends and the same is done with the links that are left.
+Both the following and the merging shrink the work geometrically, so long chains take
+a number of joins that grows with the logarithm of their length.
+
+Very many nodes may point to the same one. Joins on such a target are salted, so no
+join key holds most nodes. Lineage is cut with reliable checkpoints in the shared
+folder.
 """
 
 from __future__ import annotations
@@ -43,42 +37,50 @@ def message_graph(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+SALTS = 8
+
+
+def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
+    """Replace ``column`` by where ``pointers`` (node, root) lead from it; ``moved`` tells whether they do."""
+    ahead = pointers.select(
+        F.col("node").alias(column), F.col("root").alias("_ahead"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
+    )
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int"))
+    joined = salted.join(ahead, [column, "_salt"], "left")
+    others = [c for c in rows.columns if c not in (column, "moved")]
+    return joined.select(*others, F.coalesce("_ahead", column).alias(column), F.col("_ahead").isNotNull().alias("moved"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` listed in both
-    directions. Returns ``(node, component)``.
+    ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` in any direction.
+    Returns ``(node, component)``.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        lowest = (
-            labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        )
-        jumped = (
-            lowest.alias("v")
-            .join(lowest.alias("p"), F.col("v.label") == F.col("p.node"), "left")
-            .select(
-                F.col("v.node").alias("node"),
-                F.least(F.col("v.label"), F.coalesce(F.col("p.label"), F.col("v.label"))).alias("label"),
-            )
-            .checkpoint(eager=True)
-        )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    ensure_checkpoint_dir(nodes.sparkSession)
+
+    def merged(pairs: DataFrame) -> DataFrame:
+        ordered = pairs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        return ordered.where("src < dst").distinct().checkpoint()
+
+    pairs, levels = merged(edges), []
+    while not pairs.isEmpty():
+        pointers = pairs.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("root")).checkpoint()
+        while True:
+            ahead = _follow(pointers, "root", pointers).checkpoint()
+            pointers = ahead.select("node", "root")
+            if ahead.where("moved").isEmpty():
+                break
+        levels.append(pointers)
+        pairs = merged(_follow(_follow(pairs, "src", pointers), "dst", pointers))
+    if not levels:
+        return nodes.select("node", F.col("node").alias("component"))
+    # A node merged at one level is none of the nodes of the next, so the levels add up.
+    roots = levels.pop()
+    while levels:
+        level = levels.pop()
+        roots = _follow(level, "root", roots).select("node", "root").unionByName(roots).checkpoint()
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("component"))
 
 
 def messenger_components(messages: DataFrame) -> DataFrame:
