@@ -72,7 +72,7 @@ def choose_paths(messages: DataFrame, per_tree: int | None = None) -> DataFrame:
 
 def guard(text: Column) -> Column:
     """Put a backslash into every ``<|``, so that no control string stands in a text."""
-    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\\\|")
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
 def unguard(text: Column) -> Column:

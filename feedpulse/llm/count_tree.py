@@ -23,10 +23,10 @@ from feedpulse.llm.tables import keep
 from feedpulse.llm.tokens import text_batches
 from feedpulse.operators.graph import connected_components
 
-GROUPS = 32
+GROUPS = 128
 SKETCH_BITS = 20
 SKETCH_PART = 1 << 14
-POINTS = "key bigint, set_id bigint, n int, counts binary"
+SURVEY = "doc_id bigint, n_shingles bigint, set_id bigint, counts binary, part int, cells array<bigint>"
 
 
 def overlap_needed(a, b, percent: int):
@@ -65,8 +65,8 @@ def set_name(hashes: np.ndarray) -> int:
 def survey_sets(docs: DataFrame, width: int) -> DataFrame:
     """One pass over all texts for two kinds of rows.
 
-    Per document: doc_id, n_shingles and set_id, a name that only equal sets share (null
-    for an empty set). Per task and ``part``: how often the shingles of each cell occur; the
+    Per document: doc_id, n_shingles, set_id, a name that only equal sets share (null for an
+    empty set), and the ``counts`` of its groups. Per task and ``part``: how often the shingles of each cell occur; the
     cells are as many whatever the data.
     """
 
@@ -80,6 +80,7 @@ def survey_sets(docs: DataFrame, width: int) -> DataFrame:
                 [
                     batch.column("doc_id"), pa.array([len(x) for x in found], pa.int64()),
                     pa.array([set_name(x) if len(x) else None for x in found], pa.int64()),
+                    pa.array([group_counts(x) for x in found], pa.binary()),
                     pa.array(none, pa.int32()), pa.array(none, pa.list_(pa.int64())),
                 ],
                 names,
@@ -87,10 +88,14 @@ def survey_sets(docs: DataFrame, width: int) -> DataFrame:
         if cells.any():
             parts = cells.reshape(-1, SKETCH_PART)
             none = pa.array([None] * len(parts), pa.int64())
-            yield pa.RecordBatch.from_arrays([none, none, none, pa.array(range(len(parts)), pa.int32()), pa.array(list(parts), pa.list_(pa.int64()))], names)
+            yield pa.RecordBatch.from_arrays([none, none, none, pa.array([None] * len(parts), pa.binary()), pa.array(range(len(parts)), pa.int32()), pa.array(list(parts), pa.list_(pa.int64()))], names)
 
-    names = ["doc_id", "n_shingles", "set_id", "part", "cells"]
-    return docs.select("doc_id", "text").mapInArrow(survey, "doc_id bigint, n_shingles bigint, set_id bigint, part int, cells array<bigint>")
+    names = [column.split()[0] for column in SURVEY.split(", ")]
+    return docs.select("doc_id", "text").mapInArrow(survey, SURVEY)
+
+
+def group_counts(hashes: np.ndarray) -> bytes:
+    return np.bincount((hashes & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes()
 
 
 def cell_of(hashes: np.ndarray) -> np.ndarray:
@@ -110,29 +115,46 @@ def shingle_ranks(survey: DataFrame) -> np.ndarray:
     return np.log2(np.maximum(1, (cells.ravel() + 1) / (2 * cells.mean() + 2))).astype(np.uint8)
 
 
-def place_points(docs: DataFrame, ranks: np.ndarray, width: int, percent: int) -> DataFrame:
-    """Each set's point once for each of its rarest shingles, enough of them that similar sets share one."""
+def rarest_shingles(docs: DataFrame, ranks: np.ndarray, width: int, percent: int) -> DataFrame:
+    """The rarest shingles (key) of each set (set_id), so many that any two similar sets share one."""
     ranked = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, seen = Shingler(width), set()
         for batch in text_batches(batches):
-            keys, rows = [np.zeros(0, np.int64)], []
+            keys, names, sizes = [np.zeros(0, np.int64)], [], []
             for found in shingler.sets(batch.column("text").to_pylist()):
                 # Copies within a task count once.
                 if not len(found) or (name := set_name(found)) in seen:
                     continue
                 seen.add(name)
-                size = len(found) - -(-len(found) * percent // 100) + 1
-                rarest = np.argsort(ranked.value[cell_of(found)], kind="stable")[:size]
-                keys.append(found[rarest].view(np.int64))
-                counts = np.bincount((found & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
-                rows.append((size, name, len(found), counts.astype("<u4").tobytes()))
-            times = np.repeat(np.arange(len(rows)), [r[0] for r in rows])
-            columns = [pa.array([r[k] for r in rows], kind).take(pa.array(times)) for k, kind in ((1, pa.int64()), (2, pa.int32()), (3, pa.binary()))]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), *columns], ["key", "set_id", "n", "counts"])
+                names.append(name)
+                sizes.append(len(found) - -(-len(found) * percent // 100) + 1)
+                keys.append(found[np.argsort(ranked.value[cell_of(found)], kind="stable")[: sizes[-1]]].view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(keys)), pa.array(np.repeat(np.array(names, np.int64), sizes))], ["key", "set_id"]
+            )
+
+    return docs.select("text").mapInArrow(choose, "key bigint, set_id bigint")
 
-    return docs.select("text").mapInArrow(place, POINTS)
+
+def meeting_places(shingles: DataFrame) -> DataFrame:
+    """Groups of at least two sets that share a shingle: rows of key and set_id.
+
+    Similar sets share many shingles, so groups are named by their members and each
+    different group stays once.
+    """
+
+    def name_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in by_key(batches):
+            keys = rows["key"].to_numpy()
+            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            mixed = rows["set_id"].to_numpy().view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+            named = np.repeat(np.add.reduceat(mixed, starts), np.diff(np.r_[starts, len(keys)]))
+            yield pd.DataFrame({"key": named.view(np.int64), "set_id": rows["set_id"].to_numpy()})
+
+    return shingles.repartition("key").sortWithinPartitions("key").mapInPandas(name_groups, "key bigint, set_id bigint").distinct()
 
 
 def by_key(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -187,7 +209,8 @@ def candidate_pairs(points: DataFrame, percent: int, every: bool) -> DataFrame:
                 names, parts = own["set_id"].to_numpy(), own["part"].to_numpy()
                 if (parts == parts[0]).all():
                     continue
-                tree = CountTree(own["n"].to_numpy(np.int64), np.stack([np.frombuffer(c, "<u4") for c in own["counts"]]).astype(np.int64))
+                counts = np.stack([np.frombuffer(c, "<u4") for c in own["counts"]]).astype(np.int64)
+                tree = CountTree(counts.sum(axis=1), counts)
                 partner = names.copy()
                 for a, b in tree.pairs(percent):
                     a, b = a[parts[a] != parts[b]], b[parts[a] != parts[b]]
@@ -203,20 +226,24 @@ def candidate_pairs(points: DataFrame, percent: int, every: bool) -> DataFrame:
     return points.repartition("key").sortWithinPartitions("key").mapInPandas(search, "src bigint, dst bigint").distinct()
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` whose sets, taken from the texts again, really are similar."""
-    cell = F.explode(F.transform(F.array("src", "dst"), lambda name: F.pmod(name, F.lit(1 << SKETCH_BITS)))).alias("cell")
-    wanted = np.zeros(1 << SKETCH_BITS, bool)
-    wanted[pairs.select(cell).distinct().toPandas()["cell"]] = True
-    asked = docs.sparkSession.sparkContext.broadcast(wanted)
+def similar_pairs(docs: DataFrame, named: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` whose sets, taken again from the text of one document each, really are similar."""
+    asked = pairs.select(F.explode(F.array("src", "dst")).alias("set_id")).distinct()
+    asked = keep(named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(asked, "set_id"), "jaccard-asked")
+    # A bit per cell of ids, as many whatever the data, lets tasks pass over most other documents.
+    bits = np.zeros(1 << SKETCH_BITS, bool)
+    bits[asked.select(F.pmod("doc_id", F.lit(len(bits))).alias("cell")).distinct().toPandas()["cell"].to_numpy(np.int64)] = True
+    wanted = docs.sparkSession.sparkContext.broadcast(bits)
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, seen = Shingler(width), set()
+        shingler = Shingler(width)
         for batch in text_batches(batches):
-            found = {set_name(x): x for x in shingler.sets(batch.column("text").to_pylist()) if len(x)}
-            found = {name: x.tobytes() for name, x in found.items() if asked.value[name % len(wanted)] and name not in seen}
-            seen |= found.keys()
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], ["set_id", "hashes"])
+            batch = batch.filter(pa.array(wanted.value[batch.column("doc_id").to_numpy() % len(wanted.value)]))
+            found = list(shingler.sets(batch.column("text").to_pylist()))
+            names = [set_name(x) if len(x) else None for x in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(names, pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())], ["doc_id", "set_id", "hashes"]
+            )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,10 +254,11 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -
                 similar.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["src", "dst"]).filter(pa.array(similar, pa.bool_()))
 
-    sets = keep(docs.select("text").mapInArrow(take, "set_id bigint, hashes binary").dropDuplicates(["set_id"]), "jaccard-sets")
+    taken = docs.mapInArrow(take, "doc_id bigint, set_id bigint, hashes binary").join(asked, ["doc_id", "set_id"])
+    sets = keep(taken.select("set_id", "hashes"), "jaccard-sets")
     joined = pairs.join(sets.select(F.col("set_id").alias("src"), F.col("hashes").alias("one")), "src")
     joined = joined.join(sets.select(F.col("set_id").alias("dst"), F.col("hashes").alias("other")), "dst")
-    return joined.select("src", "dst", "one", "other").mapInArrow(compare, "src bigint, dst bigint")
+    return joined.select("src", "dst", "one", "other").mapInArrow(compare, "src bigint, dst bigint").distinct()
 
 
 def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
@@ -245,22 +273,19 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Dat
     docs = docs.select("doc_id", "text").dropna(subset=["doc_id"])
     survey = keep(survey_sets(docs, width), "jaccard-survey")
     named = survey.where("doc_id IS NOT NULL").select("doc_id", "n_shingles", "set_id")
-    placed = place_points(docs, shingle_ranks(survey), width, percent)
-
-    def shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield from by_key(batches)
-
-    points = keep(placed.repartition("key").sortWithinPartitions("key").mapInPandas(shared, POINTS), "jaccard-points")
-    sets = points.select(F.col("set_id").alias("node")).distinct()
+    places = keep(meeting_places(rarest_shingles(docs, shingle_ranks(survey), width, percent)), "jaccard-places")
+    sets = places.select(F.col("set_id").alias("node")).distinct()
+    counts = survey.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("counts").alias("counts"))
+    points = places.join(counts, "set_id")
 
     # Few pairs join most of what belongs together; all other pairs are then tried only between the parts.
     first = keep(candidate_pairs(points.withColumn("part", F.col("set_id")), percent, every=False), "jaccard-first")
-    links = keep(similar_pairs(docs, first, width, percent), "jaccard-links")
+    links = keep(similar_pairs(docs, named, first, width, percent), "jaccard-links")
     parts = keep(connected_components(sets, links).select(F.col("node").alias("set_id"), F.col("component").alias("part")), "jaccard-parts")
     tried = first.select("src", "dst")
     second = keep(candidate_pairs(points.join(parts, "set_id"), percent, every=True).join(tried, ["src", "dst"], "left_anti"), "jaccard-second")
     if not second.isEmpty():
-        links = links.unionByName(similar_pairs(docs, second, width, percent))
+        links = links.unionByName(similar_pairs(docs, named, second, width, percent))
         parts = connected_components(sets, links).select(F.col("node").alias("set_id"), F.col("component").alias("part"))
 
     # Sets without a point in common with others are parts of their own.
