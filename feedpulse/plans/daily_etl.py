@@ -96,9 +96,9 @@ def daily_slices_etl(
     """Run the daily job for run date ``run`` and return that date's partition.
 
     With ``profile_path``, user attributes come from the maintained profile table,
-    which is first brought up to date with the feed rows of the last
-    ``lateness_days + 1`` days (or built from all history when absent), instead of
-    rescanning all feed history.
+    which is first brought up to date (or built from all history when absent), instead of
+    rescanning all feed history. The update begins ``lateness_days`` before the newest
+    date in the table, so it also covers days on which the job did not run.
     """
     d = as_date(run)
     profiles = None
@@ -106,7 +106,10 @@ def daily_slices_etl(
         spark = feed.sparkSession
         fresh = not existing_partitions(spark, profile_path, "user_bucket")
         last = d - dt.timedelta(days=1)
-        first = None if fresh else last - dt.timedelta(days=lateness_days)
+        first = None
+        if not fresh:
+            newest = read_table(spark, profile_path, PROFILE_SCHEMA).agg(F.max("first_seen")).first()[0]
+            first = min(newest or last, last) - dt.timedelta(days=lateness_days)
         update_profile_table(feed, profile_path, first, last if first is not None else None)
         profiles = read_profile_table(spark, profile_path)
     write_daily_slices(slices_for_run(feed, messages, d, profiles), table_path)

@@ -38,16 +38,22 @@ def streaming_interval_metrics(spark: SparkSession, tables_dir: str, out_dir: st
     return intervals.read_interval_metrics(spark, out_dir)
 
 
-def streaming_alerts(spark: SparkSession, tables_dir: str, out_dir: str, drain: bool = True) -> DataFrame:
-    """Keep the bucket table current, then judge every bucket closed since the last run."""
+def streaming_alerts(spark: SparkSession, tables_dir: str, out_dir: str, drain: bool = False) -> DataFrame:
+    """Keep the bucket table current, then judge every bucket closed since the last run.
+
+    Set ``drain`` only when the logs have ended and no row will follow.
+    """
     table = streaming_interval_metrics(spark, tables_dir, out_dir)
     state = AlertState(spark, os.path.join(out_dir, "alerting"), ["metric"])
     judge_closed(state, to_long(table), LATENESS, drain=drain)
     return state.alerts().select("ts", "metric", "value", "deviation_pct", alert_message().alias("message"))
 
 
-def streaming_segment_alerts(spark: SparkSession, tables_dir: str, out_dir: str, drain: bool = True) -> DataFrame:
-    """Merge arriving points into the series table, then judge every closed point."""
+def streaming_segment_alerts(spark: SparkSession, tables_dir: str, out_dir: str, drain: bool = False) -> DataFrame:
+    """Merge arriving points into the series table, then judge every closed point.
+
+    Set ``drain`` only when the input has ended and no point will follow.
+    """
     points = read_stream(spark, tables_dir, "metric_points", METRIC_POINTS_SCHEMA)
     run_to_end([metric_points.start_metric_points_upsert(points, out_dir)])
     state = AlertState(spark, os.path.join(out_dir, "alerting"), list(SEGMENT_KEYS))
@@ -61,7 +67,7 @@ def run_streaming_interval_metrics(spark: SparkSession, tables_dir: str) -> Data
 
 
 def run_streaming_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streaming_alerts(spark, tables_dir, new_workspace(spark, "streaming_alerts"))
+    return streaming_alerts(spark, tables_dir, new_workspace(spark, "streaming_alerts"), drain=True)
 
 
 def run_streaming_feed_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,4 +96,4 @@ def run_metric_points_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_streaming_segment_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streaming_segment_alerts(spark, tables_dir, new_workspace(spark, "streaming_segment_alerts"))
+    return streaming_segment_alerts(spark, tables_dir, new_workspace(spark, "streaming_segment_alerts"), drain=True)

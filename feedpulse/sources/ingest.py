@@ -76,17 +76,32 @@ def _quarantine_schema(schema: T.StructType) -> T.StructType:
     )
 
 
-def _split_write(rows: DataFrame, reason: Column, time_col: str, out_dir: str, schema: T.StructType) -> None:
-    """One write job: valid rows and quarantined rows, both partitioned by date."""
+def load_name(rows: DataFrame) -> str:
+    """A name that only a load of the same rows shares, so that repeating a load replaces it."""
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))
+    found = rows.agg(F.count(F.lit(1)).alias("n"), total.alias("total")).first()
+    return f"{found['n']}_{found['total'] or 0}"
+
+
+def _split_write(
+    rows: DataFrame, reason: Column, time_col: str, out_dir: str, schema: T.StructType, load_id: str | None
+) -> None:
+    """One write job: valid rows and quarantined rows, both partitioned by date and load.
+
+    A load only ever replaces its own partitions, so later loads add late rows to a date.
+    """
+    rows = rows.select(*schema.fieldNames())
+    load_id = load_id or load_name(rows)
     classified = rows.select(
         *schema.fieldNames(),
         reason.alias("reason"),
         utc_date(time_col).alias("event_date"),
+        F.lit(load_id).alias("load_id"),
     ).withColumn("outcome", F.when(F.col("reason").isNull(), F.lit(VALID)).otherwise(F.lit(QUARANTINE)))
     (
         classified.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("outcome", "event_date")
+        .partitionBy("outcome", "event_date", "load_id")
         .parquet(out_dir)
     )
 
@@ -110,25 +125,26 @@ class IngestResult:
         return _outcome(self.spark, self.out_dir, VALID, full).select(*self.schema.fieldNames(), "event_date")
 
     def quarantined(self) -> DataFrame:
-        return _outcome(self.spark, self.out_dir, QUARANTINE, _quarantine_schema(self.schema))
+        full = _quarantine_schema(self.schema)
+        return _outcome(self.spark, self.out_dir, QUARANTINE, full).select(*full.fieldNames())
 
 
-def ingest_feed_actions(raw: DataFrame, out_dir: str) -> IngestResult:
+def ingest_feed_actions(raw: DataFrame, out_dir: str, load_id: str | None = None) -> IngestResult:
     """Validate feed rows; write valid ones by event date and quarantine the rest.
 
     A row is invalid when user_id or time is NULL, or action is not exactly
-    'view' or 'like'.
+    'view' or 'like'. ``load_id`` names the load and defaults to a name made from its rows.
     """
-    _split_write(raw, feed_row_problems(), "time", out_dir, FEED_ACTIONS_SCHEMA)
+    _split_write(raw, feed_row_problems(), "time", out_dir, FEED_ACTIONS_SCHEMA, load_id)
     return IngestResult(raw.sparkSession, out_dir, FEED_ACTIONS_SCHEMA)
 
 
-def ingest_message_actions(raw: DataFrame, out_dir: str) -> IngestResult:
+def ingest_message_actions(raw: DataFrame, out_dir: str, load_id: str | None = None) -> IngestResult:
     """Validate messenger rows: user_id and time must be present.
 
     NULL receivers and self-messages are valid messages.
     """
-    _split_write(raw, message_row_problems(), "time", out_dir, MESSAGE_ACTIONS_SCHEMA)
+    _split_write(raw, message_row_problems(), "time", out_dir, MESSAGE_ACTIONS_SCHEMA, load_id)
     return IngestResult(raw.sparkSession, out_dir, MESSAGE_ACTIONS_SCHEMA)
 
 
@@ -144,7 +160,7 @@ def dedup_metric_points(points: DataFrame) -> DataFrame:
     )
 
 
-def ingest_metric_points(raw: DataFrame, out_dir: str, metrics=INTERVAL_METRICS) -> DataFrame:
+def ingest_metric_points(raw: DataFrame, out_dir: str, metrics=INTERVAL_METRICS, load_id: str | None = None) -> DataFrame:
     """Validate metric points, quarantine bad ones and upsert the rest into the series table.
 
     The series table is keyed by (metric, segment, ts) and partitioned by the UTC
@@ -156,7 +172,13 @@ def ingest_metric_points(raw: DataFrame, out_dir: str, metrics=INTERVAL_METRICS)
     quarantine_dir = os.path.join(out_dir, "quarantine")
     series_dir = os.path.join(out_dir, "series")
     bad = classified.where(F.col("reason").isNotNull()).withColumn("event_date", utc_date("ts"))
-    bad.write.mode("append").partitionBy("event_date").parquet(quarantine_dir)
+    (
+        bad.withColumn("load_id", F.lit(load_id or load_name(raw.select(*METRIC_POINTS_SCHEMA.fieldNames()))))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("event_date", "load_id")
+        .parquet(quarantine_dir)
+    )
     good = (
         classified.where(F.col("reason").isNull())
         .groupBy(*SERIES_KEYS)

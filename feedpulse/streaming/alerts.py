@@ -1,8 +1,8 @@
 """Judging closed buckets of growing series, each exactly once.
 
-A bucket is *closed* once the newest bucket seen is at least ``lateness`` after
-it, so every row allowed to arrive late has arrived; draining (at the end of a
-finite input) closes every bucket. Each alert step judges the buckets closed
+A bucket is *closed* once the newest bucket seen starts at least ``lateness`` after
+its end, so every row allowed to arrive late has arrived. Draining closes every bucket
+and is only for the end of a finite input: an ordinary stop must not drain. Each alert step judges the buckets closed
 since the previous step:
 
 - the rows to judge are those in ``(previous boundary, boundary]``;
@@ -94,6 +94,7 @@ def judge_closed(
     series: DataFrame,
     lateness: dt.timedelta,
     drain: bool = False,
+    bucket: dt.timedelta = dt.timedelta(minutes=15),
     date_column: str | None = None,
     a: float = DEFAULT_A,
     n: int = DEFAULT_N,
@@ -121,7 +122,7 @@ def judge_closed(
     newest = newer.agg(F.max(F.unix_seconds("ts")).alias("m")).first()["m"]
     if newest is None:
         return spark.createDataFrame([], _alert_schema(keys)).drop("date")
-    boundary = int(newest if drain else newest - lateness.total_seconds())
+    boundary = int(newest if drain else newest - (lateness + bucket).total_seconds())
     if previous is not None and boundary <= previous:
         return spark.createDataFrame([], _alert_schema(keys)).drop("date")
     fresh = newer.where(F.col("ts") <= at(boundary)).select(*keys, "ts", "value")

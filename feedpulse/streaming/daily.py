@@ -22,8 +22,8 @@ DAY_USERS_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructFi
 
 
 def _days(stream: DataFrame, lateness: str, *cols: str) -> DataFrame:
-    """Rows with their UTC day start, watermarked by day."""
-    return stream.select(*cols, F.date_trunc("day", "time").alias("day")).withWatermark("day", lateness)
+    """Rows with their UTC day start. The watermark follows day starts, so a day is added to the lateness."""
+    return stream.select(*cols, F.date_trunc("day", "time").alias("day")).withWatermark("day", f"{lateness} 24 hours")
 
 
 def start_feed_daily_kpis(

@@ -39,7 +39,12 @@ USERS_SCHEMA = _schema("active_users_feed", "active_users_messenger")
 
 
 def _tagged(feed_stream: DataFrame, message_stream: DataFrame, lateness: str) -> DataFrame:
-    """Both logs as one stream of (ts, product, user_id, is_view, is_like)."""
+    """Both logs as one stream of (ts, product, user_id, is_view, is_like).
+
+    The watermark follows bucket starts, so the bucket's length is added to the lateness.
+    Each log has its own watermark; the slower one decides, and a lagging log loses nothing.
+    """
+    delay = f"{lateness} 15 minutes"
     feed = feed_stream.select(
         quarter_hour("time").alias("ts"),
         F.lit("feed").alias("product"),
@@ -54,7 +59,7 @@ def _tagged(feed_stream: DataFrame, message_stream: DataFrame, lateness: str) ->
         F.lit(False).alias("is_view"),
         F.lit(False).alias("is_like"),
     )
-    return feed.unionByName(messages).withWatermark("ts", lateness)
+    return feed.withWatermark("ts", delay).unionByName(messages.withWatermark("ts", delay))
 
 
 def start_interval_metrics(

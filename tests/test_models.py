@@ -6,6 +6,7 @@ union-find, and the forecast by its accuracy on a held-out day.
 """
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,6 +127,17 @@ def test_components_match_union_find(spark, logs):
         assert got[n] == (root, sizes[root])
 
 
+@pytest.mark.parametrize("order", ["random", "smallest ids at the ends"])
+def test_components_of_a_long_path(spark, order):
+    ids = list(range(200))
+    if order == "random":
+        random.Random(3).shuffle(ids)
+    else:
+        ids = [0, *range(2, 200), 1]
+    messages = messages_df(spark, [(a, b, "2024-01-08 10:00:00") for a, b in zip(ids, ids[1:])])
+    assert {tuple(r)[1:] for r in messenger_components(messages).collect()} == {(0, 200)}
+
+
 def test_components_of_a_long_chain_and_isolated_users(spark):
     # A 40-node path needs pointer jumping to finish in few rounds; user 500 only
     # writes to itself and user 600 only to a deleted account.

@@ -12,10 +12,10 @@ from feedpulse.operators import kpis as K
 from feedpulse.sources.ingest import dedup_metric_points
 from feedpulse.sources.schemas import FEED_ACTIONS_SCHEMA, MESSAGE_ACTIONS_SCHEMA, METRIC_POINTS_SCHEMA
 from feedpulse.sources.tables import read_feed_actions, read_message_actions, read_metric_points
-from feedpulse.streaming import daily, metric_points
+from feedpulse.streaming import daily, intervals, metric_points
 from feedpulse.streaming.runtime import read_stream, run_to_end
 from feedpulse.plans import streaming_jobs
-from tests.fixtures import feed_df
+from tests.fixtures import feed_df, messages_df
 
 
 def _sorted(df):
@@ -49,8 +49,8 @@ def test_daily_kpis_stream_counts_late_rows_and_drops_too_late_ones(spark):
     batches = [
         [(1, 1, "view", "2024-01-01 10:00:00", 1, 20, "iOS", "ads"), (2, 1, "like", "2024-01-03 10:00:00", 1, 20, "iOS", "ads")],
         [(1, 1, "view", "2024-01-10 10:00:00", 1, 20, "iOS", "ads"), (3, 1, "view", "2024-01-07 10:00:00", 1, 20, "iOS", "ads")],
-        # Eight days late: beyond the four-day allowance, dropped.  Two days late: counted.
-        [(4, 1, "view", "2024-01-02 10:00:00", 1, 20, "iOS", "ads"), (4, 1, "view", "2024-01-08 10:00:00", 1, 20, "iOS", "ads")],
+        # Eight days late: beyond the four-day allowance, dropped.  Two days and 3 d 23 h late: counted.
+        [(5, 1, "view", "2024-01-06 11:00:00", 1, 20, "iOS", "ads"), (4, 1, "view", "2024-01-02 10:00:00", 1, 20, "iOS", "ads"), (4, 1, "view", "2024-01-08 10:00:00", 1, 20, "iOS", "ads")],
     ]
     out = os.path.join(work, "out")
     for i, rows in enumerate(batches):
@@ -62,6 +62,31 @@ def test_daily_kpis_stream_counts_late_rows_and_drops_too_late_ones(spark):
     assert _sorted(daily.read_feed_daily_kpis(spark, out)) == _sorted(expected)
 
 
+def test_interval_stream_counts_rows_almost_four_days_late_and_a_lagging_log(spark):
+    work = tempfile.mkdtemp(prefix="stream-late-")
+    feed_rows = [
+        [(1, 1, "view", "2024-01-10 10:00:00", 1, 20, "iOS", "ads")],
+        [(2, 1, "view", "2024-01-10 10:14:00", 1, 20, "iOS", "ads")],
+        # 3 d 23 h 58 min after the newest feed row.
+        [(3, 1, "view", "2024-01-06 10:16:00", 1, 20, "iOS", "ads")],
+    ]
+    # The messenger log lags the feed by more than the allowed lateness.
+    message_rows = [[(1, 2, "2024-01-02 10:00:00")], [(2, 1, "2024-01-06 10:20:00")], [(1, 2, "2024-01-10 10:05:00")]]
+    for i, (feed, messages) in enumerate(zip(feed_rows, message_rows)):
+        feed_df(spark, feed).coalesce(1).write.parquet(os.path.join(work, "feed", f"part-{i}"))
+        messages_df(spark, messages).coalesce(1).write.parquet(os.path.join(work, "messages", f"part-{i}"))
+
+        def stream(schema, name):
+            return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(os.path.join(work, name))
+
+        run_to_end(intervals.start_interval_metrics(
+            stream(FEED_ACTIONS_SCHEMA, "feed"), stream(MESSAGE_ACTIONS_SCHEMA, "messages"), os.path.join(work, "out")
+        ))
+    expected = I.interval_metrics_history(feed_df(spark, sum(feed_rows, [])), messages_df(spark, sum(message_rows, [])))
+    got = intervals.read_interval_metrics(spark, os.path.join(work, "out"))
+    assert _sorted(got) == _sorted(expected) and got.count() == 2
+
+
 @pytest.fixture(scope="module")
 def split_logs(sf0001):
     work = tempfile.mkdtemp(prefix="stream-logs-")

@@ -67,6 +67,16 @@ def test_feed_ingest_quarantines_bad_rows(spark):
     assert valid.count() + bad.count() == raw.count()
 
 
+def test_later_loads_keep_earlier_rows_and_repeated_loads_change_nothing(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="ingest-"), "feed")
+    first = feed_df(spark, [(1, 1, "view", "2024-01-08 10:00:00", 1, 20, "iOS", "ads"), (1, 1, "View", "2024-01-08 11:00:00", 1, 20, "iOS", "ads")])
+    # The second load brings a late row for the first load's day.
+    second = feed_df(spark, [(2, 1, "view", "2024-01-08 12:00:00", 1, 20, "iOS", "ads"), (2, 1, "view", "2024-01-09 10:00:00", 1, 20, "iOS", "ads")])
+    for load in (first, second, first, second):
+        result = ingest_feed_actions(load, out)
+    assert result.valid().count() == 3 and result.quarantined().count() == 1
+
+
 def test_message_ingest_keeps_null_receivers_and_self_messages(spark):
     raw = messages_df(spark, [(1, None, "2024-01-08 10:00:00"), (1, 1, "2024-01-08 10:00:00")])
     result = ingest_message_actions(raw, os.path.join(tempfile.mkdtemp(prefix="ingest-"), "msg"))
@@ -75,10 +85,14 @@ def test_message_ingest_keeps_null_receivers_and_self_messages(spark):
 
 def test_metric_point_ingest_is_idempotent(spark, sf0001):
     raw = read_metric_points(spark, sf0001)
+    # A made-up point of an unknown metric goes to quarantine.
+    raw = raw.unionByName(spark.createDataFrame([("unknown", "s", None, 1.0)], raw.schema))
     out = tempfile.mkdtemp(prefix="points-")
     first = sorted(tuple(r) for r in ingest_metric_points(raw, out).collect())
+    refused = spark.read.parquet(os.path.join(out, "quarantine")).count()
     again = sorted(tuple(r) for r in ingest_metric_points(raw, out).collect())
     assert first == again
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == refused > 0
     assert len(first) == raw.select("metric", "segment", "ts").distinct().count() - raw.where(
         ~F.col("metric").isin("active_users_feed", "active_users_messenger", "views", "likes", "ctr", "messages")
         | (F.pmod(F.unix_seconds("ts"), F.lit(900)) != 0)
@@ -104,7 +118,8 @@ def test_daily_job_with_profile_table_equals_full_history(spark, sf0001):
     feed, messages = read_feed_actions(spark, sf0001), read_message_actions(spark, sf0001)
     work = tempfile.mkdtemp(prefix="etl-")
     table, profiles = os.path.join(work, "slices"), os.path.join(work, "profiles")
-    for run in ("2025-03-19", "2025-03-20"):
+    # The last run comes after a pause longer than rows may be late.
+    for run in ("2025-03-09", "2025-03-10", "2025-03-20"):
         got = daily_slices_etl(feed, messages, run, table, profile_path=profiles)
         expected = slices_for_run(feed, messages, run)
         assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
