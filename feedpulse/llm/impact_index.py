@@ -27,36 +27,43 @@ class ImpactBlock:
     """Postings of one block of vectors, by dimension and value."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable")
-        self.values = np.take_along_axis(vectors, self.order, axis=0)
+        # Sums of small whole numbers are exact as doubles, and much faster.
+        largest = int(np.abs(vectors).max(initial=0))
+        self.ids, self.vectors = ids, vectors.astype(np.float64) if largest**2 * vectors.shape[1] < 2**50 else vectors
+        self.order = np.ascontiguousarray(np.argsort(vectors, axis=0, kind="stable").T)
+        self.values = np.take_along_axis(np.ascontiguousarray(self.vectors.T), self.order, axis=1)
 
-    def search(self, query_id: int, query: np.ndarray, k: int, rounds: int = 4) -> list[tuple[int, int, int]]:
+    def search(self, query_id: int, query: np.ndarray, k: int, rounds: int = 2) -> list[tuple[int, int, int]]:
         """The best ``k`` of the block: highest score first, then smallest id; never ``query_id`` itself."""
         n, dims = self.vectors.shape
         # Scores count from the least that a dimension can add, so impacts are never negative.
-        ends = np.stack([self.values[0] * query, self.values[-1] * query])
+        ends = np.stack([self.values[:, 0] * query, self.values[:, -1] * query])
         least, ranges = ends.min(axis=0), np.abs(ends[1] - ends[0])
-        gained = np.zeros(n, np.int64)
-        unseen = np.ones((n, dims))
+        gained = np.zeros(n)
+        unseen = np.ones((dims, n), np.float32)
         taken = np.zeros(dims, np.int64)
-        level = int(ranges.max(initial=0))
-        possible = self.ids != query_id
-        others = possible
+        level = float(ranges.max(initial=0))
+        possible = others = self.ids != query_id
         for _ in range(rounds):
             if possible.sum() <= 4 * k:
                 break
-            level = level * 2 // 3
+            level /= 2
             for d in np.flatnonzero(ranges > level):
                 # Postings of dimension d whose impact is above the level and was not before.
-                impacts = self.values[:, d] * query[d] - least[d]
-                count = int((impacts > level).sum())
-                new = slice(n - count, n - taken[d]) if query[d] > 0 else slice(taken[d], count)
-                gained[self.order[new, d]] += impacts[new]
-                unseen[self.order[new, d], d] = 0
+                edge = (level + least[d]) / query[d]
+                if query[d] > 0:
+                    count = n - int(np.searchsorted(self.values[d], edge, "right"))
+                    new = slice(n - count, n - taken[d])
+                else:
+                    count = int(np.searchsorted(self.values[d], edge, "left"))
+                    new = slice(taken[d], count)
+                strongest = self.order[d, new]
+                gained[strongest] += self.values[d, new] * query[d] - least[d]
+                unseen[d, strongest] = 0
                 taken[d] = count
             # What a vector can still gain: at most the level in each dimension not yet seen.
-            most = gained + unseen @ np.minimum(ranges, level)
+            # One more than that covers the rounding of this bound.
+            most = gained + np.minimum(ranges, level).astype(np.float32) @ unseen * (1 + 1e-4) + 1
             possible = others & (most >= np.partition(gained[others], -k)[-k])
         members = np.flatnonzero(possible)
         scores = self.vectors[members] @ query
