@@ -49,12 +49,11 @@ def choose_paths(messages: DataFrame, per_tree: int | None = None) -> DataFrame:
     longest = nodes.count().bit_length()
     while len(steps) <= longest and not steps[-1].where("up IS NOT NULL").isEmpty():
         above = steps[-1].select("tree_id", F.col("node_id").alias("up"), F.col("up").alias("next"), F.col("place").alias("p"), F.col("score").alias("s"))
-        steps.append(
-            steps[-1].join(above, ["tree_id", "up"], "left").select(
-                *key, F.col("next").alias("up"), (F.col("place") + F.coalesce("p", F.lit(0))).alias("place"),
-                (F.col("score") + F.coalesce("s", F.lit(0.0))).alias("score"),
-            ).checkpoint()
+        # Messages whose way has reached the root need no further join.
+        further = steps[-1].where("up IS NOT NULL").join(above, ["tree_id", "up"]).select(
+            *key, F.col("next").alias("up"), (F.col("place") + F.col("p")).alias("place"), (F.col("score") + F.col("s")).alias("score")
         )
+        steps.append(further.unionByName(steps[-1].where("up IS NULL")).checkpoint())
 
     parents = steps[0].select("tree_id", F.col("up").alias("node_id"))
     paths = steps[-1].where("up IS NULL").join(parents, key, "left_anti")
@@ -63,7 +62,7 @@ def choose_paths(messages: DataFrame, per_tree: int | None = None) -> DataFrame:
         paths = paths.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= per_tree)
     members = paths.select("tree_id", F.col("node_id").alias("path_id"), "node_id", "place")
     for k in reversed(range(len(steps) - 1)):
-        up = members.join(steps[k].select(*key, "up"), key).where("up IS NOT NULL")
+        up = members.join(steps[k].select(*key, "up").where("up IS NOT NULL"), key)
         members = members.unionByName(
             up.select("tree_id", "path_id", F.col("up").alias("node_id"), (F.col("place") - 2**k).alias("place"))
         ).checkpoint()
