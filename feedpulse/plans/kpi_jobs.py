@@ -12,9 +12,11 @@ from feedpulse.operators.approx import (
     approx_post_reach,
     approx_rolling_active_users,
 )
+from feedpulse.operators.churn import user_churn_scores
 from feedpulse.operators.graph import messenger_components
 from feedpulse.operators.segments import user_activity_segments
 from feedpulse.operators.reports import app_period_over_period
+from feedpulse.operators.visits import user_growth_weekly, user_sessions
 from feedpulse.plans.schedule import reported_day, run_date
 from feedpulse.sources.tables import read_feed_actions, read_message_actions
 
@@ -129,3 +131,15 @@ def run_user_activity_segments(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_approx_rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_rolling_active_users(*_logs(spark, tables_dir))
+
+
+def run_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return user_sessions(*_logs(spark, tables_dir))
+
+
+def run_user_growth_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return user_growth_weekly(*_logs(spark, tables_dir))
+
+
+def run_user_churn_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return user_churn_scores(*_logs(spark, tables_dir), run_date(spark))

@@ -47,6 +47,8 @@ JOBS = {
     "message_reciprocity": kpi_jobs.run_message_reciprocity,
     "event_duplicates_report": kpi_jobs.run_event_duplicates_report,
     "period_over_period": kpi_jobs.run_period_over_period,
+    "user_sessions": kpi_jobs.run_user_sessions,
+    "user_growth_weekly": kpi_jobs.run_user_growth_weekly,
     "interval_metrics": alert_jobs.run_interval_metrics,
     "interval_metrics_history": alert_jobs.run_interval_metrics_history,
     "interval_feed_metrics": alert_jobs.run_interval_feed_metrics,
@@ -93,7 +95,7 @@ ODD_CHECKED = [
     "user_message_activity_full", "user_profile_conflicts", "user_daily_activity", "dimension_slices",
     "audience_overlap_history", "rolling_active_users", "period_over_period", "interval_gaps",
     "event_duplicates_report", "metric_points_ingest", "feed_actions_ingest", "segment_alert_summary",
-    "message_reciprocity", "source_cohort_retention",
+    "message_reciprocity", "source_cohort_retention", "user_sessions", "user_growth_weekly",
 ]
 
 
