@@ -171,35 +171,65 @@ def by_key(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 class CountTree:
-    """A two-level R-tree over count vectors: leaves of neighbours in size, each with the box of its points."""
+    """A two-level R-tree over count vectors.
 
-    def __init__(self, sizes: np.ndarray, counts: np.ndarray, leaf: int = 32):
-        self.order = np.lexsort((counts[:, 0], sizes))
-        self.sizes, self.counts = sizes[self.order], counts[self.order]
+    Leaves hold neighbours in size with the box of their points. Points of a large part have
+    leaves of their own, so that whole leaves of the same part are never compared.
+    """
+
+    def __init__(self, counts: np.ndarray, parts: np.ndarray, leaf: int = 32):
+        sizes = counts.sum(axis=1)
+        _, parts, members = np.unique(parts, return_inverse=True, return_counts=True)
+        self.order = np.lexsort((counts[:, 0], sizes, np.where(members[parts] >= leaf, parts, -1)))
+        self.sizes, self.counts, self.parts = sizes[self.order], counts[self.order], parts[self.order]
         self.starts = np.arange(0, len(sizes), leaf)
         self.ends = np.minimum(self.starts + leaf, len(sizes))
         self.tops = np.maximum.reduceat(self.counts, self.starts)
+        self.least, self.most = np.minimum.reduceat(self.sizes, self.starts), np.maximum.reduceat(self.sizes, self.starts)
+        self.first, self.last = np.minimum.reduceat(self.parts, self.starts), np.maximum.reduceat(self.parts, self.starts)
 
     def pairs(self, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Places of points whose bound allows the wanted similarity, leaf by leaf."""
+        """Places of points of different parts whose bound allows the wanted similarity, leaf by leaf."""
         for i, (start, end) in enumerate(zip(self.starts, self.ends)):
-            least, most = self.sizes[start], self.sizes[self.starts[i:]]
             # Neither sizes that differ too much nor boxes that overlap too little can hold a pair.
             bound = np.minimum(self.tops[i], self.tops[i:]).sum(axis=1)
-            near = (most * percent <= 100 * self.sizes[end - 1]) & (bound >= overlap_needed(least, most, percent))
+            near = bound >= overlap_needed(self.least[i], self.least[i:], percent)
+            near &= (self.least[i:] * percent <= 100 * self.most[i]) & (self.least[i] * percent <= 100 * self.most[i:])
+            near &= np.minimum(self.first[i], self.first[i:]) != np.maximum(self.last[i], self.last[i:])
             for j in np.flatnonzero(near) + i:
-                other = slice(self.starts[j], self.ends[j])
-                overlap = np.minimum(self.counts[start:end, None], self.counts[None, other]).sum(axis=2)
-                a, b = np.nonzero(overlap >= overlap_needed(self.sizes[start:end, None], self.sizes[None, other], percent))
+                a, b = np.nonzero(self._allowed(slice(start, end), slice(self.starts[j], self.ends[j]), percent)[0])
                 a, b = a + start, b + self.starts[j]
-                yield self.order[a[a < b]], self.order[b[a < b]]
+                apart = (a < b) & (self.parts[a] != self.parts[b])
+                yield self.order[a[apart]], self.order[b[apart]]
+
+    def _allowed(self, some, others, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """Whether the bounds allow the wanted similarity, and the bounds as a share of both sizes."""
+        overlap = np.minimum(self.counts[some, None], self.counts[None, others]).sum(axis=2)
+        sizes = self.sizes[some, None], self.sizes[None, others]
+        return overlap >= overlap_needed(*sizes, percent), overlap / (sizes[0] + sizes[1])
+
+    def guides(self, percent: int, n_centres: int = 4) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each point its likeliest partner among the centres of all points, and among its leaf.
+
+        Copies with changes of their own lie around what they were copied from, which is
+        close to the mean of them all.
+        """
+        centres = np.argsort(np.abs(self.counts - self.counts.mean(axis=0)).sum(axis=1), kind="stable")[:n_centres]
+        for start, end in zip(self.starts, self.ends):
+            own = np.arange(start, end)
+            others = np.concatenate([centres, own])
+            allowed, share = self._allowed(slice(start, end), others, percent)
+            share = np.where(allowed & (own[:, None] != others), share, 0)
+            for begin, some in ((0, share[:, : len(centres)]), (len(centres), share[:, len(centres) :])):
+                known = some.max(axis=1) > 0
+                yield self.order[own[known]], self.order[others[begin + some.argmax(axis=1)[known]]]
 
 
 def candidate_pairs(points: DataFrame, percent: int, every: bool) -> DataFrame:
     """Pairs of sets (src, dst) that the trees can't rule out, among ``points`` with a ``part`` each.
 
-    Sets of the same part are not paired. Unless ``every``, a set is paired only with the
-    smallest name among its partners.
+    Sets of the same part are not paired. Unless ``every``, a set is paired only with its
+    likeliest partners, so the pairs are no more than a few for each point.
     """
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -209,17 +239,9 @@ def candidate_pairs(points: DataFrame, percent: int, every: bool) -> DataFrame:
                 names, parts = own["set_id"].to_numpy(), own["part"].to_numpy()
                 if (parts == parts[0]).all():
                     continue
-                counts = np.stack([np.frombuffer(c, "<u4") for c in own["counts"]]).astype(np.int64)
-                tree = CountTree(counts.sum(axis=1), counts)
-                partner = names.copy()
-                for a, b in tree.pairs(percent):
-                    a, b = a[parts[a] != parts[b]], b[parts[a] != parts[b]]
-                    if every:
-                        found.append(np.sort(np.stack([names[a], names[b]], axis=1), axis=1))
-                    np.minimum.at(partner, a, names[b])
-                    np.minimum.at(partner, b, names[a])
-                if not every:
-                    found.append(np.stack([partner, names], axis=1)[partner != names])
+                tree = CountTree(np.stack([np.frombuffer(c, "<u4") for c in own["counts"]]).astype(np.int64), parts)
+                for a, b in tree.pairs(percent) if every else tree.guides(percent):
+                    found.append(np.sort(np.stack([names[a], names[b]], axis=1), axis=1))
             if found:
                 yield pd.DataFrame(np.concatenate(found), columns=["src", "dst"]).drop_duplicates()
 

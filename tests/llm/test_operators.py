@@ -66,19 +66,39 @@ def test_packing_places_every_piece_once_without_gaps(spark, docs, vocabulary, e
     assert packing.pack_documents(docs.limit(0), vocabulary).count() == 0
 
 
-def test_similar_documents_match_brute_force(spark, docs):
+def linked_groups(docs):
+    """Smallest reachable id and number of four-word shingles per document, by comparing all pairs."""
     sets = {}
     for r in docs.collect():
         words = (r.text or "").lower().split()
         sets[r.doc_id] = {tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
-    group = {i: i for i in sets}
-    for _ in sets:
-        for i, a in sets.items():
-            for j, b in sets.items():
-                if a and 100 * len(a & b) >= 85 * len(a | b) and b:
-                    group[i] = group[j] = min(group[i], group[j])
+    links = {i: [j for j, b in sets.items() if a and b and 100 * len(a & b) >= 85 * len(a | b)] for i, a in sets.items()}
+    group, changed = {i: i for i in sets}, True
+    while changed:
+        smallest = {i: min([group[i], *(group[j] for j in links[i])]) for i in sets}
+        group, changed = smallest, smallest != group
+    return {i: (group[i], len(s)) for i, s in sets.items()}
+
+
+def test_similar_documents_match_brute_force(spark, docs):
     got = {r.doc_id: (r.component_id, r.n_shingles) for r in count_tree.similar_documents(docs).collect()}
-    assert got == {i: (group[i], len(s)) for i, s in sets.items()}
+    assert got == linked_groups(docs)
+
+
+def test_copies_with_changes_of_their_own_keep_all_links(spark):
+    # Invented words: each text copies one original and changes 0 to 9 places of its own.
+    rng = np.random.default_rng(5)
+    original = [f"w{i}" for i in rng.integers(0, 5000, 150)]
+    rows = []
+    for doc_id in range(400):
+        words = list(original)
+        for place in rng.integers(0, len(words), doc_id % 10):
+            words[place] = f"x{rng.integers(0, 9)}"
+        rows.append((doc_id, " ".join(words)))
+    copies = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.component_id, r.n_shingles) for r in count_tree.similar_documents(copies).collect()}
+    assert got == linked_groups(copies)
+    assert len({component for component, _ in got.values()}) > 1
 
 
 def test_benchmark_items_are_found_in_long_documents(spark, docs):
