@@ -4,7 +4,8 @@ Each set of shingles is also a point: its shingles are hashed into groups, and t
 of the groups are the coordinates. Two sets overlap at most by the sum of the smaller
 coordinates, and the same holds for the boxes of an R-tree over the points, so most pairs
 are ruled out without comparing sets. The points are dealt to tasks by the rarest
-shingles of each set: two similar sets always share one of those.
+shingles of each set: two similar sets always share one of those. Large groups of sets
+around one shingle are dealt into smaller ones, so no task holds a whole group of copies.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from feedpulse.operators.graph import connected_components
 GROUPS = 128
 SKETCH_BITS = 20
 SKETCH_PART = 1 << 14
+# Sets that meet in one task at a time; larger groups are dealt into several.
+CROWD = 4096
 SURVEY = "doc_id bigint, n_shingles bigint, set_id bigint, counts binary, part int, cells array<bigint>"
 
 
@@ -102,8 +105,8 @@ def cell_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
-def shingle_ranks(survey: DataFrame) -> np.ndarray:
-    """Rank of each cell: 0 for usual ones, more for those with shingles that very many documents share."""
+def cell_counts(survey: DataFrame) -> np.ndarray:
+    """How often the shingles of each cell occur in all documents."""
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"part": rows["part"].iloc[:1], "cells": [np.sum(np.stack(rows["cells"].to_list()), axis=0)]})
@@ -112,12 +115,17 @@ def shingle_ranks(survey: DataFrame) -> np.ndarray:
     cells = np.zeros((1 << SKETCH_BITS) // SKETCH_PART * SKETCH_PART, np.int64).reshape(-1, SKETCH_PART)
     for part, found in zip(parts["part"], parts["cells"]):
         cells[part] = found
-    return np.log2(np.maximum(1, (cells.ravel() + 1) / (2 * cells.mean() + 2))).astype(np.uint8)
+    return cells.ravel()
 
 
-def rarest_shingles(docs: DataFrame, ranks: np.ndarray, width: int, percent: int) -> DataFrame:
-    """The rarest shingles (key) of each set (set_id), so many that any two similar sets share one."""
-    ranked = docs.sparkSession.sparkContext.broadcast(ranks)
+def rarest_shingles(docs: DataFrame, cells: np.ndarray, width: int, percent: int, crowd: int = CROWD) -> DataFrame:
+    """The rarest shingles (key) of each set (set_id), so many that any two similar sets share one.
+
+    A key is ``common`` if more than ``crowd`` documents may hold it, by the count of its cell.
+    """
+    # Rank 0 for usual cells, more for those with shingles that very many documents share.
+    ranks = np.log2(np.maximum(1, (cells + 1) / (2 * cells.mean() + 2))).astype(np.uint8)
+    ranked, common = (docs.sparkSession.sparkContext.broadcast(x) for x in (ranks, cells > crowd))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, seen = Shingler(width), set()
@@ -131,19 +139,23 @@ def rarest_shingles(docs: DataFrame, ranks: np.ndarray, width: int, percent: int
                 names.append(name)
                 sizes.append(len(found) - -(-len(found) * percent // 100) + 1)
                 keys.append(found[np.argsort(ranked.value[cell_of(found)], kind="stable")[: sizes[-1]]].view(np.int64))
+            key = np.concatenate(keys)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys)), pa.array(np.repeat(np.array(names, np.int64), sizes))], ["key", "set_id"]
+                [pa.array(key), pa.array(np.repeat(np.array(names, np.int64), sizes)), pa.array(common.value[cell_of(key.view(np.uint64))])],
+                ["key", "set_id", "common"],
             )
 
-    return docs.select("text").mapInArrow(choose, "key bigint, set_id bigint")
+    return docs.select("text").mapInArrow(choose, "key bigint, set_id bigint, common boolean")
 
 
 def meeting_places(shingles: DataFrame) -> DataFrame:
     """Groups of at least two sets that share a shingle: rows of key and set_id.
 
     Similar sets share many shingles, so groups are named by their members and each
-    different group stays once.
+    different group stays once. Groups of common shingles may be of any size and are named
+    by an aggregation; the others are small enough to be named where they meet.
     """
+    shingles = keep(shingles, "jaccard-shingles")
 
     def name_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in by_key(batches):
@@ -154,7 +166,47 @@ def meeting_places(shingles: DataFrame) -> DataFrame:
             named = np.repeat(np.add.reduceat(mixed, starts), np.diff(np.r_[starts, len(keys)]))
             yield pd.DataFrame({"key": named.view(np.int64), "set_id": rows["set_id"].to_numpy()})
 
-    return shingles.repartition("key").sortWithinPartitions("key").mapInPandas(name_groups, "key bigint, set_id bigint").distinct()
+    rare = shingles.where("NOT common").select("key", "set_id").repartition("key").sortWithinPartitions("key")
+    rare = rare.mapInPandas(name_groups, "key bigint, set_id bigint")
+    common = shingles.where("common").select("key", "set_id").distinct()
+    names = common.groupBy("key").agg(F.bit_xor(F.xxhash64("set_id")).alias("name"), F.count("*").alias("n")).where("n > 1")
+    common = common.join(keep(names.select("key", "name"), "jaccard-names"), "key").select(F.col("name").alias("key"), "set_id")
+    return rare.unionByName(common).distinct()
+
+
+def deal(points: DataFrame, crowd: int) -> DataFrame:
+    """Deal the sets of each large group at random into groups of about ``crowd``."""
+    large = points.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > crowd)
+    hand = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("n") / crowd))
+    return points.join(large, "key", "left").withColumn("key", F.when(F.col("n").isNull(), F.col("key")).otherwise(F.xxhash64("key", hand))).drop("n")
+
+
+def deal_in_pairs(points: DataFrame, crowd: int) -> DataFrame:
+    """Deal each large group into groups of a few ``crowd`` in which any two sets of different parts still meet.
+
+    A large part gets hands of its own, which never meet each other; small parts share
+    hands. Every other two hands of a group meet in a group of their own.
+    """
+    parts = points.groupBy("key", "part").agg(F.count("*").alias("n"))
+    groups = parts.groupBy("key").agg(F.sum("n").alias("all"), F.count("*").alias("parts")).where("parts > 1")
+    parts = keep(parts.join(groups, "key"), "jaccard-hands")
+    small = points.join(parts.where(F.col("all") <= crowd).select("key", "part"), ["key", "part"], "left_semi")
+
+    large = parts.where(F.col("all") > crowd).withColumn("owner", F.when(F.col("n") > crowd, F.col("part")))
+    hands = F.ceil(F.coalesce(F.when(F.col("owner").isNotNull(), F.col("n")), F.col("all")) / crowd)
+    large = large.select("key", "part", "owner", hands.alias("hands"))
+    shared = F.pmod(F.xxhash64("part"), F.col("hands"))
+    numbers = F.when(F.col("owner").isNull(), F.array(shared)).otherwise(F.sequence(F.lit(0).cast("bigint"), F.col("hands") - 1))
+    dealt = large.select("key", "owner", F.explode(numbers).alias("number")).distinct()
+    dealt = dealt.select("key", "owner", F.xxhash64("owner", "number").alias("hand"))
+    other = dealt.select("key", F.col("owner").alias("other_owner"), F.col("hand").alias("other"))
+    meetings = dealt.join(other, "key").where("hand <= other AND NOT coalesce(owner = other_owner, false)")
+    meetings = meetings.select("key", F.xxhash64("key", "hand", "other").alias("meeting"), F.explode(F.array_distinct(F.array("hand", "other"))).alias("hand"))
+
+    own = F.when(F.col("owner").isNull(), shared).otherwise(F.pmod(F.xxhash64("set_id"), F.col("hands")))
+    held = points.join(large, ["key", "part"]).withColumn("hand", F.xxhash64("owner", own))
+    held = held.join(meetings, ["key", "hand"]).withColumn("key", F.col("meeting"))
+    return small.unionByName(held.select(*points.columns))
 
 
 def by_key(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -283,32 +335,50 @@ def similar_pairs(docs: DataFrame, named: DataFrame, pairs: DataFrame, width: in
     return joined.select("src", "dst", "one", "other").mapInArrow(compare, "src bigint, dst bigint").distinct()
 
 
-def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
+def link_to_centres(docs: DataFrame, named: DataFrame, places: DataFrame, counts: DataFrame, width: int, percent: int, crowd: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Links (src, dst) of each set to its likeliest partners, the parts they make (set_id, part), and all pairs tried.
+
+    Hands of a large group are linked by their most linked sets, which meet again until
+    they fit into one hand or nothing is left to link.
+    """
+    sets = places.select(F.col("set_id").alias("node")).distinct()
+    points, links, tried = places, None, None
+    while True:
+        found = keep(candidate_pairs(deal(points, crowd).join(counts, "set_id").withColumn("part", F.col("set_id")), percent, every=False), "jaccard-first")
+        fresh = keep(similar_pairs(docs, named, found, width, percent), "jaccard-links")
+        links, tried = (fresh, found) if links is None else (links.unionByName(fresh), tried.unionByName(found))
+        parts = keep(connected_components(sets, links).select(F.col("node").alias("set_id"), F.col("component").alias("part")), "jaccard-parts")
+        large = points.groupBy("key").count().where(F.col("count") > crowd).select("key")
+        if large.isEmpty() or fresh.isEmpty():
+            return links, parts, tried
+        degrees = links.select(F.explode(F.array("src", "dst")).alias("set_id")).groupBy("set_id").count()
+        leaders = parts.join(degrees, "set_id").groupBy("part").agg(F.max_by("set_id", F.struct("count", "set_id")).alias("set_id"))
+        points = keep(points.join(large, "key", "left_semi").join(leaders.select("set_id"), "set_id", "left_semi"), "jaccard-leaders")
+
+
+def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85, crowd: int = CROWD) -> DataFrame:
     """Group ``docs`` (doc_id, text) by links between texts whose shingle sets are similar.
 
     Words are what stands between ASCII white space, A-Z in lower case; a text of fewer
     than ``width`` words is one shingle; null and blank texts have none and no links. Two
     texts link when 100 * intersection >= ``percent`` * union. Returns doc_id, n_shingles
     and component_id, the smallest doc_id that can be reached by links. Rows that repeat a
-    doc_id stay; those without one are left out.
+    doc_id stay; those without one are left out. About ``crowd`` sets at most are compared
+    in one task at a time; the result does not depend on it.
     """
     docs = docs.select("doc_id", "text").dropna(subset=["doc_id"])
     survey = keep(survey_sets(docs, width), "jaccard-survey")
     named = survey.where("doc_id IS NOT NULL").select("doc_id", "n_shingles", "set_id")
-    places = keep(meeting_places(rarest_shingles(docs, shingle_ranks(survey), width, percent)), "jaccard-places")
-    sets = places.select(F.col("set_id").alias("node")).distinct()
+    places = keep(meeting_places(rarest_shingles(docs, cell_counts(survey), width, percent, crowd)), "jaccard-places")
     counts = survey.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("counts").alias("counts"))
-    points = places.join(counts, "set_id")
 
     # Few pairs join most of what belongs together; all other pairs are then tried only between the parts.
-    first = keep(candidate_pairs(points.withColumn("part", F.col("set_id")), percent, every=False), "jaccard-first")
-    links = keep(similar_pairs(docs, named, first, width, percent), "jaccard-links")
-    parts = keep(connected_components(sets, links).select(F.col("node").alias("set_id"), F.col("component").alias("part")), "jaccard-parts")
-    tried = first.select("src", "dst")
-    second = keep(candidate_pairs(points.join(parts, "set_id"), percent, every=True).join(tried, ["src", "dst"], "left_anti"), "jaccard-second")
+    links, parts, tried = link_to_centres(docs, named, places, counts, width, percent, crowd)
+    between = deal_in_pairs(places.join(parts, "set_id"), crowd).join(counts, "set_id")
+    second = keep(candidate_pairs(between, percent, every=True).join(tried, ["src", "dst"], "left_anti"), "jaccard-second")
     if not second.isEmpty():
         links = links.unionByName(similar_pairs(docs, named, second, width, percent))
-        parts = connected_components(sets, links).select(F.col("node").alias("set_id"), F.col("component").alias("part"))
+        parts = connected_components(parts.select(F.col("set_id").alias("node")), links).select(F.col("node").alias("set_id"), F.col("component").alias("part"))
 
     # Sets without a point in common with others are parts of their own.
     sized = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).where("set_id IS NOT NULL").join(parts, "set_id", "left")

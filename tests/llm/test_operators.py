@@ -96,9 +96,21 @@ def test_copies_with_changes_of_their_own_keep_all_links(spark):
             words[place] = f"x{rng.integers(0, 9)}"
         rows.append((doc_id, " ".join(words)))
     copies = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {r.doc_id: (r.component_id, r.n_shingles) for r in count_tree.similar_documents(copies).collect()}
-    assert got == linked_groups(copies)
-    assert len({component for component, _ in got.values()}) > 1
+    for crowd in (count_tree.CROWD, 24):
+        got = {r.doc_id: (r.component_id, r.n_shingles) for r in count_tree.similar_documents(copies, crowd=crowd).collect()}
+        assert got == linked_groups(copies)
+        assert len({component for component, _ in got.values()}) > 1
+
+
+def test_sets_of_different_parts_meet_in_groups_of_bounded_size(spark):
+    parts = [0] * 90 + [1] * 25 + list(range(2, 32))
+    points = spark.createDataFrame([(7, i, part) for i, part in enumerate(parts)] + [(8, 0, 0), (8, 95, 1), (9, 1, 0), (9, 2, 0)], "key long, set_id long, part long")
+    groups = {}
+    for r in count_tree.deal_in_pairs(points, 10).collect():
+        groups.setdefault(r.key, set()).add(r.set_id)
+    met = {(a, b) for members in groups.values() for a in members for b in members if parts[a] < parts[b]}
+    assert met == {(a, b) for a in range(len(parts)) for b in range(len(parts)) if parts[a] < parts[b]}
+    assert max(map(len, groups.values())) < 60
 
 
 def test_benchmark_items_are_found_in_long_documents(spark, docs):
