@@ -176,7 +176,7 @@ def user_daily_activity(
 
 
 def user_daily_activity_history(
-    feed: DataFrame, messages: DataFrame, message_users: str = "inner"
+    feed: DataFrame, messages: DataFrame, message_users: str = "inner", profiles: DataFrame | None = None
 ) -> DataFrame:
     """:func:`user_daily_activity` for every date of the logs, with a ``date`` column.
 
@@ -188,7 +188,8 @@ def user_daily_activity_history(
     )
     message_part = message_stats(message_pair_counts(messages), ["date"], message_users)
     active = feed_part.join(message_part, ["date", "user_id"], "full")
-    joined = active.join(user_profiles(feed), "user_id", "inner")
+    tuples = user_profiles(feed) if profiles is None else profiles.select("user_id", *PROFILE_COLUMNS)
+    joined = active.join(tuples, "user_id", "inner")
     return _fill_activity(joined, ["date"])
 
 

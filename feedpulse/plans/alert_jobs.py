@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.columns import alert_deviation, floor_quarter_hour, ts_literal
 from feedpulse.operators import detectors as D
 from feedpulse.operators import intervals as I
+from feedpulse.operators.drilldown import alert_drilldown
 from feedpulse.operators.forecast import forecast_buckets
 from feedpulse.plans.schedule import alert_clock
 from feedpulse.sources.ingest import dedup_metric_points
@@ -179,3 +180,8 @@ def run_alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents of the whole-log alert replay: runs of consecutive firing buckets."""
     incidents = D.alert_incidents(history_long(spark, tables_dir))
     return incidents.select("metric", "start_ts", "end_ts", F.col("buckets").cast("long").alias("buckets"), "peak_deviation_pct")
+
+
+def run_alert_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each group of users moved the metric of every alert in the logs."""
+    return alert_drilldown(*_logs(spark, tables_dir))

@@ -25,6 +25,10 @@ MESSAGE_ACTIONS_SCHEMA = T.StructType(
     ]
 )
 
+# The delivery logs: when each row reached the log.
+FEED_ARRIVALS_SCHEMA = T.StructType(FEED_ACTIONS_SCHEMA.fields[:8] + [T.StructField("arrived_at", T.TimestampType())])
+MESSAGE_ARRIVALS_SCHEMA = T.StructType(MESSAGE_ACTIONS_SCHEMA.fields + [T.StructField("arrived_at", T.TimestampType())])
+
 METRIC_POINTS_SCHEMA = T.StructType(
     [
         T.StructField("metric", T.StringType()),

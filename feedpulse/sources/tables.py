@@ -15,7 +15,9 @@ from pyspark.sql.types import StructType
 from feedpulse.session import prepare_session
 from feedpulse.sources.schemas import (
     FEED_ACTIONS_SCHEMA,
+    FEED_ARRIVALS_SCHEMA,
     MESSAGE_ACTIONS_SCHEMA,
+    MESSAGE_ARRIVALS_SCHEMA,
     METRIC_POINTS_SCHEMA,
 )
 
@@ -48,6 +50,16 @@ def read_message_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "message_actions", MESSAGE_ACTIONS_SCHEMA)
 
 
+def read_feed_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's delivery log: views and likes with the time each row arrived."""
+    return read_table(spark, tables_dir, "feed_arrivals", FEED_ARRIVALS_SCHEMA)
+
+
+def read_message_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messenger's delivery log: messages with the time each row arrived."""
+    return read_table(spark, tables_dir, "message_arrivals", MESSAGE_ARRIVALS_SCHEMA)
+
+
 def read_metric_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw 15-minute metric points, one value per metric, segment and bucket."""
     return read_table(spark, tables_dir, "metric_points", METRIC_POINTS_SCHEMA)

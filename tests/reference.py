@@ -10,7 +10,7 @@ import duckdb
 
 from feedpulse.plans import sql
 
-TABLES = ("feed_actions", "message_actions", "metric_points")
+TABLES = ("feed_actions", "message_actions", "metric_points", "feed_arrivals", "message_arrivals")
 
 
 def duckdb_rows(tables_dir: str, name: str) -> tuple[list[str], list[tuple]]:

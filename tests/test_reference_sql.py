@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from feedpulse.plans import activity_jobs, alert_jobs, daily_etl, ingest_jobs, kpi_jobs, streaming_jobs
+from feedpulse.plans import activity_jobs, alert_jobs, corrections, daily_etl, ingest_jobs, kpi_jobs, streaming_jobs
 from feedpulse.plans import sql
 from tests.reference import compare
 
@@ -27,6 +27,7 @@ JOBS = {
     "daily_slices_etl": daily_etl.run_daily_slices_etl,
     "daily_slices_write": daily_etl.run_daily_slices_write,
     "daily_slices_backfill": daily_etl.run_daily_slices_backfill,
+    "daily_slices_corrected": corrections.run_daily_slices_corrected,
     "feed_daily_kpis": kpi_jobs.run_feed_daily_kpis,
     "feed_kpis_history": kpi_jobs.run_feed_kpis_history,
     "app_daily_kpis": kpi_jobs.run_app_daily_kpis,
@@ -60,6 +61,7 @@ JOBS = {
     "latest_series_values": alert_jobs.run_latest_series_values,
     "alert_backtest": alert_jobs.run_alert_backtest,
     "alert_counts": alert_jobs.run_alert_counts,
+    "alert_drilldown": alert_jobs.run_alert_drilldown,
     "metric_points_dedup": alert_jobs.run_metric_points_dedup,
     "segment_band_history": alert_jobs.run_segment_band_history,
     "segment_alert_backtest": alert_jobs.run_segment_alert_backtest,
@@ -96,6 +98,7 @@ ODD_CHECKED = [
     "audience_overlap_history", "rolling_active_users", "period_over_period", "interval_gaps",
     "event_duplicates_report", "metric_points_ingest", "feed_actions_ingest", "segment_alert_summary",
     "message_reciprocity", "source_cohort_retention", "user_sessions", "user_growth_weekly",
+    "alert_drilldown", "daily_slices_corrected",
 ]
 
 
