@@ -1,9 +1,9 @@
 """Approximate distinct counts and quantiles for very large logs.
 
 Distinct counts use mergeable HyperLogLog sketches (``hll_sketch_agg``, Apache
-DataSketches). A sketch stays exact while a group is small (it keeps the hashed
-values themselves) and switches to the HLL estimator only as the group grows,
-so small days and buckets are counted exactly and large ones within a fraction
+DataSketches). While a group is small, a sketch keeps shortened hashes of its values,
+of which two may rarely be equal, so small groups take the larger count of two
+sketches with independent hashes. Large ones are right within a fraction
 of a percent. Sketches are combined map-side, so a post viewed by a tenth of
 all users costs one sketch per task rather than a shuffle of its viewers.
 Stored sketches (``*_sketch`` helpers) can be unioned later, e.g. into weekly
@@ -23,6 +23,9 @@ from feedpulse.functions.columns import count_action, quarter_hour, utc_date
 # log2 of the number of HLL buckets: relative standard error about 0.8%.
 DEFAULT_LG_K = 14
 DEFAULT_ACCURACY = 10000
+# Groups below this many values are counted twice; the second sketch need not hold more.
+SMALL = 64
+SMALL_LG_K = 12
 
 
 def distinct_sketch(c: str, lg_k: int = DEFAULT_LG_K) -> Column:
@@ -31,8 +34,10 @@ def distinct_sketch(c: str, lg_k: int = DEFAULT_LG_K) -> Column:
 
 
 def approx_distinct(c: str, lg_k: int = DEFAULT_LG_K) -> Column:
-    """Estimated number of distinct values of ``c``."""
-    return F.hll_sketch_estimate(distinct_sketch(c, lg_k))
+    """Estimated number of distinct values of ``c``; see the module's text for small groups."""
+    count = F.hll_sketch_estimate(distinct_sketch(c, lg_k))
+    again = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(c)), SMALL_LG_K))
+    return F.when(count < SMALL, F.greatest(count, again)).otherwise(count)
 
 
 def approx_app_dau(feed: DataFrame, messages: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
@@ -110,7 +115,7 @@ def approx_rolling_active_users(feed: DataFrame, messages: DataFrame, lg_k: int
     Each date's active users are sketched once; a window of days is the union of
     its daily sketches. The join pairs each date with the dates of its 28-day
     window over the per-date sketch table, whose size depends only on the number
-    of days, so the logs are read once however many windows are computed.
+    of days. The daily sketches feed both sides of the join.
     """
     daily = daily_user_sketches(feed, messages, lg_k)
     days = daily.select(F.col("date").alias("day"))

@@ -32,6 +32,13 @@ def _within(approx, exact):
     return approx == exact if exact < 50 else abs(approx - exact) <= 0.05 * exact
 
 
+def test_small_groups_are_counted_exactly(spark):
+    # Among these 49 ids two look alike to a single sketch.
+    ids = spark.range(480808 * 49, 480809 * 49).withColumn("g", F.lit(1))
+    ids = ids.union(spark.sql("SELECT CAST(NULL AS BIGINT), 1 UNION ALL SELECT 7, 2 UNION ALL SELECT NULL, 2"))
+    assert dict(tuple(r) for r in ids.groupBy("g").agg(X.approx_distinct("id")).collect()) == {1: 49, 2: 1}
+
+
 def test_approx_app_dau_within_bounds(spark, logs):
     exact = dict(tuple(r) for r in K.app_dau(*logs).collect())
     approx = dict(tuple(r) for r in X.approx_app_dau(*logs).collect())
