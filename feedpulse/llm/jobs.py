@@ -35,8 +35,8 @@ def run_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of 4,096 token ids."""
-    return pack_documents(read_texts(spark, tables_dir, "documents"), load_vocabulary(spark))
+    """All documents packed into sequences of 4,096 token ids, each piece described by the checksum of its ids."""
+    return token_checksums(pack_documents(read_texts(spark, tables_dir, "documents"), load_vocabulary(spark)))
 
 
 def run_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:

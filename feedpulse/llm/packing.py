@@ -15,21 +15,21 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.llm.tables import keep
-from feedpulse.llm.token_files import checksums
 from feedpulse.llm.tokens import WordEncoder, text_batches
 
-PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-ISLANDS = "block int, island int, sizes array<bigint>, bins array<int>"
+PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids array<int>"
+ISLANDS = "block int, island int, piece_ids array<bigint>, sizes array<bigint>, bins array<int>"
 
 
 def cut_pieces(docs: DataFrame, vocabulary: Broadcast, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Tokenize whole texts of ``docs`` (doc_id, text), close each with ``end_id`` and cut it every ``capacity`` ids.
 
-    A null or empty text is one piece holding the end id.
+    A null or empty text is one piece holding the end id. ``piece_id`` tells all pieces
+    apart, those of repeated rows too, once the result is stored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,12 +48,13 @@ def cut_pieces(docs: DataFrame, vocabulary: Broadcast, capacity: int = 4096, end
                     pa.array(number, pa.int32()),
                     pa.array(number * capacity),
                     pa.array(lengths),
-                    pa.array(checksums(ids, lengths), pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(ids.view(np.int32))),
                 ],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
+                ["doc_id", "piece", "start", "length", "token_ids"],
             )
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
+    pieces = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
+    return pieces.withColumn("piece_id", F.monotonically_increasing_id())
 
 
 class OpenBins:
@@ -134,30 +135,32 @@ def pack_pieces(
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, gapless from 0 in each sequence, to every row of ``pieces``.
 
-    ``pieces`` has the columns of :func:`cut_pieces` and should be a stored table, as it is
-    read twice. Repeated rows are packed as often as they come, null ids like others.
+    ``pieces`` has the columns of :func:`cut_pieces` and must be a stored table, as it is
+    read twice. Repeated rows are packed as often as they come, null ids like others. The
+    search moves lengths only; the token ids join its result at the end.
     ``block_size`` is the mean number of pieces that one task packs; each block leaves at
     most a few sequences badly filled.
     """
     n_blocks = -(-pieces.count() // block_size) or 1
-    columns = pieces.columns
-    in_block = Window.partitionBy("block").orderBy(F.desc("length"), *[c for c in columns if c != "length"])
-    dealt = pieces.withColumn("block", F.pmod(F.xxhash64(*columns), F.lit(n_blocks)).cast("int"))
-    dealt = dealt.withColumn("place", F.row_number().over(in_block) - 1)
+    columns = ["block", "island", "piece_ids", "sizes", "bins"]
+    # Pieces of documents with an id meet in the same block and order, however the table is split into files.
+    spread = F.xxhash64(F.coalesce("doc_id", "piece_id"), "piece", "length")
+    dealt = pieces.select("piece_id", "length", spread.alias("spread")).withColumn("block", F.pmod("spread", F.lit(n_blocks)).cast("int"))
 
-    def on_islands(block: int, island: int, sizes: list[int], bins: np.ndarray) -> list[tuple]:
+    def on_islands(block: int, island: int, piece_ids: np.ndarray, sizes: list[int], bins: np.ndarray) -> list[tuple]:
         """A packing stays on its island and also travels to the next one."""
-        return [(block, i, sizes, bins) for i in sorted({island, (island + 1) % islands})]
+        return [(block, i, piece_ids, sizes, bins) for i in sorted({island, (island + 1) % islands})]
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        sizes = rows.sort_values("place")["length"].to_numpy()
+        rows = rows.sort_values(["length", "spread", "piece_id"], ascending=[False, True, True])
+        piece_ids, sizes = rows["piece_id"].to_numpy(), rows["length"].to_numpy()
         packed: list[tuple] = []
         for island in range(islands):
             # The first island begins with exact best fit decreasing, the others with blurred orders.
             blur = np.random.default_rng(island).uniform(1 - 0.1 * island, 1, len(sizes))
             bins = best_fit(sizes.tolist(), np.argsort(-sizes * blur, kind="stable").tolist(), capacity)
-            packed += on_islands(rows["block"].iloc[0], island, sizes, as_numbers(bins, len(sizes)))
-        return pd.DataFrame(packed, columns=["block", "island", "sizes", "bins"])
+            packed += on_islands(rows["block"].iloc[0], island, piece_ids, sizes, as_numbers(bins, len(sizes)))
+        return pd.DataFrame(packed, columns=columns)
 
     def breed(key: tuple[int, int, int], rows: pd.DataFrame) -> pd.DataFrame:
         rng = np.random.default_rng([int(k) for k in key])
@@ -169,28 +172,27 @@ def pack_pieces(
             if child == children or len(people[0]) == -(-sum(sizes) // capacity):
                 break
             people.append(cross(people[0], people[-1], sizes, capacity, rng))
-        return pd.DataFrame(
-            on_islands(block, island, sizes, as_numbers(people[0], len(sizes))), columns=["block", "island", "sizes", "bins"]
-        )
+        return pd.DataFrame(on_islands(block, island, rows["piece_ids"].iloc[0], sizes, as_numbers(people[0], len(sizes))), columns=columns)
 
     def number(rows: pd.DataFrame) -> pd.DataFrame:
         best = rows.loc[rows["bins"].map(max).idxmin()]
-        out = pd.DataFrame({"length": best["sizes"], "bin": best["bins"]}).rename_axis("place").reset_index()
+        out = pd.DataFrame({"piece_id": best["piece_ids"], "length": best["sizes"], "bin": best["bins"]})
         out["offset"] = out.groupby("bin")["length"].cumsum() - out["length"]
         out["sequence_id"] = (int(best["block"]) << 32) + out["bin"].astype("int64")
-        return out.assign(block=best["block"])[["block", "place", "sequence_id", "offset"]]
+        return out[["piece_id", "sequence_id", "offset"]]
 
-    state = dealt.select("block", "place", "length").groupBy("block").applyInPandas(settle, ISLANDS)
+    state = dealt.groupBy("block").applyInPandas(settle, ISLANDS)
     for epoch in range(epochs):
         state = state.groupBy(F.lit(epoch).alias("epoch"), "block", "island").applyInPandas(breed, ISLANDS)
-    packed = state.groupBy("block").applyInPandas(number, "block int, place int, sequence_id bigint, offset bigint")
-    return dealt.join(packed, ["block", "place"]).select(*columns, "sequence_id", "offset")
+    packed = state.groupBy("block").applyInPandas(number, "piece_id bigint, sequence_id bigint, offset bigint")
+    return pieces.join(packed, "piece_id").drop("piece_id")
 
 
 def pack_documents(docs: DataFrame, vocabulary: Broadcast, capacity: int = 4096) -> DataFrame:
     """Pack whole documents (doc_id, text) into sequences of at most ``capacity`` ids.
 
-    One row per piece: its place in the document (``piece``, ``start``, ``length``), the
-    CRC-32 of its ids, its ``sequence_id`` and its ``offset`` there.
+    One row per piece: its place in the document (``piece``, ``start``, ``length``), its
+    ``token_ids``, its ``sequence_id`` and its ``offset`` there. The ids of a sequence are
+    those of its pieces by ``offset``.
     """
     return pack_pieces(keep(cut_pieces(docs, vocabulary, capacity), "packing-pieces"), capacity)

@@ -89,17 +89,15 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def token_checksums(documents: DataFrame) -> DataFrame:
-    """Replace ``token_ids`` by ``ids_crc32``, to compare files without moving their ids."""
+    """Replace ``token_ids`` by ``ids_crc32``, to compare ids without moving them."""
+    names = ["ids_crc32" if c == "token_ids" else c for c in documents.columns]
+    types = ["bigint" if c == "token_ids" else kind for c, kind in documents.dtypes]
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("token_ids")
             found = checksums(lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy())
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "start", "n_tokens")), pa.array(found, pa.int64())],
-                ["doc_id", "start", "n_tokens", "ids_crc32"],
-            )
+            columns = [pa.array(found, pa.int64()) if c == "token_ids" else batch.column(c) for c in batch.schema.names]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    return documents.select("doc_id", "start", "n_tokens", "token_ids").mapInArrow(
-        sums, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
-    )
+    return documents.mapInArrow(sums, ", ".join(f"{name} {kind}" for name, kind in zip(names, types)))

@@ -61,7 +61,7 @@ def test_packing_places_every_piece_once_without_gaps(spark, docs, vocabulary, e
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == ends.get(r.sequence_id, 0) and r.start == 500 * r.piece
         ends[r.sequence_id] = r.offset + r.length
-        assert r.ids_crc32 == crc([*encoded[r.doc_id], 1][r.start : r.start + r.length])
+        assert r.token_ids == [*encoded[r.doc_id], 1][r.start : r.start + r.length]
     assert max(ends.values()) <= 500 and len(ends) <= -(-sum(ends.values()) // 500) + 1
     assert packing.pack_documents(docs.limit(0), vocabulary).count() == 0
 
