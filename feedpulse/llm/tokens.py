@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from itertools import chain, islice
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -94,7 +95,8 @@ class WordEncoder:
 
         A null text counts as an empty one and has no ids.
         """
-        split = [(text or "").encode().lower().split() for text in texts]
+        # Words stay as written: the vocabulary looks for its control tokens before it lower-cases.
+        split = [(text or "").encode().split() for text in texts]
         if len(self.places) > self.max_words:
             self._forget()
         known = len(self.places)
@@ -113,7 +115,7 @@ class WordEncoder:
 def text_batches(batches: Iterator, column: str = "text") -> Iterator:
     """Cut Arrow batches so that each part has about ``BATCH_CHARS`` bytes of text, whole texts only."""
     for batch in batches:
-        sizes = np.array([len(x) if x is not None else 0 for x in batch.column(column).to_pylist()], np.int64)
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         group = np.cumsum(sizes) // BATCH_CHARS
         edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
         for start, end in zip(edges, edges[1:]):

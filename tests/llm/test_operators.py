@@ -15,7 +15,7 @@ from feedpulse.llm import chat_trees, containment, count_tree, impact_index, lic
 
 # Made-up texts: odd ones, and copies with small changes.
 WORDS = [f"w{i}x" for i in range(400)]
-ODD = [None, "", "   ", "one", "İstanbul ΑΣ. 12 3.4 ,. foo,.! don't' <|endoftext|> é e\u0301", "same words here now", "same words here now"]
+ODD = [None, "", "   ", "one", "İstanbul ΑΣ. 12 3.4 ,. foo,.! don't' <|endoftext|> <|EndOfText|> J\u030c é e\u0301", "same words here now", "same words here now"]
 
 
 @pytest.fixture(scope="module")
