@@ -1,27 +1,38 @@
 """License detection by ordered signature rules.
 
-A rule is a regular expression over a text's words, joined by single spaces, and starts
-at its keyword. Only texts that pass a cheap test are searched, and a rule is only tried
-where its keyword stands. A detection inside a longer or equal one of a higher rank is
-suppressed.
+A rule is a run of words. It is only tried where its keyword, its least common word,
+stands; texts without any keyword are not searched. Words that name a license in front of
+a match ("licensed under the", "SPDX-License-Identifier:") belong to the detection and
+raise its rank. A detection inside a longer or equal one of a higher rank is suppressed.
 """
 
 from __future__ import annotations
 
 import json
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.llm.license_signatures import NAMES, SENTENCES, TAGS
+
+
+# Long words of signatures that are frequent in other texts.
+COMMON = {"version", "later", "only", "attribution", "universal", "international", "developed", "distribute", "organization", "clause", "three", "just", "want"}
+
 
 class LicenseRule(NamedTuple):
-    keyword: str
-    pattern: str
+    phrase: str
     label: str
     rank: int
     base: bool = False
+    # Counts only behind words that name a license.
+    tag: bool = False
+
+    @property
+    def keyword(self) -> str:
+        words = self.phrase.split(" ")
+        return next((w for w in words if w in ("license", "licence")), max(words, key=lambda w: (w not in COMMON, len(w))))
 
 
 # The plain names, reported wherever they stand.
@@ -32,97 +43,48 @@ BASE_PHRASES = {
     "mit license": "mit",
 }
 
-# Names of licenses as words, by label. The version, if any, becomes part of the label.
-NAMES = {
-    "gpl": "gnu general public licen[cs]e|gnu gpl|gpl",
-    "lgpl": "gnu (lesser|library) general public licen[cs]e|gnu lgpl|lgpl",
-    "agpl": "gnu affero general public licen[cs]e|gnu agpl|agpl",
-    "gfdl": "gnu free documentation licen[cs]e|gfdl",
-    "apache": "apache (software )?licen[cs]e",
-    "mit": "mit licen[cs]e|expat licen[cs]e",
-    "bsd": "bsd( [234] clause)? licen[cs]e|berkeley software distribution licen[cs]e",
-    "mpl": "mozilla public licen[cs]e",
-    "epl": "eclipse public licen[cs]e",
-    "eupl": "european union public licen[cs]e",
-    "cddl": "common development and distribution licen[cs]e",
-    "cpl": "common public licen[cs]e",
-    "isc": "isc licen[cs]e",
-    "zlib": "zlib licen[cs]e",
-    "boost": "boost software licen[cs]e",
-    "artistic": "artistic licen[cs]e",
-    "python": "python software foundation licen[cs]e",
-    "php": "php licen[cs]e",
-    "ruby": "ruby licen[cs]e",
-    "perl": "perl licen[cs]e",
-    "unlicense": "unlicense",
-    "wtfpl": "wtfpl licen[cs]e|do what the fuck you want to public licen[cs]e",
-    "ofl": "sil open font licen[cs]e|open font licen[cs]e",
-    "odbl": "open database licen[cs]e",
-    "odc-by": "open data commons attribution licen[cs]e",
-    "osl": "open software licen[cs]e",
-    "afl": "academic free licen[cs]e",
-    "mspl": "microsoft public licen[cs]e",
-    "msrl": "microsoft reciprocal licen[cs]e",
-    "apsl": "apple public source licen[cs]e",
-    "ipl": "ibm public licen[cs]e",
-    "postgresql": "postgresql licen[cs]e",
-    "openssl": "openssl licen[cs]e",
-    "cecill": "cecill( [bc])? licen[cs]e",
-    "mulan": "mulan permissive software licen[cs]e",
-    "cc-by": "cc by|creative commons attribution",
-    "cc-by-sa": "cc by sa|creative commons attribution share ?alike",
-    "cc-by-nc": "cc by nc|creative commons attribution non ?commercial",
-    "cc-by-nd": "cc by nd|creative commons attribution no ?deriv(ative)?s",
-    "cc-by-nc-sa": "cc by nc sa|creative commons attribution non ?commercial share ?alike",
-    "cc-by-nc-nd": "cc by nc nd|creative commons attribution non ?commercial no ?deriv(ative)?s",
-    "cc0": "cc0|creative commons zero",
-}
-
-# What may surround a name, with the rank of the whole: {0} is the name.
-FORMS = {
-    "(?:{0})": 1,
-    "(?:{0}),? v(?:ersion)? ?[0-9]": 2,
-    "licen[cs]ed under (?:the |a )?(?:{0})": 3,
-    "under the terms of (?:the |a )?(?:{0})": 3,
-    "released under (?:the |a )?(?:{0})": 3,
-    "distributed under (?:the |a )?(?:{0})": 3,
-    "spdx licen[cs]e identifier (?:{0})": 4,
+# Words in front of a name that make it a license notice, and the rank of the whole.
+LEADS = {
+    r"(?:^| )(spdx licen[cs]e identifier)$": 4,
+    r"(?:^| )((?:(?:licen[cs]ed|released|distributed) under(?: the terms of)?|under the terms of|licen[cs]e)(?: the| an?)?)$": 3,
 }
-
-MAX_WORDS = 16
+LEAD_WORDS = 8
+TOP_RANK = 4
 # Whatever stands between words: ASCII characters other than digits and letters.
 GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Every match of a rule has one of these in its text, or the word cc.
-GATE = ("licen", "gpl", "gfdl", "cc0", "creative")
 
 
-def first_words(pattern: str) -> set[str]:
-    """The words with which a match of a signature can start."""
-    found = set()
-    for option in pattern.split("|"):
-        word = option.split(" ")[0].replace("?:", "").strip("(),")
-        found |= {word.replace("[cs]", c) for c in "cs"} if "[cs]" in word else {word}
-    return found
+def spellings(signature: str) -> list[str]:
+    """A signature with its version, if any, and the word license in every way they are written."""
+    name, _, rest = signature.partition("#")
+    found = [signature]
+    if rest:
+        version, _, behind = rest.partition(" ")
+        numbers = {version.replace(".", " "), version.removesuffix(".0")} if version.endswith(".0") else {version.replace(".", " ")}
+        found = [f"{name}{before}{number} {behind}".strip() for number in sorted(numbers) for before in ("", "v", "v ", "version ")]
+    return found + [f.replace("license", "licence") for f in found if "license" in f]
 
 
 def signature_rules() -> list[LicenseRule]:
-    """Every name in every form, for each word that it can start with, then the base phrases."""
-    rules = []
-    for label, name in NAMES.items():
-        for form, rank in FORMS.items():
-            begin = first_words(name if form.startswith("(?:{0})") else form)
-            rules += [LicenseRule(word, f"^{form.replace('{0}', name)}(?= |$)", label, rank) for word in sorted(begin)]
-    return rules + [
-        LicenseRule(phrase.split(" ")[0], f"^{phrase}(?= |$)", label, 1, True) for phrase, label in BASE_PHRASES.items()
-    ]
+    """All signatures, one rule per spelling, then the base phrases."""
+    rules = {}
+    for signatures, rank, tag in ((TAGS, 1, True), (NAMES, 1, False), (SENTENCES, TOP_RANK, False)):
+        for label, several in signatures.items():
+            for signature in several.split("|"):
+                for phrase in spellings(signature):
+                    # A name with a version says more than one without.
+                    rules[phrase] = LicenseRule(phrase, label, max(rank, 2 if any(map(str.isdigit, phrase)) else 1), tag=tag)
+    return [*rules.values(), *(LicenseRule(phrase, label, 1, base=True) for phrase, label in BASE_PHRASES.items())]
 
 
 def rules_by_keyword(rules: list[LicenseRule]) -> Column:
-    """A constant map from keyword to its rules."""
+    """A constant map from keyword to its rules, with the number of words of each and of those before its keyword."""
     found: dict[str, list[dict]] = {}
     for rule in rules:
-        found.setdefault(rule.keyword, []).append(rule._asdict())
-    return F.from_json(F.lit(json.dumps(found)), "map<string, array<struct<pattern: string, label: string, rank: int, base: boolean>>>")
+        words = rule.phrase.split(" ")
+        found.setdefault(rule.keyword, []).append(rule._asdict() | {"size": len(words), "ahead": words.index(rule.keyword)})
+    kind = "struct<phrase: string, label: string, rank: int, base: boolean, tag: boolean, size: int, ahead: int>"
+    return F.from_json(F.lit(json.dumps(found)), f"map<string, array<{kind}>>")
 
 
 def detect_licenses(docs: DataFrame, rules: list[LicenseRule] | None = None) -> DataFrame:
@@ -133,31 +95,46 @@ def detect_licenses(docs: DataFrame, rules: list[LicenseRule] | None = None) ->
     0, the label and the rank of its rule. Null and empty texts have no words.
     """
     rules = rules or signature_rules()
-    most = MAX_WORDS * max(sum(r.keyword == k for r in rules) for k in {r.keyword for r in rules})
+    keywords = sorted({rule.keyword for rule in rules})
+    longest = max(len(rule.phrase.split(" ")) for rule in rules)
+    # What holds a detection begins at most so many words before it, with one match per length at each word.
+    most = (longest + 2 * LEAD_WORDS) * longest
     lowered = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    passes = reduce(Column.__or__, [F.contains("text", F.lit(part)) for part in GATE], F.array_contains("words", "cc"))
     by_keyword = rules_by_keyword(rules)
 
-    places = F.filter(
-        F.transform("words", lambda word, i: F.struct(i.alias("first"), F.try_element_at(by_keyword, word).alias("rules"))),
-        lambda p: p["rules"].isNotNull(),
-    )
-    near = F.transform(
-        places, lambda p: F.struct(p["first"], p["rules"], F.array_join(F.slice("words", p["first"] + 1, MAX_WORDS), " ").alias("near"))
-    )
+    def run(first: Column, size: Column) -> Column:
+        return F.array_join(F.slice("words", first + 1, size), " ")
 
-    def tried(p: Column) -> Column:
-        def one(rule: Column) -> Column:
-            size = F.size(F.split(F.regexp_substr(p["near"], rule["pattern"]), " "))
-            # Ordered so that whatever holds a detection comes before it.
-            return F.struct(
-                p["first"].alias("first"), (-(p["first"] + size - 1)).alias("minus_last"), (-rule["rank"]).alias("minus_rank"),
-                rule["label"].alias("label"), rule["base"].alias("base"), size.alias("size"),
-            )
+    places = F.filter(F.transform("words", lambda word, i: F.struct(i.alias("at"), word.alias("word"))), lambda p: p["word"].isin(keywords))
 
-        return F.filter(F.transform(p["rules"], one), lambda d: d["size"] > 0)
+    def matches(p: Column) -> Column:
+        """The rules whose words stand around a keyword, with the words in front of them."""
+        fitting = F.filter(
+            F.try_element_at(by_keyword, p["word"]),
+            lambda r: (p["at"] >= r["ahead"]) & (run(F.greatest(p["at"] - r["ahead"], F.lit(0)), r["size"]) == r["phrase"]),
+        )
+
+        def placed(r: Column) -> Column:
+            first = p["at"] - r["ahead"]
+            before = F.least(first, F.lit(LEAD_WORDS))
+            return F.struct(first.alias("first"), r.alias("rule"), run(first - before, before).alias("before"))
+
+        return F.transform(fitting, placed)
+
+    def judged(m: Column) -> Column:
+        """A match with its lead, ordered so that whatever holds a detection comes before it."""
+        rule, lead, rank = m["rule"], F.lit(""), m["rule"]["rank"]
+        for pattern, value in reversed(LEADS.items()):
+            led = F.regexp_extract(m["before"], pattern, 1)
+            lead, rank = F.when(led != "", led).otherwise(lead), F.when(led != "", F.greatest(rule["rank"], F.lit(value))).otherwise(rank)
+        n_lead = F.when(rule["base"] | (lead == ""), 0).otherwise(F.size(F.split(lead, " ")))
+        return F.struct(
+            (m["first"] - n_lead).alias("first"), (-(m["first"] + rule["size"] - 1)).alias("minus_last"),
+            (-F.when(rule["base"], rule["rank"]).otherwise(rank)).alias("minus_rank"),
+            rule["label"].alias("label"), rule["base"].alias("base"), (rule["size"] + n_lead).alias("size"), (rule["tag"] & (n_lead == 0)).alias("bare"),
+        )
 
-    found = F.array_sort(F.array_distinct(F.flatten(F.transform("near", tried))))
+    found = F.array_sort(F.array_distinct(F.filter(F.transform("matches", judged), lambda d: ~d["bare"])))
 
     def holds(one: Column, other: Column) -> Column:
         """``one`` covers ``other`` and ranks higher, or as high and is longer."""
@@ -166,7 +143,6 @@ def detect_licenses(docs: DataFrame, rules: list[LicenseRule] | None = None) ->
             & ((one["minus_rank"] < other["minus_rank"]) | ((one["minus_rank"] == other["minus_rank"]) & (one["size"] > other["size"])))
         )
 
-    # A detection has at most MAX_WORDS words, so what holds it is among the last few before it.
     stays = F.filter(
         F.col("own"),
         lambda d, i: ~F.exists(F.slice("own", F.greatest(F.lit(1), i - most), F.least(i, F.lit(most + 1)) + 1), lambda other: holds(other, d)),
@@ -177,11 +153,13 @@ def detect_licenses(docs: DataFrame, rules: list[LicenseRule] | None = None) ->
             items, lambda d: F.struct(d["first"].alias("first"), (-d["minus_last"]).alias("last"), d["label"].alias("label"), (-d["minus_rank"]).alias("rank"))
         )
 
+    has_keyword = F.exists("words", lambda word: word.isin(keywords))
     return (
         docs.select("doc_id", lowered.alias("text"))
-        .select("doc_id", "text", F.array_remove(F.split("text", GAPS), "").alias("words"))
-        .select("doc_id", F.size("words").cast("bigint").alias("n_words"), F.when(passes, F.col("words")).otherwise(F.array().cast("array<string>")).alias("words"))
-        .withColumn("near", near)
+        .select("doc_id", F.array_remove(F.split("text", GAPS), "").alias("words"))
+        .select("doc_id", F.size("words").cast("bigint").alias("n_words"), F.when(has_keyword, F.col("words")).otherwise(F.array().cast("array<string>")).alias("words"))
+        .withColumn("places", places)
+        .withColumn("matches", F.flatten(F.transform("places", matches)))
         .select("doc_id", "n_words", found.alias("found"))
         .select("doc_id", "n_words", F.filter("found", lambda d: d["base"]).alias("base"), F.filter("found", lambda d: ~d["base"]).alias("own"))
         .select("doc_id", "n_words", shown(F.col("base")).alias("base"), shown(stays).alias("detections"))
@@ -191,7 +169,6 @@ def detect_licenses(docs: DataFrame, rules: list[LicenseRule] | None = None) ->
 def license_report(docs: DataFrame) -> DataFrame:
     """Per document: number and range of base phrases, labels, and a score, the highest rank found over the highest there is."""
     found = detect_licenses(docs)
-    top = max(FORMS.values())
 
     def joined(labels: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
@@ -201,6 +178,6 @@ def license_report(docs: DataFrame) -> DataFrame:
         F.array_min("base.first").cast("bigint").alias("first_word"), F.array_max("base.first").cast("bigint").alias("last_word"),
         joined(F.col("base.label")).alias("base_labels"),
         joined(F.concat("base.label", "detections.label")).alias("labels"),
-        (F.coalesce(F.array_max(F.concat("base.rank", "detections.rank")), F.lit(0)) / F.lit(top)).alias("score"),
+        (F.coalesce(F.array_max(F.concat("base.rank", "detections.rank")), F.lit(0)) / F.lit(TOP_RANK)).alias("score"),
         "detections",
     )

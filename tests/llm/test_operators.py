@@ -187,6 +187,24 @@ def test_license_phrases_and_suppression(spark):
     assert len(got[2].detections) == 1 and tuple(got[3])[1:8] == (0, 0, None, None, "", "", 0.0) and got[4].n_base == 0
 
 
+def test_license_identifiers_versions_and_texts(spark):
+    labels = {
+        "SPDX-License-Identifier: MIT": "mit", "see Apache-2.0": "apache-2.0", "MPL-2.0": "mpl-2.0", "BSD-3-Clause": "bsd-3-clause",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "* Redistributions of source code must retain the above copyright notice": "bsd",
+        "under the Apache Licence, Version 2.0": "apache-2.0", "GNU Lesser General Public License v2.1": "lgpl-2.1",
+        "Er kommt mit Python und Apache": "", "GPL-2.0-or-later": "gpl-2.0-or-later", "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2.0-or-later",
+    }
+    table = spark.createDataFrame(list(enumerate(labels)), "doc_id long, text string")
+    got = {r.doc_id: r for r in license_rules.license_report(table).collect()}
+    assert [got[i].labels for i in range(len(labels))] == list(labels.values())
+    assert got[0].score == 1.0 and [tuple(d)[:2] for d in got[0].detections] == [(0, 3)]
+    rules = [r for r in license_rules.signature_rules() if not r.tag]
+    phrases = spark.createDataFrame([(i, r.phrase) for i, r in enumerate(rules)], "doc_id long, text string")
+    found = {r.doc_id: r.labels.split(",") for r in license_rules.license_report(phrases).collect()}
+    assert [r for i, r in enumerate(rules) if r.label not in found[i]] == []
+
+
 def test_quality_rules_learn_from_labels(spark, sf001):
     documents, labels = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("documents", "labels"))
     statistics, names = rule_ensemble.text_statistics(documents)
