@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,5 +61,6 @@ def user_churn_scores(feed: DataFrame, messages: DataFrame, run_date, past_dates
     if left in (0, users):
         return current.select("user_id", F.lit((left + 1) / (users + 2)).alias("churn_score"))
     model = LogisticRegression(labelCol="left", regParam=0.001).fit(lessons.select("left", array_to_vector("features").alias("features")))
-    scored = model.transform(current.select("user_id", array_to_vector("features").alias("features")))
-    return scored.select("user_id", vector_to_array("probability")[1].alias("churn_score"))
+    # A plain expression: the fitted model holds on to the session, which can't always be sent to the executors.
+    odds = F.lit(model.intercept) + sum(F.col("features")[i] * F.lit(float(c)) for i, c in enumerate(model.coefficients))
+    return current.select("user_id", (1 / (1 + F.exp(-odds))).alias("churn_score"))

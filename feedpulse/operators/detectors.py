@@ -97,9 +97,9 @@ def _smoothed(keys, n: int, column: str, centered: bool) -> Column:
     return F.avg(column).over(_ordered(keys).rowsBetween(-(n // 2), after))
 
 
-def _outside(value: Column, low: Column, up: Column) -> Column:
+def _outside(value: Column, low: Column, up: Column, tolerance: float = 0.0) -> Column:
     known = value.isNotNull() & low.isNotNull() & up.isNotNull()
-    return F.when(known, (value < low) | (value > up)).otherwise(F.lit(False))
+    return F.when(known, (value < low - F.lit(tolerance)) | (value > up + F.lit(tolerance))).otherwise(F.lit(False))
 
 
 def _add_bands(
@@ -176,15 +176,15 @@ def band_history(
     return by_window_length(series, n, long_metrics, lambda rows, m: _add_bands(rows, keys, m, a, centered, BOTH))
 
 
-def _verdicts(rows: DataFrame, keys: Sequence[str], n: int, a: float) -> DataFrame:
+def _verdicts(rows: DataFrame, keys: Sequence[str], n: int, a: float, tolerance: float = 0.0) -> DataFrame:
     bands = _add_bands(rows, keys, n, a, False, BOTH)
     value = F.col("value")
     return bands.select(
         "*",
         F.lag("value").over(_ordered(keys)).alias("prev_value"),
         (
-            _outside(value, F.col("iqr_low"), F.col("iqr_up"))
-            & _outside(value, F.col("sigma_low"), F.col("sigma_up"))
+            _outside(value, F.col("iqr_low"), F.col("iqr_up"), tolerance)
+            & _outside(value, F.col("sigma_low"), F.col("sigma_up"), tolerance)
         ).alias("fires"),
     )
 
@@ -243,17 +243,19 @@ def latest_alerts(
     a: float = DEFAULT_A,
     n: int = DEFAULT_N,
     long_metrics: Sequence[str] = LONG_METRICS,
+    tolerance: float = 0.0,
 ) -> DataFrame:
     """Judge only the newest row of each series; one row per series that fires.
 
     The verdict at the newest row depends on its last ``n + n//2`` rows (the
     smoothing span plus the band length), so each series is first cut to those
     rows and the detectors never scan older history. An empty series gives no row.
+    A value within ``tolerance`` of a bound is not outside it.
     """
 
     def judge(rows: DataFrame, m: int) -> DataFrame:
         recent = latest_rows(rows, keys, m + m // 2)
-        return _verdicts(recent, keys, m, a).where(F.col("_age") == 1)
+        return _verdicts(recent, keys, m, a, tolerance).where(F.col("_age") == 1)
 
     return _report(by_window_length(series, n, long_metrics, judge), keys, long_metrics)
 

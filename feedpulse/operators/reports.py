@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import as_date, in_days, round_half_even
 from feedpulse.operators.comparisons import period_over_period
-from feedpulse.operators.kpis import app_kpis, feed_day_summary, user_days, user_first_seen
+from feedpulse.operators.kpis import app_kpis, feed_day_summary, new_users_by_source_history, user_days
 
 COUNT_METRICS = ("dau", "views", "likes", "uniq_posts", "messages")
 AUDIENCE_METRICS = ("feed_only", "messenger_only", "both_products")
@@ -66,7 +66,14 @@ def _long(wide: DataFrame, metrics: Sequence[str]) -> DataFrame:
     )
 
 
-def app_metric_series(feed: DataFrame, messages: DataFrame, first_day=None, last_day=None, new_user_sources=("ads", "organic")) -> DataFrame:
+def app_metric_series(
+    feed: DataFrame,
+    messages: DataFrame,
+    first_day=None,
+    last_day=None,
+    new_user_sources=("ads", "organic"),
+    new_by_source: DataFrame | None = None,
+) -> DataFrame:
     """Long daily series ``(date, metric, value)`` of the app metrics.
 
     dau, feed_only, messenger_only and both_products come from the active
@@ -74,7 +81,8 @@ def app_metric_series(feed: DataFrame, messages: DataFrame, first_day=None, last
     on days present in both logs; new_users (all sources) and one
     ``new_users_<source>`` per listed source are 0 on active days without new
     users. With a day range, the logs are cut to it before aggregating, except the
-    first-seen dates, which always need all feed history.
+    first-seen dates, which need all feed history unless ``new_by_source`` already
+    counts new users by ``start_date`` and ``source``.
     """
     f, m = feed, messages
     if first_day is not None:
@@ -87,12 +95,13 @@ def app_metric_series(feed: DataFrame, messages: DataFrame, first_day=None, last
         F.count_if(F.col("in_messenger") & ~F.col("in_feed")).alias("messenger_only"),
         F.count_if(F.col("in_feed") & F.col("in_messenger")).alias("both_products"),
     )
-    first = user_first_seen(feed).select("source", F.col("start_date").alias("date"))
+    first = new_users_by_source_history(feed) if new_by_source is None else new_by_source
+    first = first.withColumnRenamed("start_date", "date")
     if first_day is not None:
         first = first.where(F.col("date").between(as_date(first_day), as_date(last_day or first_day)))
     new_users = first.groupBy("date").agg(
-        F.count(F.lit(1)).alias("new_users"),
-        *[F.count_if(F.col("source") == F.lit(s)).alias(f"new_users_{s}") for s in new_user_sources],
+        F.sum("new_users").alias("new_users"),
+        *[F.sum(F.when(F.col("source") == F.lit(s), F.col("new_users"))).alias(f"new_users_{s}") for s in new_user_sources],
     )
     new_cols = ["new_users", *[f"new_users_{s}" for s in new_user_sources]]
     with_new = audience.join(new_users, "date", "left").select(
@@ -117,11 +126,13 @@ def app_period_over_period(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return period_over_period(series)
 
 
-def app_report(feed: DataFrame, messages: DataFrame, day, lags: Sequence[int] = (1, 7)) -> DataFrame:
+def app_report(
+    feed: DataFrame, messages: DataFrame, day, lags: Sequence[int] = (1, 7), new_by_source: DataFrame | None = None
+) -> DataFrame:
     """The twelve app report rows of ``day`` with changes against ``lags`` days earlier.
 
     Only the reported day and the compared days are read from the logs (plus all
-    feed history for first-seen dates). Audience and new-user counts are 0 when
+    feed history for first-seen dates, unless ``new_by_source`` counts new users). Audience and new-user counts are 0 when
     absent, other missing values NULL. Changes use unrounded values; the three
     audience rows carry none. CTR is shown to 3 places.
     """
@@ -129,7 +140,7 @@ def app_report(feed: DataFrame, messages: DataFrame, day, lags: Sequence[int] =
     wanted = [d] + [d - dt.timedelta(days=k) for k in lags]
     lo = min(wanted)
     spark = feed.sparkSession
-    series = app_metric_series(feed, messages, lo, d).where(F.col("date").isin(*wanted))
+    series = app_metric_series(feed, messages, lo, d, new_by_source=new_by_source).where(F.col("date").isin(*wanted))
     zero_metrics = [*AUDIENCE_METRICS, *NEW_USER_METRICS]
     grid = spark.createDataFrame(
         [(w, m, 0.0) for w in wanted for m in zero_metrics], "date date, metric string, zero double"

@@ -36,6 +36,7 @@ def run_app_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     charts = new_workspace(spark, "app_daily_report")
     write_chart_table(K.app_daily_kpis(feed, messages, d, days=8), charts, "app_daily_kpis")
     write_chart_table(K.app_dau(feed, messages, as_of=d, days=8), charts, "app_dau")
-    write_chart_table(K.new_users_by_source(feed, d, days=8), charts, "new_users_by_source")
-    report = app_report(feed, messages, d - dt.timedelta(days=1))
+    # First-seen dates take all feed history, which is read once: the report counts from the chart's table.
+    new_users = write_chart_table(K.new_users_by_source(feed, d, days=8), charts, "new_users_by_source")
+    report = app_report(feed, messages, d - dt.timedelta(days=1), new_by_source=spark.read.parquet(new_users))
     return report.orderBy("position").drop("position")

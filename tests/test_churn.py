@@ -1,8 +1,12 @@
 """Churn scores against what the logs show from the run date on."""
 
+import os
+import tempfile
+
 from pyspark.sql import functions as F
 
 from feedpulse.operators.churn import user_churn_scores
+from feedpulse.sinks.tables import replace_partitions
 from feedpulse.sources.tables import read_feed_actions, read_message_actions
 
 
@@ -30,3 +34,11 @@ def test_scores_rank_those_who_leave_and_ignore_later_rows(spark, sf001):
 def test_scores_without_anything_to_learn_from(spark):
     feed = spark.sql("SELECT 1L AS user_id, TIMESTAMP '2025-03-19 10:00:00' AS time")
     assert [tuple(r) for r in user_churn_scores(feed, feed.limit(0), "2025-03-20").collect()] == [(1, 0.5)]
+
+
+def test_scores_after_a_write_was_observed(spark):
+    feed = spark.sql("SELECT explode(sequence(1L, 40L)) AS user_id, TIMESTAMP '2025-03-10 10:00:00' AS time")
+    feed = feed.unionByName(spark.sql("SELECT explode(sequence(1L, 20L)) AS user_id, TIMESTAMP '2025-03-15 10:00:00' AS time"))
+    table = os.path.join(tempfile.mkdtemp(prefix="churn-"), "written")
+    assert replace_partitions(feed, table, ["user_id"]) == 60
+    assert user_churn_scores(feed, feed.limit(0), "2025-03-20").count() == 20

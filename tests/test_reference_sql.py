@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from feedpulse.plans import activity_jobs, alert_jobs, corrections, daily_etl, ingest_jobs, kpi_jobs, streaming_jobs
+from feedpulse.plans import activity_jobs, alert_jobs, corrections, daily_etl, ingest_jobs, kpi_jobs, report_revisions, streaming_jobs
 from feedpulse.plans import sql
 from tests.reference import compare
 
@@ -28,6 +28,7 @@ JOBS = {
     "daily_slices_write": daily_etl.run_daily_slices_write,
     "daily_slices_backfill": daily_etl.run_daily_slices_backfill,
     "daily_slices_corrected": corrections.run_daily_slices_corrected,
+    "app_report_revisions": report_revisions.run_app_report_revisions,
     "feed_daily_kpis": kpi_jobs.run_feed_daily_kpis,
     "feed_kpis_history": kpi_jobs.run_feed_kpis_history,
     "app_daily_kpis": kpi_jobs.run_app_daily_kpis,
@@ -83,7 +84,7 @@ def test_every_statement_belongs_to_a_job_or_is_shared():
     shared = {
         "active_user_days", "slices_of_activity", "user_daily_activity_full", "feed_intervals",
         "messenger_intervals", "app_metric_series", "raw_bands", "centred_bands", "trailing_verdicts",
-        "interval_alert_values", "segment_anomaly_values",
+        "interval_alert_values", "live_alert_values", "segment_anomaly_values",
     }
     assert set(sql.names()) - shared == set(JOBS)
 
@@ -98,7 +99,7 @@ ODD_CHECKED = [
     "audience_overlap_history", "rolling_active_users", "period_over_period", "interval_gaps",
     "event_duplicates_report", "metric_points_ingest", "feed_actions_ingest", "segment_alert_summary",
     "message_reciprocity", "source_cohort_retention", "user_sessions", "user_growth_weekly",
-    "alert_drilldown", "daily_slices_corrected",
+    "alert_drilldown", "daily_slices_corrected", "app_report_revisions",
 ]
 
 
