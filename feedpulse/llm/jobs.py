@@ -10,6 +10,7 @@ from feedpulse.llm.count_tree import similar_documents
 from feedpulse.llm.impact_index import quantised, top_neighbours
 from feedpulse.llm.license_rules import license_report
 from feedpulse.llm.packing import pack_documents
+from feedpulse.llm.personal_data import personal_data_report
 from feedpulse.llm.rule_ensemble import held_out, score_quality, text_statistics
 from feedpulse.llm.tables import keep, read_texts
 from feedpulse.llm.token_files import read_token_files, token_checksums, write_token_files
@@ -77,3 +78,8 @@ def run_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with a Jaccard similarity of 0.85 or more of their four-word shingles."""
     return similar_documents(read_texts(spark, tables_dir, "documents"))
+
+
+def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mail and network addresses, card, phone and account numbers of every document."""
+    return personal_data_report(read_texts(spark, tables_dir, "documents"))
