@@ -35,7 +35,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Broadcast, capacity: int = 4096, end
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.shared(vocabulary)
         for batch in text_batches(batches):
-            ids, counts = encoder.encode(batch.column("text").to_pylist())
+            ids, counts = encoder.encode(batch.column("text"))
             ids = np.insert(ids, np.cumsum(counts), end_id)
             counts = counts + 1
             pieces = -(-counts // capacity)

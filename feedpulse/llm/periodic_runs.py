@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.llm.tokens import text_batches
+from feedpulse.llm.tokens import split_words, text_batches
 
 LEAST_WORDS = 12
 # In a run of 12 words or more, twice its period at least, each word belongs to 6 words in a row that return.
@@ -37,15 +37,6 @@ class Symbols(NamedTuple):
     edges: np.ndarray
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words between ASCII white space, end to end, and where those of each text begin and end."""
-    lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    flat, edges = lists.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
-    real = pc.greater(pc.binary_length(flat), 0)
-    before = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])
-    return flat.filter(real), before[edges].astype(np.int64)
-
-
 def returning_words(words: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Marks words in any ``RETURNING`` words in a row that stand twice in their text."""
     count = len(words) - RETURNING + 1

@@ -47,7 +47,7 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, start = WordEncoder.shared(vocabulary), 0
         for batch in text_batches(batches):
-            ids, counts = encoder.encode(batch.column("text").to_pylist())
+            ids, counts = encoder.encode(batch.column("text"))
             ids = np.insert(ids, np.cumsum(counts), end_id)
             counts = counts + 1
             ends = np.cumsum(counts)

@@ -12,9 +12,10 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -38,12 +39,13 @@ def load_vocabulary(spark: SparkSession, folder: str | None = None, name: str =
         return spark.sparkContext.broadcast(file.read())
 
 
-class Places(dict):
-    """Numbers words in the order in which they are first asked for."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = place = len(self)
-        return place
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words between ASCII white space, end to end, and where those of each text begin and end."""
+    lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    flat, edges = lists.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
+    real = pc.greater(pc.binary_length(flat), 0)
+    before = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])
+    return flat.filter(real), before[edges].astype(np.int64)
 
 
 class WordEncoder:
@@ -68,7 +70,7 @@ class WordEncoder:
         return cls._of_worker[key]
 
     def _forget(self) -> None:
-        self.places = Places()
+        self.places: dict[bytes, int] = {}
         self.counts = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
@@ -90,26 +92,27 @@ class WordEncoder:
         self.counts = np.concatenate([self.counts, np.fromiter(map(len, known), np.int64, len(known))])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(known), np.uint32)])
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the number of ids of each text.
 
         A null text counts as an empty one and has no ids.
         """
         # Words stay as written: the vocabulary looks for its control tokens before it lower-cases.
-        split = [(text or "").encode().split() for text in texts]
+        words, edges = split_words(texts)
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.binary()).to_pylist()
         if len(self.places) > self.max_words:
             self._forget()
-        known = len(self.places)
-        places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64)
-        if len(self.places) > known:
-            self._learn(list(islice(self.places, known, None)))
+        fresh = [word for word in distinct if word not in self.places]
+        if fresh:
+            self.places.update(zip(fresh, range(len(self.places), len(self.places) + len(fresh))))
+            self._learn(fresh)
+        places = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy(zero_copy_only=False)]
         counts = self.counts[places]
         ends = np.cumsum(counts)
         starts = (np.cumsum(self.counts) - self.counts)[places]
         ids = self.ids[np.repeat(starts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
-        before = np.concatenate([[0], ends])
-        edges = np.cumsum([0, *map(len, split)])
-        return ids, np.diff(before[edges])
+        return ids, np.diff(np.concatenate([[0], ends])[edges])
 
 
 def text_batches(batches: Iterator, column: str = "text") -> Iterator:
