@@ -16,12 +16,13 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.llm.tables import keep
-from feedpulse.llm.tokens import text_batches
+from feedpulse.llm.tokens import split_words, text_batches
 from feedpulse.operators.graph import connected_components
 
 GROUPS = 128
@@ -29,6 +30,8 @@ SKETCH_BITS = 20
 SKETCH_PART = 1 << 14
 # Sets that meet in one task at a time; larger groups are dealt into several.
 CROWD = 4096
+# Shingles that are held in memory at a time to compare sets.
+TABLE = 4_000_000
 SURVEY = "doc_id bigint, n_shingles bigint, set_id bigint, counts binary, part int, cells array<bigint>"
 
 
@@ -37,28 +40,25 @@ def overlap_needed(a, b, percent: int):
     return -(-(a + b) * percent // (100 + percent))
 
 
-class Shingler:
-    """Sets of shingles as sorted distinct 64-bit hashes."""
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """The set of shingles of each text as sorted distinct 64-bit hashes."""
+    words, edges = split_words(pc.ascii_lower(texts))
+    coded = words.dictionary_encode()
+    names = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+    hashed = names[coded.indices.to_numpy(zero_copy_only=False)]
 
-    def __init__(self, width: int):
-        self.width = width
-        self.hashes: dict[bytes, int] = {}
+    def mix(hashed: np.ndarray, width: int) -> np.ndarray:
+        mixed = np.full(max(0, len(hashed) - width + 1), width, np.uint64)
+        for k in range(width):
+            mixed = (mixed ^ hashed[k : k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(29)
+        return mixed * np.uint64(0xBF58476D1CE4E5B9)
 
-    def sets(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        known = self.hashes
-        if len(known) > 1_000_000:
-            known.clear()
-        for text in texts:
-            words = (text or "").encode().lower().split()
-            for word in set(words).difference(known):
-                known[word] = xxhash.xxh3_64_intdigest(word)
-            hashed = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-            width = min(self.width, len(words))
-            mixed = np.full(len(words) - width + 1 if width else 0, width, np.uint64)
-            for k in range(width):
-                mixed = (mixed ^ hashed[k : k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
-                mixed ^= mixed >> np.uint64(29)
-            yield np.unique(mixed * np.uint64(0xBF58476D1CE4E5B9))
+    shingles = mix(hashed, width)
+    for start, end in zip(edges.tolist(), edges[1:].tolist()):
+        # A text of fewer words is one shingle.
+        found = np.sort(shingles[start : end - width + 1]) if end - start >= width else mix(hashed[start:end], end - start)[: end - start]
+        yield found[np.append(True, found[1:] != found[:-1])] if len(found) else found
 
 
 def set_name(hashes: np.ndarray) -> int:
@@ -74,9 +74,9 @@ def survey_sets(docs: DataFrame, width: int) -> DataFrame:
     """
 
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, cells = Shingler(width), np.zeros(1 << SKETCH_BITS, np.int64)
+        cells = np.zeros(1 << SKETCH_BITS, np.int64)
         for batch in text_batches(batches):
-            found = list(shingler.sets(batch.column("text").to_pylist()))
+            found = list(shingle_sets(batch.column("text"), width))
             cells += np.bincount(cell_of(np.concatenate(found)), minlength=len(cells))
             none = [None] * len(found)
             yield pa.RecordBatch.from_arrays(
@@ -128,10 +128,10 @@ def rarest_shingles(docs: DataFrame, cells: np.ndarray, width: int, percent: int
     ranked, common = (docs.sparkSession.sparkContext.broadcast(x) for x in (ranks, cells > crowd))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, seen = Shingler(width), set()
+        seen = set()
         for batch in text_batches(batches):
             keys, names, sizes = [np.zeros(0, np.int64)], [], []
-            for found in shingler.sets(batch.column("text").to_pylist()):
+            for found in shingle_sets(batch.column("text"), width):
                 # Copies within a task count once.
                 if not len(found) or (name := set_name(found)) in seen:
                     continue
@@ -278,7 +278,7 @@ class CountTree:
 
 
 def candidate_pairs(points: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Pairs of sets (src, dst) that the trees can't rule out, among ``points`` with a ``part`` each.
+    """Pairs of sets (src, dst) that the trees can't rule out, among ``points`` with a ``part`` each, and one ``key`` where they met.
 
     Sets of the same part are not paired. Unless ``every``, a set is paired only with its
     likeliest partners, so the pairs are no more than a few for each point.
@@ -287,52 +287,76 @@ def candidate_pairs(points: DataFrame, percent: int, every: bool) -> DataFrame:
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in by_key(batches):
             found = []
-            for _, own in rows.groupby("key"):
+            for key, own in rows.groupby("key"):
                 names, parts = own["set_id"].to_numpy(), own["part"].to_numpy()
                 if (parts == parts[0]).all():
                     continue
                 tree = CountTree(np.stack([np.frombuffer(c, "<u4") for c in own["counts"]]).astype(np.int64), parts)
                 for a, b in tree.pairs(percent) if every else tree.guides(percent):
-                    found.append(np.sort(np.stack([names[a], names[b]], axis=1), axis=1))
+                    found.append(np.stack([np.minimum(names[a], names[b]), np.maximum(names[a], names[b]), np.full(len(a), key)], axis=1))
             if found:
-                yield pd.DataFrame(np.concatenate(found), columns=["src", "dst"]).drop_duplicates()
+                yield pd.DataFrame(np.concatenate(found), columns=["src", "dst", "key"]).drop_duplicates(["src", "dst"])
 
-    return points.repartition("key").sortWithinPartitions("key").mapInPandas(search, "src bigint, dst bigint").distinct()
+    pairs = points.repartition("key").sortWithinPartitions("key").mapInPandas(search, "src bigint, dst bigint, key bigint")
+    return pairs.groupBy("src", "dst").agg(F.min("key").alias("key"))
+
+
+def tables_of_pairs(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Give each pair a ``table`` at which its sets meet, so that a set comes once for many pairs.
+
+    Pairs that met at one key share a table. If its sets have more than ``TABLE`` shingles
+    in all, they are dealt into hands, and every two hands have a table.
+    """
+    members = pairs.select("key", F.explode(F.array("src", "dst")).alias("set_id")).distinct()
+    hands = F.ceil(F.sum("n_shingles") / TABLE)
+    hands = members.join(sizes.select("set_id", "n_shingles"), "set_id").groupBy("key").agg(hands.alias("hands"))
+    table = F.xxhash64("key", *[F.pmod(F.xxhash64(c), F.col("hands")) for c in ("src", "dst")])
+    return pairs.join(hands, "key").select("src", "dst", table.alias("table"))
 
 
 def similar_pairs(docs: DataFrame, named: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs`` whose sets, taken again from the text of one document each, really are similar."""
     asked = pairs.select(F.explode(F.array("src", "dst")).alias("set_id")).distinct()
-    asked = keep(named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(asked, "set_id"), "jaccard-asked")
+    one = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    asked = keep(one.join(asked, "set_id"), "jaccard-asked")
     # A bit per cell of ids, as many whatever the data, lets tasks pass over most other documents.
     bits = np.zeros(1 << SKETCH_BITS, bool)
     bits[asked.select(F.pmod("doc_id", F.lit(len(bits))).alias("cell")).distinct().toPandas()["cell"].to_numpy(np.int64)] = True
     wanted = docs.sparkSession.sparkContext.broadcast(bits)
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(width)
         for batch in text_batches(batches):
             batch = batch.filter(pa.array(wanted.value[batch.column("doc_id").to_numpy() % len(wanted.value)]))
-            found = list(shingler.sets(batch.column("text").to_pylist()))
+            found = list(shingle_sets(batch.column("text"), width))
             names = [set_name(x) if len(x) else None for x in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(names, pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())], ["doc_id", "set_id", "hashes"]
             )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """At each table the sets come first, then the pairs."""
+        at, sets = None, {}
         for batch in batches:
             similar = []
-            for one, other in zip(batch.column("one"), batch.column("other")):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
+            tables, sources, targets = (batch.column(c).to_pylist() for c in ("table", "src", "dst"))
+            for table, src, dst, hashes in zip(tables, sources, targets, batch.column("hashes")):
+                if table != at:
+                    at, sets = table, {}
+                if dst is None:
+                    sets[src] = np.frombuffer(hashes.as_buffer().to_pybytes(), np.uint64)
+                    similar.append(False)
+                    continue
+                a, b = sets[src], sets[dst]
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 similar.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["src", "dst"]).filter(pa.array(similar, pa.bool_()))
 
-    taken = docs.mapInArrow(take, "doc_id bigint, set_id bigint, hashes binary").join(asked, ["doc_id", "set_id"])
-    sets = keep(taken.select("set_id", "hashes"), "jaccard-sets")
-    joined = pairs.join(sets.select(F.col("set_id").alias("src"), F.col("hashes").alias("one")), "src")
-    joined = joined.join(sets.select(F.col("set_id").alias("dst"), F.col("hashes").alias("other")), "dst")
-    return joined.select("src", "dst", "one", "other").mapInArrow(compare, "src bigint, dst bigint").distinct()
+    sets = docs.mapInArrow(take, "doc_id bigint, set_id bigint, hashes binary").join(asked, ["doc_id", "set_id"]).select("set_id", "hashes")
+    pairs = keep(tables_of_pairs(pairs, asked), "jaccard-tables")
+    seats = pairs.select("table", F.explode(F.array("src", "dst")).alias("set_id")).distinct()
+    seated = seats.join(sets, "set_id").select("table", F.col("set_id").alias("src"), F.lit(None).cast("bigint").alias("dst"), "hashes")
+    both = seated.unionByName(pairs, allowMissingColumns=True).repartition("table").sortWithinPartitions("table", F.col("dst").asc_nulls_first())
+    return both.mapInArrow(compare, "src bigint, dst bigint")
 
 
 def link_to_centres(docs: DataFrame, named: DataFrame, places: DataFrame, counts: DataFrame, width: int, percent: int, crowd: int) -> tuple[DataFrame, DataFrame, DataFrame]:
