@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedpulse.plans import live_jobs
 from feedpulse.sources.arrivals import CLOCK, read_arrivals
 from feedpulse.streaming.live_alerts import LIVE_SCHEMA
+from tests import visits
 from tests.reference import compare
 
 # Within a quarter hour, on one and twice in the same, and during the hours in which rows are held back.
@@ -55,3 +56,28 @@ def test_alerts_do_not_depend_on_how_the_input_is_cut(spark, data_dir, tables):
         assert log.where(F.col("checked_at") > until).isEmpty() and log.count() >= sent
         sent = log.count()
     compare(log.drop("message"), folder, "live_alert_values")
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_visits_are_published_and_corrected(spark, data_dir, tables):
+    folder = os.path.join(data_dir, tables)
+    if not os.path.isdir(folder):
+        pytest.skip("table folder missing")
+    # A few users are enough for the plain version; service account 101 is one of them.
+    rows = []
+    for log, table in live_jobs.LOGS.items():
+        stored = spark.read.parquet(os.path.join(folder, f"{table}.parquet")).where("user_id % 37 = 27")
+        action = F.col("action") if log == "feed" else F.lit(None)
+        rows += [(r[0], r[1], r[2], log, r[3]) for r in stored.select("arrived_at", "user_id", "time", action).collect()]
+    expected = visits.changes(rows)
+    assert expected
+
+    def published(log):
+        return sorted(tuple(r)[:-1] for r in log.where("user_id % 37 = 27").collect())
+
+    whole = live_jobs.run_live_session_log(spark, folder)
+    assert published(whole) == expected and not whole.where("change = 'change'").isEmpty()
+    out = tempfile.mkdtemp(prefix="live-visits-")
+    for until in [*CUTS, "2025-05-01"]:
+        log = live_jobs.live_session_log(spark, folder, out, until)
+    assert sorted(map(tuple, log.collect())) == sorted(map(tuple, whole.collect()))
