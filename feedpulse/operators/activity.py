@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import as_date, count_action, in_days, utc_date
@@ -193,6 +193,25 @@ def user_daily_activity_history(
     return _fill_activity(joined, ["date"])
 
 
+def slices_as_of(feed: DataFrame, messages: DataFrame, dimensions: Sequence[str] = DEFAULT_DIMENSIONS) -> DataFrame:
+    """Slices of every date with each user once, under the attributes they had shown last by the end of that date.
+
+    A missing attribute is passed over for an older one; of values shown at the same time
+    the smallest counts; users who never showed any count under '0'. Later rows never change
+    the slices of a date. The feed is reduced to one row per user and date before its
+    attributes are carried forward, so a busy user has as many rows as there are dates.
+    """
+    latest = {d: F.min(F.when(F.col(d).isNotNull(), F.struct((-F.unix_micros("time")).alias("age_of_row"), F.col(d).alias("value")))) for d in dimensions}
+    feed_part = feed.groupBy(utc_date("time").alias("date"), "user_id").agg(
+        count_action("view").alias("views"), count_action("like").alias("likes"), *[value.alias(d) for d, value in latest.items()]
+    )
+    active = feed_part.join(message_stats(message_pair_counts(messages), ["date"], "full"), ["date", "user_id"], "full")
+    so_far = Window.partitionBy("user_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    known = [F.coalesce(F.last(d, ignorenulls=True).over(so_far)["value"].cast("string"), F.lit("0")).alias(d) for d in dimensions]
+    activity = active.select("date", *known, *[F.coalesce(m, F.lit(0)).alias(m) for m in SLICE_METRICS])
+    return slice_sums(activity, ["date"], dimensions).select(F.date_add("date", 1).alias("event_date"), "dimension", "dimension_value", *SLICE_METRICS)
+
+
 def _unpivot_dimensions(activity: DataFrame, dimensions: Sequence[str]) -> Column:
     return F.inline(
         F.array(

@@ -61,3 +61,8 @@ def run_dimension_slices_full(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_weekly_dimension_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = A.user_daily_activity_history(read_feed_actions(spark, tables_dir), read_message_actions(spark, tables_dir))
     return A.weekly_dimension_slices(history)
+
+
+def run_daily_slices_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slices of every day with each user under the attributes they had then."""
+    return A.slices_as_of(read_feed_actions(spark, tables_dir), read_message_actions(spark, tables_dir))

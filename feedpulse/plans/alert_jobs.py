@@ -10,6 +10,7 @@ from feedpulse.operators import detectors as D
 from feedpulse.operators import intervals as I
 from feedpulse.operators.drilldown import alert_drilldown
 from feedpulse.operators.forecast import forecast_buckets
+from feedpulse.operators.long_windows import level_shifts, long_window_alerts
 from feedpulse.plans.schedule import alert_clock
 from feedpulse.sources.ingest import dedup_metric_points
 from feedpulse.sources.schemas import INTERVAL_METRICS
@@ -185,3 +186,13 @@ def run_alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_alert_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each group of users moved the metric of every alert in the logs."""
     return alert_drilldown(*_logs(spark, tables_dir))
+
+
+def run_long_window_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points of every metric and segment series that are extreme against the day and the week before."""
+    return long_window_alerts(clean_series(spark, tables_dir))
+
+
+def run_metric_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Levels at which each 15-minute metric stayed for a day or longer."""
+    return level_shifts(history_long(spark, tables_dir))

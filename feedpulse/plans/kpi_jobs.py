@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from feedpulse.operators import kpis as K
 from feedpulse.operators.approx import (
@@ -16,10 +19,22 @@ from feedpulse.operators.churn import user_churn_scores
 from feedpulse.operators.graph import messenger_components
 from feedpulse.operators.segments import user_activity_segments
 from feedpulse.operators.reports import app_period_over_period
+from feedpulse.operators.spans import return_counts, span_audiences
 from feedpulse.operators.visits import user_growth_weekly, user_sessions
 from feedpulse.plans.schedule import reported_day, run_date
+from feedpulse.session import new_workspace
+from feedpulse.sinks.tables import read_table, replace_partitions
 from feedpulse.sources.tables import read_feed_actions, read_message_actions
 
+USER_DAYS_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("in_feed", T.BooleanType()),
+        T.StructField("in_messenger", T.BooleanType()),
+        T.StructField("date", T.DateType()),
+    ]
+)
+
 
 def _logs(spark, tables_dir):
     return read_feed_actions(spark, tables_dir), read_message_actions(spark, tables_dir)
@@ -143,3 +158,15 @@ def run_user_growth_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_user_churn_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_churn_scores(*_logs(spark, tables_dir), run_date(spark))
+
+
+def run_active_users_any_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact audiences of every range of dates, answered from the stored users of each day."""
+    path = os.path.join(new_workspace(spark, "active_users_any_span"), "user_days")
+    days = K.user_days(*_logs(spark, tables_dir))
+    replace_partitions(days, path, ["date"], USER_DAYS_SCHEMA)
+    returns = return_counts(read_table(spark, path, USER_DAYS_SCHEMA))
+    # One row for every two dates at most: written once, it answers all ranges.
+    counts = os.path.join(os.path.dirname(path), "return_counts")
+    returns.write.parquet(counts)
+    return span_audiences(spark.read.schema(returns.schema).parquet(counts))

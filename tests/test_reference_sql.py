@@ -28,6 +28,9 @@ JOBS = {
     "daily_slices_write": daily_etl.run_daily_slices_write,
     "daily_slices_backfill": daily_etl.run_daily_slices_backfill,
     "daily_slices_corrected": corrections.run_daily_slices_corrected,
+    "daily_slices_as_of": activity_jobs.run_daily_slices_as_of,
+    "active_users_any_span": kpi_jobs.run_active_users_any_span,
+    "long_window_alerts": alert_jobs.run_long_window_alerts,
     "app_report_revisions": report_revisions.run_app_report_revisions,
     "feed_daily_kpis": kpi_jobs.run_feed_daily_kpis,
     "feed_kpis_history": kpi_jobs.run_feed_kpis_history,
@@ -100,6 +103,7 @@ ODD_CHECKED = [
     "event_duplicates_report", "metric_points_ingest", "feed_actions_ingest", "segment_alert_summary",
     "message_reciprocity", "source_cohort_retention", "user_sessions", "user_growth_weekly",
     "alert_drilldown", "daily_slices_corrected", "app_report_revisions",
+    "daily_slices_as_of", "active_users_any_span", "long_window_alerts",
 ]
 
 
