@@ -98,7 +98,12 @@ def survey_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def group_counts(hashes: np.ndarray) -> bytes:
-    return np.bincount((hashes & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes()
+    counts = np.bincount((hashes & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
+    return counts.astype("u1" if counts.max() < 256 else "<u4").tobytes()
+
+
+def read_counts(counts: bytes) -> np.ndarray:
+    return np.frombuffer(counts, "u1" if len(counts) == GROUPS else "<u4").astype(np.int64)
 
 
 def cell_of(hashes: np.ndarray) -> np.ndarray:
@@ -119,7 +124,7 @@ def cell_counts(survey: DataFrame) -> np.ndarray:
 
 
 def rarest_shingles(docs: DataFrame, cells: np.ndarray, width: int, percent: int, crowd: int = CROWD) -> DataFrame:
-    """The rarest shingles (key) of each set (set_id), so many that any two similar sets share one.
+    """The rarest shingles (key) of each set (set_id, n_shingles), so many that any two similar sets share one.
 
     A key is ``common`` if more than ``crowd`` documents may hold it, by the count of its cell.
     """
@@ -130,28 +135,30 @@ def rarest_shingles(docs: DataFrame, cells: np.ndarray, width: int, percent: int
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in text_batches(batches):
-            keys, names, sizes = [np.zeros(0, np.int64)], [], []
+            keys, names, lengths, sizes = [np.zeros(0, np.int64)], [], [], []
             for found in shingle_sets(batch.column("text"), width):
                 # Copies within a task count once.
                 if not len(found) or (name := set_name(found)) in seen:
                     continue
                 seen.add(name)
                 names.append(name)
+                lengths.append(len(found))
                 sizes.append(len(found) - -(-len(found) * percent // 100) + 1)
                 keys.append(found[np.argsort(ranked.value[cell_of(found)], kind="stable")[: sizes[-1]]].view(np.int64))
             key = np.concatenate(keys)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key), pa.array(np.repeat(np.array(names, np.int64), sizes)), pa.array(common.value[cell_of(key.view(np.uint64))])],
-                ["key", "set_id", "common"],
+                [*map(pa.array, (key, np.repeat(np.array(names, np.int64), sizes), np.repeat(np.array(lengths, np.int64), sizes), common.value[cell_of(key.view(np.uint64))]))],
+                ["key", "set_id", "n_shingles", "common"],
             )
 
-    return docs.select("text").mapInArrow(choose, "key bigint, set_id bigint, common boolean")
+    return docs.select("text").mapInArrow(choose, "key bigint, set_id bigint, n_shingles bigint, common boolean")
 
 
-def meeting_places(shingles: DataFrame) -> DataFrame:
+def meeting_places(shingles: DataFrame, percent: int) -> DataFrame:
     """Groups of at least two sets that share a shingle: rows of key and set_id.
 
-    Similar sets share many shingles, so groups are named by their members and each
+    Groups are split where their sizes differ too much for similar sets to lie on both
+    sides. Similar sets share many shingles, so groups are named by their members and each
     different group stays once. Groups of common shingles may be of any size and are named
     by an aggregation; the others are small enough to be named where they meet.
     """
@@ -159,14 +166,16 @@ def meeting_places(shingles: DataFrame) -> DataFrame:
 
     def name_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in by_key(batches):
-            keys = rows["key"].to_numpy()
-            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-            mixed = rows["set_id"].to_numpy().view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            order = np.lexsort((rows["n_shingles"], rows["key"]))
+            keys, names, sizes = (rows[c].to_numpy()[order] for c in ("key", "set_id", "n_shingles"))
+            starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (100 * sizes[:-1] < percent * sizes[1:])])
+            members = np.diff(np.r_[starts, len(keys)])
+            mixed = names.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-            named = np.repeat(np.add.reduceat(mixed, starts), np.diff(np.r_[starts, len(keys)]))
-            yield pd.DataFrame({"key": named.view(np.int64), "set_id": rows["set_id"].to_numpy()})
+            named = np.repeat(np.add.reduceat(mixed, starts), members)
+            yield pd.DataFrame({"key": named.view(np.int64), "set_id": names})[np.repeat(members > 1, members)]
 
-    rare = shingles.where("NOT common").select("key", "set_id").repartition("key").sortWithinPartitions("key")
+    rare = shingles.where("NOT common").select("key", "set_id", "n_shingles").repartition("key").sortWithinPartitions("key")
     rare = rare.mapInPandas(name_groups, "key bigint, set_id bigint")
     common = shingles.where("common").select("key", "set_id").distinct()
     names = common.groupBy("key").agg(F.bit_xor(F.xxhash64("set_id")).alias("name"), F.count("*").alias("n")).where("n > 1")
@@ -291,14 +300,15 @@ def candidate_pairs(points: DataFrame, percent: int, every: bool) -> DataFrame:
                 names, parts = own["set_id"].to_numpy(), own["part"].to_numpy()
                 if (parts == parts[0]).all():
                     continue
-                tree = CountTree(np.stack([np.frombuffer(c, "<u4") for c in own["counts"]]).astype(np.int64), parts)
+                tree = CountTree(np.stack([*map(read_counts, own["counts"])]), parts)
                 for a, b in tree.pairs(percent) if every else tree.guides(percent):
-                    found.append(np.stack([np.minimum(names[a], names[b]), np.maximum(names[a], names[b]), np.full(len(a), key)], axis=1))
+                    found.append(np.stack([np.minimum(names[a], names[b]), np.maximum(names[a], names[b]), np.full(len(a), key), np.full(len(a), len(own))], axis=1))
             if found:
-                yield pd.DataFrame(np.concatenate(found), columns=["src", "dst", "key"]).drop_duplicates(["src", "dst"])
+                yield pd.DataFrame(np.concatenate(found), columns=["src", "dst", "key", "members"])
 
-    pairs = points.repartition("key").sortWithinPartitions("key").mapInPandas(search, "src bigint, dst bigint, key bigint")
-    return pairs.groupBy("src", "dst").agg(F.min("key").alias("key"))
+    pairs = points.repartition("key").sortWithinPartitions("key").mapInPandas(search, "src bigint, dst bigint, key bigint, members bigint")
+    # Pairs that name the largest group in which they met share it with many others.
+    return pairs.groupBy("src", "dst").agg(F.max_by("key", F.struct("members", "key")).alias("key"))
 
 
 def tables_of_pairs(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -393,7 +403,7 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85, crowd:
     docs = docs.select("doc_id", "text").dropna(subset=["doc_id"])
     survey = keep(survey_sets(docs, width), "jaccard-survey")
     named = survey.where("doc_id IS NOT NULL").select("doc_id", "n_shingles", "set_id")
-    places = keep(meeting_places(rarest_shingles(docs, cell_counts(survey), width, percent, crowd)), "jaccard-places")
+    places = keep(meeting_places(rarest_shingles(docs, cell_counts(survey), width, percent, crowd), percent), "jaccard-places")
     counts = survey.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("counts").alias("counts"))
 
     # Few pairs join most of what belongs together; all other pairs are then tried only between the parts.
