@@ -10,7 +10,7 @@ around one shingle are dealt into smaller ones, so no task holds a whole group o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -26,13 +26,15 @@ from feedpulse.llm.tokens import split_words, text_batches
 from feedpulse.operators.graph import connected_components
 
 GROUPS = 128
+# Larger sets have more groups, so that a group of any set holds about so many shingles at most.
+GROUP_SIZE = 16
 SKETCH_BITS = 20
 SKETCH_PART = 1 << 14
 # Sets that meet in one task at a time; larger groups are dealt into several.
 CROWD = 4096
 # Shingles that are held in memory at a time to compare sets.
 TABLE = 4_000_000
-SURVEY = "doc_id bigint, n_shingles bigint, set_id bigint, counts binary, part int, cells array<bigint>"
+SURVEY = "doc_id bigint, n_shingles bigint, set_id bigint, counts binary, finer binary, part int, cells array<bigint>"
 
 
 def overlap_needed(a, b, percent: int):
@@ -69,8 +71,9 @@ def survey_sets(docs: DataFrame, width: int) -> DataFrame:
     """One pass over all texts for two kinds of rows.
 
     Per document: doc_id, n_shingles, set_id, a name that only equal sets share (null for an
-    empty set), and the ``counts`` of its groups. Per task and ``part``: how often the shingles of each cell occur; the
-    cells are as many whatever the data.
+    empty set), the ``counts`` of its groups, and those of ``finer`` groups for a large set.
+    Per task and ``part``: how often the shingles of each cell occur; the cells are as many
+    whatever the data.
     """
 
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,15 +86,15 @@ def survey_sets(docs: DataFrame, width: int) -> DataFrame:
                 [
                     batch.column("doc_id"), pa.array([len(x) for x in found], pa.int64()),
                     pa.array([set_name(x) if len(x) else None for x in found], pa.int64()),
-                    pa.array([group_counts(x) for x in found], pa.binary()),
+                    pa.array([group_counts(x) for x in found], pa.binary()), pa.array([finer_counts(x) for x in found], pa.binary()),
                     pa.array(none, pa.int32()), pa.array(none, pa.list_(pa.int64())),
                 ],
                 names,
             )
         if cells.any():
             parts = cells.reshape(-1, SKETCH_PART)
-            none = pa.array([None] * len(parts), pa.int64())
-            yield pa.RecordBatch.from_arrays([none, none, none, pa.array([None] * len(parts), pa.binary()), pa.array(range(len(parts)), pa.int32()), pa.array(list(parts), pa.list_(pa.int64()))], names)
+            none, nothing = pa.nulls(len(parts), pa.int64()), pa.nulls(len(parts), pa.binary())
+            yield pa.RecordBatch.from_arrays([none, none, none, nothing, nothing, pa.array(range(len(parts)), pa.int32()), pa.array(list(parts), pa.list_(pa.int64()))], names)
 
     names = [column.split()[0] for column in SURVEY.split(", ")]
     return docs.select("doc_id", "text").mapInArrow(survey, SURVEY)
@@ -102,6 +105,20 @@ def group_counts(hashes: np.ndarray) -> bytes:
     return counts.astype("u1" if counts.max() < 256 else "<u4").tobytes()
 
 
+def is_large(n_shingles):
+    return n_shingles > GROUPS * GROUP_SIZE
+
+
+def finer_counts(hashes: np.ndarray) -> bytes | None:
+    """Counts of so many groups that each takes one byte; null for a set that isn't large."""
+    if not is_large(len(hashes)):
+        return None
+    groups = 1 << (len(hashes) // GROUP_SIZE).bit_length()
+    while (counts := np.bincount((hashes & np.uint64(groups - 1)).astype(np.int64), minlength=groups)).max() > 255:
+        groups *= 2
+    return counts.astype("u1").tobytes()
+
+
 def read_counts(counts: bytes) -> np.ndarray:
     return np.frombuffer(counts, "u1" if len(counts) == GROUPS else "<u4").astype(np.int64)
 
@@ -287,8 +304,9 @@ class CountTree:
 
 
 def candidate_pairs(points: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Pairs of sets (src, dst) that the trees can't rule out, among ``points`` with a ``part`` each, and one ``key`` where they met.
+    """Pairs of sets (src, dst) that the trees can't rule out, among ``points`` with a ``part`` each.
 
+    With each pair come one ``key`` where its sets met, and whether both are ``large``.
     Sets of the same part are not paired. Unless ``every``, a set is paired only with its
     likeliest partners, so the pairs are no more than a few for each point.
     """
@@ -300,15 +318,16 @@ def candidate_pairs(points: DataFrame, percent: int, every: bool) -> DataFrame:
                 names, parts = own["set_id"].to_numpy(), own["part"].to_numpy()
                 if (parts == parts[0]).all():
                     continue
-                tree = CountTree(np.stack([*map(read_counts, own["counts"])]), parts)
+                counts = np.stack([*map(read_counts, own["counts"])])
+                tree, large = CountTree(counts, parts), is_large(counts.sum(axis=1))
                 for a, b in tree.pairs(percent) if every else tree.guides(percent):
-                    found.append(np.stack([np.minimum(names[a], names[b]), np.maximum(names[a], names[b]), np.full(len(a), key), np.full(len(a), len(own))], axis=1))
+                    found.append(np.stack([np.minimum(names[a], names[b]), np.maximum(names[a], names[b]), np.full(len(a), key), np.full(len(a), len(own)), large[a] & large[b]], axis=1))
             if found:
-                yield pd.DataFrame(np.concatenate(found), columns=["src", "dst", "key", "members"])
+                yield pd.DataFrame(np.concatenate(found), columns=["src", "dst", "key", "members", "large"]).astype({"large": bool})
 
-    pairs = points.repartition("key").sortWithinPartitions("key").mapInPandas(search, "src bigint, dst bigint, key bigint, members bigint")
+    pairs = points.repartition("key").sortWithinPartitions("key").mapInPandas(search, "src bigint, dst bigint, key bigint, members bigint, large boolean")
     # Pairs that name the largest group in which they met share it with many others.
-    return pairs.groupBy("src", "dst").agg(F.max_by("key", F.struct("members", "key")).alias("key"))
+    return pairs.groupBy("src", "dst").agg(F.max_by("key", F.struct("members", "key")).alias("key"), F.first("large").alias("large"))
 
 
 def tables_of_pairs(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -321,11 +340,54 @@ def tables_of_pairs(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     hands = F.ceil(F.sum("n_shingles") / TABLE)
     hands = members.join(sizes.select("set_id", "n_shingles"), "set_id").groupBy("key").agg(hands.alias("hands"))
     table = F.xxhash64("key", *[F.pmod(F.xxhash64(c), F.col("hands")) for c in ("src", "dst")])
-    return pairs.join(hands, "key").select("src", "dst", table.alias("table"))
+    return pairs.join(hands, "key").select("src", "dst", "key", table.alias("table"))
+
+
+def compare_at_tables(pairs: DataFrame, sizes: DataFrame, sets: DataFrame, similar: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:
+    """Those of ``pairs`` (src, dst, key) for which ``similar`` holds, given the bytes that ``sets`` (set_id, held) has of each."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """At each table the sets come first, then the pairs."""
+        at, seated = None, {}
+        for batch in batches:
+            chosen = []
+            tables, sources, targets = (batch.column(c).to_pylist() for c in ("table", "src", "dst"))
+            for table, src, dst, held in zip(tables, sources, targets, batch.column("held")):
+                if table != at:
+                    at, seated = table, {}
+                if dst is None:
+                    seated[src] = np.frombuffer(held.as_buffer().to_pybytes(), np.uint8)
+                chosen.append(dst is not None and bool(similar(seated[src], seated[dst])))
+            yield batch.select(["src", "dst", "key"]).filter(pa.array(chosen, pa.bool_()))
+
+    pairs = keep(tables_of_pairs(pairs, sizes), "jaccard-tables")
+    seats = pairs.select("table", F.explode(F.array("src", "dst")).alias("set_id")).distinct()
+    seated = seats.join(sets, "set_id").select("table", F.col("set_id").alias("src"), F.lit(None).cast("bigint").alias("dst"), "held")
+    both = seated.unionByName(pairs, allowMissingColumns=True).repartition("table").sortWithinPartitions("table", F.col("dst").asc_nulls_first())
+    return both.mapInArrow(compare, "src bigint, dst bigint, key bigint")
+
+
+def rule_out_large(named: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs of large sets whose finer groups overlap too little.
+
+    Few groups bound the overlap of large sets badly, and their shingles take much more
+    room than these counts.
+    """
+
+    def may_be_similar(a: np.ndarray, b: np.ndarray) -> bool:
+        # Fewer groups of one set are sums of the other's.
+        groups = min(len(a), len(b))
+        a, b = (x if len(x) == groups else x.reshape(-1, groups).sum(axis=0) for x in (a, b))
+        return np.minimum(a, b).sum() >= overlap_needed(int(a.sum()), int(b.sum()), percent)
+
+    sets = named.where("finer IS NOT NULL").groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("finer").alias("held"))
+    left = compare_at_tables(pairs.where("large"), sets, sets.select("set_id", "held"), may_be_similar)
+    return keep(pairs.where("NOT large").select("src", "dst", "key").unionByName(left), "jaccard-left")
 
 
 def similar_pairs(docs: DataFrame, named: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs`` whose sets, taken again from the text of one document each, really are similar."""
+    pairs = rule_out_large(named, pairs, percent)
     asked = pairs.select(F.explode(F.array("src", "dst")).alias("set_id")).distinct()
     one = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
     asked = keep(one.join(asked, "set_id"), "jaccard-asked")
@@ -340,33 +402,16 @@ def similar_pairs(docs: DataFrame, named: DataFrame, pairs: DataFrame, width: in
             found = list(shingle_sets(batch.column("text"), width))
             names = [set_name(x) if len(x) else None for x in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(names, pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())], ["doc_id", "set_id", "hashes"]
+                [batch.column("doc_id"), pa.array(names, pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())], ["doc_id", "set_id", "held"]
             )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """At each table the sets come first, then the pairs."""
-        at, sets = None, {}
-        for batch in batches:
-            similar = []
-            tables, sources, targets = (batch.column(c).to_pylist() for c in ("table", "src", "dst"))
-            for table, src, dst, hashes in zip(tables, sources, targets, batch.column("hashes")):
-                if table != at:
-                    at, sets = table, {}
-                if dst is None:
-                    sets[src] = np.frombuffer(hashes.as_buffer().to_pybytes(), np.uint64)
-                    similar.append(False)
-                    continue
-                a, b = sets[src], sets[dst]
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                similar.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select(["src", "dst"]).filter(pa.array(similar, pa.bool_()))
+    def are_similar(a: np.ndarray, b: np.ndarray) -> bool:
+        a, b = a.view(np.uint64), b.view(np.uint64)
+        both = len(np.intersect1d(a, b, assume_unique=True))
+        return 100 * both >= percent * (len(a) + len(b) - both)
 
-    sets = docs.mapInArrow(take, "doc_id bigint, set_id bigint, hashes binary").join(asked, ["doc_id", "set_id"]).select("set_id", "hashes")
-    pairs = keep(tables_of_pairs(pairs, asked), "jaccard-tables")
-    seats = pairs.select("table", F.explode(F.array("src", "dst")).alias("set_id")).distinct()
-    seated = seats.join(sets, "set_id").select("table", F.col("set_id").alias("src"), F.lit(None).cast("bigint").alias("dst"), "hashes")
-    both = seated.unionByName(pairs, allowMissingColumns=True).repartition("table").sortWithinPartitions("table", F.col("dst").asc_nulls_first())
-    return both.mapInArrow(compare, "src bigint, dst bigint")
+    sets = docs.mapInArrow(take, "doc_id bigint, set_id bigint, held binary").join(asked, ["doc_id", "set_id"]).select("set_id", "held")
+    return compare_at_tables(pairs, asked, sets, are_similar).select("src", "dst")
 
 
 def link_to_centres(docs: DataFrame, named: DataFrame, places: DataFrame, counts: DataFrame, width: int, percent: int, crowd: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -402,7 +447,7 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85, crowd:
     """
     docs = docs.select("doc_id", "text").dropna(subset=["doc_id"])
     survey = keep(survey_sets(docs, width), "jaccard-survey")
-    named = survey.where("doc_id IS NOT NULL").select("doc_id", "n_shingles", "set_id")
+    named = survey.where("doc_id IS NOT NULL").select("doc_id", "n_shingles", "set_id", "finer")
     places = keep(meeting_places(rarest_shingles(docs, cell_counts(survey), width, percent, crowd), percent), "jaccard-places")
     counts = survey.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("counts").alias("counts"))
 

@@ -102,6 +102,19 @@ def test_copies_with_changes_of_their_own_keep_all_links(spark):
         assert len({component for component, _ in got.values()}) > 1
 
 
+def test_long_texts_with_a_common_passage_link_only_if_similar(spark):
+    # Invented words: long texts share a passage; some are copies with many changes.
+    rng = np.random.default_rng(3)
+    passage, rows = [f"p{i}" for i in range(60)], []
+    for doc_id in range(12):
+        words = [*passage, *(f"w{i}" for i in rng.integers(0, 9000, 2500 + 300 * doc_id))]
+        rows += [(doc_id, words), (100 + doc_id, [w if i % 140 else f"x{i}" for i, w in enumerate(words)]), (200 + doc_id, [w if i % 35 else f"y{i}" for i, w in enumerate(words)])]
+    texts = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    got = {r.doc_id: (r.component_id, r.n_shingles) for r in count_tree.similar_documents(texts).collect()}
+    assert got == linked_groups(texts)
+    assert got[101][0] == 1 and got[201][0] == 201
+
+
 def test_sets_of_different_parts_meet_in_groups_of_bounded_size(spark):
     parts = [0] * 90 + [1] * 25 + list(range(2, 32))
     points = spark.createDataFrame([(7, i, part) for i, part in enumerate(parts)] + [(8, 0, 0), (8, 95, 1), (9, 1, 0), (9, 2, 0)], "key long, set_id long, part long")
