@@ -23,10 +23,10 @@ NAMES = {
     "gfdl-1.2": "gfdl #1.2|gnu free documentation license #1.2",
     "gfdl-1.3": "gfdl #1.3|gnu free documentation license #1.3",
     "apache": "apache license|apache software license|apache licensed",
-    "apache-1.1": "apache 1 1|apache license #1.1|apache software license #1.1",
+    "apache-1.1": "apache license #1.1|apache software license #1.1",
     "apache-2.0": "apache 2 0|apache2 license|apache 2 license|apache license #2.0|apache software license #2.0|asl 2 0",
     "mit": "mit license|mit licensed|expat license|the mit license mit|mit x11 license|x11 license",
-    "mit-0": "mit 0|mit no attribution",
+    "mit-0": "mit no attribution",
     "bsd": "bsd license|bsd licensed|bsd style license|berkeley software distribution license",
     "0bsd": "0bsd|zero clause bsd|bsd zero clause license",
     "bsd-2-clause": "bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd license|freebsd license|bsd 2 clause license|2 clause bsd license",
@@ -36,8 +36,8 @@ NAMES = {
     "mpl-1.1": "mpl #1.1|mozilla public license #1.1",
     "mpl-2.0": "mpl #2.0|mozilla public license #2.0",
     "epl": "eclipse public license",
-    "epl-1.0": "epl 1 0|epl v1 0|eclipse public license #1.0",
-    "epl-2.0": "epl 2 0|epl v2 0|eclipse public license #2.0",
+    "epl-1.0": "epl v1 0|eclipse public license #1.0",
+    "epl-2.0": "epl v2 0|eclipse public license #2.0",
     "edl-1.0": "eclipse distribution license|eclipse distribution license #1.0",
     "eupl": "european union public license|eupl",
     "eupl-1.1": "eupl #1.1|european union public license #1.1",
@@ -45,49 +45,49 @@ NAMES = {
     "cddl": "common development and distribution license|cddl",
     "cddl-1.0": "cddl #1.0|common development and distribution license #1.0",
     "cddl-1.1": "cddl #1.1|common development and distribution license #1.1",
-    "cpl-1.0": "cpl 1 0|common public license|common public license #1.0",
+    "cpl-1.0": "common public license|common public license #1.0",
     "cpal-1.0": "cpal 1 0|common public attribution license|common public attribution license #1.0",
     "isc": "isc license|isc licensed",
     "zlib": "zlib license|zlib libpng license",
     "libpng": "libpng license|png reference library license",
-    "bsl-1.0": "bsl 1 0|boost license|boost software license|boost software license #1.0",
+    "bsl-1.0": "boost license|boost software license|boost software license #1.0",
     "busl-1.1": "busl 1 1|business source license|business source license #1.1",
     "sspl-1.0": "sspl 1 0|server side public license|server side public license #1.0",
     "elastic-2.0": "elastic license|elastic license #2.0",
     "artistic": "artistic license|perl license",
-    "artistic-1.0": "artistic 1 0|artistic license #1.0",
-    "artistic-2.0": "artistic 2 0|artistic license #2.0",
+    "artistic-1.0": "artistic license #1.0",
+    "artistic-2.0": "artistic license #2.0",
     "python": "python software foundation license|psf license|python license",
-    "psf-2.0": "psf 2 0|python software foundation license #2.0|psf license agreement",
+    "psf-2.0": "python software foundation license #2.0|psf license agreement",
     "php": "php license",
-    "php-3.01": "php 3 01|php license #3.01",
+    "php-3.01": "php license #3.01",
     "ruby": "ruby license",
     "unlicense": "unlicense",
     "wtfpl": "wtfpl|do what the fuck you want to public license",
     "ofl": "sil open font license|open font license",
-    "ofl-1.1": "ofl 1 1|sil open font license #1.1|open font license #1.1",
+    "ofl-1.1": "sil open font license #1.1|open font license #1.1",
     "odbl": "open database license|odbl",
     "odbl-1.0": "odbl #1.0|open database license #1.0",
     "odc-by": "open data commons attribution license|odc by",
     "pddl-1.0": "pddl 1 0|public domain dedication and license|open data commons public domain dedication",
     "osl": "open software license",
-    "osl-3.0": "osl 3 0|open software license #3.0",
+    "osl-3.0": "open software license #3.0",
     "afl": "academic free license",
-    "afl-3.0": "afl 3 0|academic free license #3.0",
-    "ecl-2.0": "ecl 2 0|educational community license|educational community license #2.0",
+    "afl-3.0": "academic free license #3.0",
+    "ecl-2.0": "educational community license|educational community license #2.0",
     "ms-pl": "ms pl|microsoft public license",
     "ms-rl": "ms rl|microsoft reciprocal license",
     "apsl": "apple public source license",
     "apsl-2.0": "apsl 2 0|apple public source license #2.0",
-    "ipl-1.0": "ipl 1 0|ibm public license|ibm public license #1.0",
+    "ipl-1.0": "ibm public license|ibm public license #1.0",
     "postgresql": "postgresql license|postgres license",
     "openssl": "openssl license|ssleay license",
     "curl": "curl license",
     "ncsa": "ncsa open source license|university of illinois open source license",
-    "upl-1.0": "upl 1 0|universal permissive license|universal permissive license #1.0",
-    "zpl-2.1": "zpl 2 1|zope public license|zope public license #2.1",
+    "upl-1.0": "universal permissive license|universal permissive license #1.0",
+    "zpl-2.1": "zope public license|zope public license #2.1",
     "lppl-1.3c": "lppl 1 3c|latex project public license|latex project public license #1.3c",
-    "qpl-1.0": "qpl 1 0|q public license|q public license #1.0",
+    "qpl-1.0": "q public license|q public license #1.0",
     "cecill": "cecill|cecill license|cecill free software license",
     "cecill-2.1": "cecill #2.1",
     "cecill-b": "cecill b",
@@ -110,10 +110,12 @@ for _kind, _name in {
     for _version in ("2.0", "2.5", "3.0", "4.0"):
         NAMES[f"{_kind}-{_version}"] = f"{_kind.replace('-', ' ')} #{_version}|creative commons {_name} #{_version}|creative commons {_name} {_version.replace('.', ' ')} international"
 
-# Identifiers that are also ordinary words or names: they count only where a license is named.
+# Identifiers that are also ordinary words, names or scores of a league: they count only where a license is named.
 TAGS = {
     "mit": "mit|expat|x11", "isc": "isc", "zlib": "zlib", "libpng": "libpng", "apache": "apache", "bsd": "bsd", "php": "php", "ruby": "ruby",
-    "artistic": "artistic", "python": "python", "psf-2.0": "python 2 0", "postgresql": "postgresql", "openssl": "openssl", "curl": "curl", "ncsa": "ncsa", "mpl": "mpl", "epl": "epl",
+    "artistic": "artistic", "python": "python", "psf-2.0": "python 2 0|psf 2 0", "postgresql": "postgresql", "openssl": "openssl", "curl": "curl", "ncsa": "ncsa", "mpl": "mpl", "epl": "epl",
+    "mit-0": "mit 0", "epl-1.0": "epl 1 0", "epl-2.0": "epl 2 0", "afl-3.0": "afl 3 0", "osl-3.0": "osl 3 0", "ecl-2.0": "ecl 2 0", "bsl-1.0": "bsl 1 0", "cpl-1.0": "cpl 1 0", "ipl-1.0": "ipl 1 0",
+    "upl-1.0": "upl 1 0", "qpl-1.0": "qpl 1 0", "zpl-2.1": "zpl 2 1", "ofl-1.1": "ofl 1 1", "artistic-1.0": "artistic 1 0", "artistic-2.0": "artistic 2 0", "php-3.01": "php 3 01", "apache-1.1": "apache 1 1",
 }
 
 # Sentences of the license texts and of the notices that they ask for.
