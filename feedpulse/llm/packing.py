@@ -94,6 +94,38 @@ def best_fit(sizes: list[int], order: list[int], capacity: int, bins: list[list[
     return opened.all()
 
 
+def fill_in_turn(sizes: list[int], capacity: int) -> list[list[int]]:
+    """Fill one bin after the other: with the largest piece left, then with the one or two others that fill it best."""
+    left: list[list[int]] = [[] for _ in range(capacity + 1)]
+    for item, size in enumerate(sizes):
+        left[size].append(item)
+    mask = sum(1 << size for size, items in enumerate(left) if items)
+
+    def largest(most: int) -> int:
+        """The greatest length of at most ``most`` that a piece still has, or -1."""
+        return (mask & ((2 << most) - 1)).bit_length() - 1
+
+    bins = []
+    while mask:
+        members: list[int] = []
+        space = capacity
+        while (size := largest(space)) > 0:
+            chosen, first = [size], size
+            # Where two pieces could fill the rest, look for the fullest two.
+            while members and size < space <= 2 * size and 2 * first > sum(chosen) < space:
+                second = largest(min(first - (len(left[first]) == 1), space - first))
+                if second > 0 and first + second > sum(chosen):
+                    chosen = [first, second]
+                first = largest(first - 1)
+            for size in chosen:
+                members.append(left[size].pop())
+                space -= size
+                if not left[size]:
+                    mask ^= 1 << size
+        bins.append(members)
+    return bins
+
+
 def cross(one: list[list[int]], other: list[list[int]], sizes: list[int], capacity: int, rng: np.random.Generator) -> list[list[int]]:
     """Inject well-filled bins of ``other`` into ``one``; best-fit the pieces of the bins they break."""
     filled = [b for b in other if sum(sizes[i] for i in b) >= 0.995 * capacity]
@@ -131,7 +163,7 @@ def as_numbers(bins: list[list[int]], n: int) -> np.ndarray:
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 4096, block_size: int = 20_000, islands: int = 3, epochs: int = 2, children: int = 2
+    pieces: DataFrame, capacity: int = 4096, block_size: int = 20_000, islands: int = 4, epochs: int = 2, children: int = 2
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, gapless from 0 in each sequence, to every row of ``pieces``.
 
@@ -156,9 +188,15 @@ def pack_pieces(
         piece_ids, sizes = rows["piece_id"].to_numpy(), rows["length"].to_numpy()
         packed: list[tuple] = []
         for island in range(islands):
-            # The first island begins with exact best fit decreasing, the others with blurred orders.
-            blur = np.random.default_rng(island).uniform(1 - 0.1 * island, 1, len(sizes))
-            bins = best_fit(sizes.tolist(), np.argsort(-sizes * blur, kind="stable").tolist(), capacity)
+            # The first island begins with exact best fit decreasing, the last with full bins, the others with blurred orders.
+            if 0 < island == islands - 1:
+                bins = fill_in_turn(sizes.tolist(), capacity)
+            else:
+                blur = np.random.default_rng(island).uniform(1 - 0.1 * island, 1, len(sizes))
+                bins = best_fit(sizes.tolist(), np.argsort(-sizes * blur, kind="stable").tolist(), capacity)
+            if len(bins) == -(-sizes.sum() // capacity):
+                # No packing has fewer bins, so there is nothing to breed.
+                return pd.DataFrame([(rows["block"].iloc[0], island, piece_ids, sizes, as_numbers(bins, len(sizes)))], columns=columns)
             packed += on_islands(rows["block"].iloc[0], island, piece_ids, sizes, as_numbers(bins, len(sizes)))
         return pd.DataFrame(packed, columns=columns)
 
@@ -166,10 +204,13 @@ def pack_pieces(
         rng = np.random.default_rng([int(k) for k in key])
         epoch, block, island = key
         sizes = np.asarray(rows["sizes"].iloc[0]).tolist()
+        least = -(-sum(sizes) // capacity)
+        if (rows["bins"].map(max) + 1).min() == least:
+            return rows.loc[[rows["bins"].map(max).idxmin()], columns]
         people = [as_bins(np.asarray(bins)) for bins in rows["bins"]]
         for child in range(children + 1):
             people = sorted(people, key=lambda bins: fitness(bins, sizes), reverse=True)[: len(rows)]
-            if child == children or len(people[0]) == -(-sum(sizes) // capacity):
+            if child == children or len(people[0]) == least:
                 break
             people.append(cross(people[0], people[-1], sizes, capacity, rng))
         return pd.DataFrame(on_islands(block, island, rows["piece_ids"].iloc[0], sizes, as_numbers(people[0], len(sizes))), columns=columns)
