@@ -35,7 +35,8 @@ def padded(words: Column) -> Column:
 def sign_items(items: DataFrame, width: int, threshold: float) -> DataFrame:
     """Signatures of ``items`` (item_id, text): one row per hash, with the item's padded shingles.
 
-    Items with the same words are one, named by the smallest id, with all ids listed.
+    Items with the same words are one, with the smallest id and a list of all. Its ``item``
+    is a hash of the words, so items without an id are found too.
     """
     words = items.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") >= width)
     same = words.groupBy("words").agg(F.min("item_id").alias("item_id"), F.array_sort(F.collect_set("item_id")).alias("item_ids"))
@@ -43,10 +44,10 @@ def sign_items(items: DataFrame, width: int, threshold: float) -> DataFrame:
         F.transform(F.sequence(F.lit(1), F.size("words") - width + 1), lambda i: padded(F.slice("words", i, width)))
     )
     hashes = F.array_sort(F.array_distinct(shingle_hashes(F.col("words"), width)))
-    sized = same.select("item_id", "item_ids", shingles.alias("shingles"), hashes.alias("hashes"))
+    sized = same.select(F.xxhash64("words").alias("item"), "item_id", "item_ids", shingles.alias("shingles"), hashes.alias("hashes"))
     # Whoever holds ceil(threshold * n) of n shingles lacks at most the rest, so one more than the rest always hits.
     enough = F.size("hashes") - F.ceil(F.size("hashes") * F.lit(threshold)).cast("int") + 1
-    return sized.select("item_id", "item_ids", "shingles", F.explode(F.slice("hashes", F.lit(1), enough)).alias("hash"))
+    return sized.select("item", "item_id", "item_ids", "shingles", F.explode(F.slice("hashes", F.lit(1), enough)).alias("hash"))
 
 
 def find_contained_items(docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -65,23 +66,28 @@ def find_contained_items(docs: DataFrame, items: DataFrame, width: int = 5, thre
     # The signatures are a stored table: Spark knows their size and broadcasts them only if
     # they are small. The same holds for the pairs found.
     probes = hashes.where(F.col("hash") <= largest)
-    pairs = keep(probes.join(signatures.select("hash", "item_id"), "hash").select("doc_id", "item_id").distinct(), "containment-pairs")
+    pairs = keep(probes.join(signatures.select("hash", "item"), "hash").select("doc_id", "item").distinct(), "containment-pairs")
 
-    wanted = signatures.select("item_id", "item_ids", "shingles").distinct()
+    wanted = signatures.select("item", "item_id", "item_ids", "shingles").distinct()
     texts = docs.select(F.col("doc_id").alias("id"), "text")
-    found = pairs.join(texts, F.col("doc_id").eqNullSafe(F.col("id"))).select("doc_id", "item_id", padded(words_of(F.col("text"))).alias("words"))
+    found = pairs.join(texts, F.col("doc_id").eqNullSafe(F.col("id"))).select("doc_id", "item", padded(words_of(F.col("text"))).alias("words"))
     shared = F.size(F.filter("shingles", lambda s: F.contains(F.col("words"), s)))
     return (
-        found.join(wanted, "item_id")
-        .select("doc_id", "item_id", "item_ids", F.size("shingles").alias("n_shingles"), shared.alias("shared"))
-        .groupBy("doc_id", "item_id", "item_ids", "n_shingles")
+        found.join(wanted, "item")
+        .select("doc_id", "item", "item_id", "item_ids", F.size("shingles").alias("n_shingles"), shared.alias("shared"))
+        .groupBy("doc_id", "item", "item_id", "item_ids", "n_shingles")
         .agg(F.max("shared").alias("shared"))
+        .drop("item")
         .where(F.col("shared") >= F.lit(threshold) * F.col("n_shingles"))
         .withColumn("containment", F.col("shared") / F.col("n_shingles"))
     )
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in no pair of :func:`find_contained_items`."""
-    leaks = find_contained_items(docs, items, width, threshold).select("doc_id").distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+    """The rows of ``docs`` whose own text holds no item, as :func:`find_contained_items` judges it.
+
+    Ids play no part, so neither rows without one nor rows that repeat one decide for each other.
+    """
+    name = F.xxhash64("text")
+    leaks = find_contained_items(docs.select(name.alias("doc_id"), "text"), items, width, threshold).select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, name == F.col("leak"), "left_anti")

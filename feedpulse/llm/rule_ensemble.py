@@ -36,8 +36,8 @@ class RuleEnsemble(NamedTuple):
         return 1 / (1 + F.exp(-total))
 
 
-def text_statistics(docs: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Statistics of the whole texts of ``docs`` (doc_id, text), and their names.
+def text_statistics(docs: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> tuple[DataFrame, list[str]]:
+    """Statistics of the whole texts of ``docs`` behind its columns ``keys``, and their names.
 
     Null texts count as empty; every statistic of an empty text is 0.
     """
@@ -58,9 +58,9 @@ def text_statistics(docs: DataFrame) -> tuple[DataFrame, list[str]]:
         "distinct_lines": F.size(F.array_distinct("lines")) / F.size("lines"),
         "line_words": F.log1p(F.size("words") / F.size("lines")),
     }
-    split = docs.select("doc_id", text.alias("text")).select("*", F.split("text", r"\s+").alias("words"), F.split("text", "\n").alias("lines"))
+    split = docs.select(*keys, text.alias("text")).select("*", F.split("text", r"\s+").alias("words"), F.split("text", "\n").alias("lines"))
     stats = [F.when(chars > 0, value).otherwise(0.0).cast("double").alias(name) for name, value in statistics.items()]
-    return split.select("doc_id", *stats), list(statistics)
+    return split.select(*keys, *stats), list(statistics)
 
 
 def tree_rules(model, statistics: list[str]) -> list[Rule]:
