@@ -34,6 +34,8 @@ SKETCH_PART = 1 << 14
 CROWD = 4096
 # Shingles that are held in memory at a time to compare sets.
 TABLE = 4_000_000
+# Sets of one group that are compared in one task at a time, so that stars around one set spread too.
+SEATS = 1024
 SURVEY = "doc_id bigint, n_shingles bigint, set_id bigint, counts binary, finer binary, part int, cells array<bigint>"
 
 
@@ -333,11 +335,12 @@ def candidate_pairs(points: DataFrame, percent: int, every: bool) -> DataFrame:
 def tables_of_pairs(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     """Give each pair a ``table`` at which its sets meet, so that a set comes once for many pairs.
 
-    Pairs that met at one key share a table. If its sets have more than ``TABLE`` shingles
-    in all, they are dealt into hands, and every two hands have a table.
+    Pairs that met at one key share a table. If its sets are more than ``SEATS`` or have
+    more than ``TABLE`` shingles in all, they are dealt into hands, and every two hands have
+    a table.
     """
     members = pairs.select("key", F.explode(F.array("src", "dst")).alias("set_id")).distinct()
-    hands = F.ceil(F.sum("n_shingles") / TABLE)
+    hands = F.greatest(F.ceil(F.sum("n_shingles") / TABLE), F.ceil(F.count("*") / SEATS))
     hands = members.join(sizes.select("set_id", "n_shingles"), "set_id").groupBy("key").agg(hands.alias("hands"))
     table = F.xxhash64("key", *[F.pmod(F.xxhash64(c), F.col("hands")) for c in ("src", "dst")])
     return pairs.join(hands, "key").select("src", "dst", "key", table.alias("table"))

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import os
+import re
 import tempfile
 import zlib
 
@@ -66,6 +67,16 @@ def test_packing_places_every_piece_once_without_gaps(spark, docs, vocabulary, e
     assert packing.pack_documents(docs.limit(0), vocabulary).count() == 0
 
 
+def test_packing_nearly_reaches_the_least_number_of_sequences(spark):
+    # Made-up lengths of which only two or three fit into a sequence; 1,554 sequences would be full.
+    rng = np.random.default_rng(1)
+    rng.integers(900, 2000, 4000)
+    rows = [(i, 0, int(n), i) for i, n in enumerate(rng.integers(600, 2600, 4000))]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long, piece_id long")
+    placed = packing.pack_pieces(pieces).groupBy("sequence_id").agg(F.sum("length").alias("filled"), F.count("*").alias("n")).collect()
+    assert len(placed) <= 1555 and sum(r.n for r in placed) == 4000 and max(r.filled for r in placed) <= 4096
+
+
 def linked_groups(docs):
     """Smallest reachable id and number of four-word shingles per document, by comparing all pairs."""
     sets = {}
@@ -218,6 +229,23 @@ def test_license_identifiers_versions_and_texts(spark):
     assert [r for i, r in enumerate(rules) if r.label not in found[i]] == []
 
 
+def test_scores_and_ordinary_words_are_no_licenses(spark):
+    texts = ["Sieg mit 0,5 Punkten", "EPL: 1-0 win", "AFL 3-0 start", "CPL 1-0, IPL 1-0"]
+    assert {r.labels for r in license_rules.license_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()} == {""}
+
+
+def test_base_phrases_match_a_plain_search(spark):
+    rng = np.random.default_rng(4)
+    words = ["gnu", "GENERAL", "public", "license", "apache", "mit", "cc", "by", "é", "2"]
+    texts = ["".join(w + rng.choice([" ", "-", ".\n", ""], p=[0.6, 0.2, 0.15, 0.05]) for w in rng.choice(words, n)) for n in rng.integers(0, 400, 60)]
+    got = {r.doc_id: tuple(r)[1:6] for r in license_rules.license_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        base = [(at, label) for phrase, label in license_rules.BASE_PHRASES.items() for at in range(len(found)) if found[at : at + phrase.count(" ") + 1] == phrase.split()]
+        starts = [at for at, _ in base]
+        assert got[i] == (len(found), len(base), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in base})))
+
+
 def test_quality_rules_learn_from_labels(spark, sf001):
     documents, labels = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("documents", "labels"))
     statistics, names = rule_ensemble.text_statistics(documents)
