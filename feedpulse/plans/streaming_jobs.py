@@ -20,7 +20,7 @@ from feedpulse.session import new_workspace
 from feedpulse.sources.schemas import FEED_ACTIONS_SCHEMA, MESSAGE_ACTIONS_SCHEMA, METRIC_POINTS_SCHEMA
 from feedpulse.streaming import daily, intervals, metric_points
 from feedpulse.streaming.alerts import AlertState, judge_closed
-from feedpulse.streaming.runtime import DEFAULT_LATENESS, read_stream, run_to_end
+from feedpulse.streaming.runtime import read_stream, run_to_end
 
 LATENESS = dt.timedelta(days=4)
 
@@ -33,8 +33,8 @@ def _messages(spark, tables_dir):
     return read_stream(spark, tables_dir, "message_actions", MESSAGE_ACTIONS_SCHEMA)
 
 
-def streaming_interval_metrics(spark: SparkSession, tables_dir: str, out_dir: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    run_to_end(intervals.start_interval_metrics(_feed(spark, tables_dir), _messages(spark, tables_dir), out_dir, lateness))
+def streaming_interval_metrics(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    run_to_end([intervals.start_interval_metrics(_feed(spark, tables_dir), _messages(spark, tables_dir), out_dir)])
     return intervals.read_interval_metrics(spark, out_dir)
 
 

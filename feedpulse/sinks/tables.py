@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 
 from feedpulse.session import ensure_checkpoint_dir
 
+# Rows that one task groups and writes; a task's memory depends on this, not on the table's size.
+ROWS_PER_TASK = 500_000
+
 
 class TableCheckError(RuntimeError):
     """A table read back after a write does not hold what was written."""
@@ -135,6 +138,15 @@ def replace_partitions(
     return written
 
 
+def spread(rows: DataFrame, columns: Sequence[str], total: int) -> DataFrame:
+    """``rows`` dealt to tasks by ranges of ``columns``, about ``ROWS_PER_TASK`` to each of them.
+
+    With a table's partition columns first, a large partition is written by many tasks
+    and each task still writes to few partitions. ``total`` is the number of rows.
+    """
+    return rows.repartitionByRange(max(1, -(-total // ROWS_PER_TASK)), *columns)
+
+
 def merge_keyed(
     updates: DataFrame,
     path: str,
@@ -143,51 +155,50 @@ def merge_keyed(
     partition_by: Sequence[str],
     combine: Callable[[str], F.Column],
     value_columns: Sequence[str],
+    cache: bool = True,
 ) -> None:
     """Upsert ``updates`` into the keyed table at ``path``.
 
     Only the partitions that ``updates`` touches are rewritten: their current rows
     and the updates are grouped by key and combined with ``combine(column)`` (for
-    example ``F.max``). With an idempotent ``combine`` such as ``min`` or ``max``,
-    replaying the same updates changes nothing. The partition values touched are
-    few by construction (dates, hash buckets), so they are listed on the driver
-    and prune the table read statically.
+    example ``F.max``), so ``updates`` may hold a key many times. With an idempotent
+    ``combine`` such as ``min`` or ``max``, replaying the same updates changes nothing.
+    The partition values touched are few by construction (dates, hash buckets), so they
+    are listed on the driver and prune the table read statically.
+
+    ``updates`` are evaluated several times. They are cached for that, unless ``cache`` is
+    off, which is faster for rows that come straight from files.
     """
     spark = updates.sparkSession
     ensure_table(spark, path, schema, partition_by)
-    group_cols = [*keys, *[p for p in partition_by if p not in keys]]
-
-    def reduced(rows: DataFrame) -> DataFrame:
-        # Partitioning by the table's partition columns also satisfies the grouping,
-        # so this is one shuffle, and each table partition is written by one task
-        # (one file) instead of a file from every task.
-        return (
-            rows.repartition(*partition_by)
+    group_cols = [*partition_by, *[k for k in keys if k not in partition_by]]
+    updates = updates.select(*schema.fieldNames())
+    if cache:
+        updates.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes = [tuple(r) for r in updates.groupBy(*partition_by).count().collect()]
+        if not sizes:
+            return
+        touched, total = [s[:-1] for s in sizes], sum(s[-1] for s in sizes)
+        present = existing_partitions(spark, path, partition_by[0]) if len(partition_by) == 1 else None
+        only_new = present is not None and not any(str(t[0]) in present for t in touched)
+        rows = updates
+        if not only_new:
+            current = read_table(spark, path, schema).where(_partition_filter(partition_by, touched))
+            rows, total = current.unionByName(updates), total + current.count()
+        # The ranges keep equal keys together, so grouping needs no further shuffle.
+        merged = (
+            spread(rows, group_cols, total)
             .groupBy(*group_cols)
             .agg(*[combine(c).alias(c) for c in value_columns])
             .select(*schema.fieldNames())
         )
-
-    present = existing_partitions(spark, path, partition_by[0]) if len(partition_by) == 1 else None
-    if present is not None and not present:
-        # An empty table: the reduced updates are the table, written in one pass.
-        replace_partitions(reduced(updates.select(*schema.fieldNames())), path, partition_by, schema, check=True)
-        return
-    updates = updates.select(*schema.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = [tuple(r) for r in updates.select(*partition_by).distinct().collect()]
-        if not touched:
-            return
-        if present is not None and not any(str(t[0]) in present for t in touched):
-            # Only new partitions: nothing to merge with.
-            replace_partitions(reduced(updates), path, partition_by, schema, check=True)
-            return
-        current = read_table(spark, path, schema).where(_partition_filter(partition_by, touched))
-        merged = reduced(current.unionByName(updates))
-        # The merged partitions are computed from the table itself; cut the lineage
-        # so that the overwrite does not read the files it is replacing.
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
+        if not only_new:
+            # The merged partitions are computed from the table itself; cut the lineage
+            # so that the overwrite does not read the files it is replacing.
+            ensure_checkpoint_dir(spark)
+            merged = merged.checkpoint(eager=True)
         replace_partitions(merged, path, partition_by, schema, check=True)
     finally:
-        updates.unpersist()
+        if cache:
+            updates.unpersist()

@@ -79,14 +79,22 @@ def test_interval_stream_counts_rows_almost_four_days_late_and_a_lagging_log(spa
         def stream(schema, name):
             return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(os.path.join(work, name))
 
-        run_to_end(intervals.start_interval_metrics(
+        run_to_end([intervals.start_interval_metrics(
             stream(FEED_ACTIONS_SCHEMA, "feed"), stream(MESSAGE_ACTIONS_SCHEMA, "messages"), os.path.join(work, "out")
-        ))
+        )])
     expected = I.interval_metrics_history(feed_df(spark, sum(feed_rows, [])), messages_df(spark, sum(message_rows, [])))
     got = intervals.read_interval_metrics(spark, os.path.join(work, "out"))
     assert _sorted(got) == _sorted(expected) and got.count() == 2
 
 
+def test_interval_stream_keeps_users_in_its_table_not_in_memory(spark, sf0001):
+    feed = read_stream(spark, sf0001, "feed_actions", FEED_ACTIONS_SCHEMA)
+    messages = read_stream(spark, sf0001, "message_actions", MESSAGE_ACTIONS_SCHEMA)
+    query = intervals.start_interval_metrics(feed, messages, tempfile.mkdtemp(prefix="stream-state-") + "/out")
+    run_to_end([query])
+    assert query.lastProgress["numInputRows"] > 0 and not query.lastProgress["stateOperators"]
+
+
 @pytest.fixture(scope="module")
 def split_logs(sf0001):
     work = tempfile.mkdtemp(prefix="stream-logs-")
