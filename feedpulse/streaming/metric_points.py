@@ -26,14 +26,10 @@ def start_metric_points_upsert(points_stream: DataFrame, out_dir: str, available
     ensure_table(spark, table_path, SERIES_SCHEMA, ["event_date"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        reduced = (
-            batch.groupBy(*SERIES_KEYS)
-            .agg(F.max(F.when(~F.isnan("value"), F.col("value"))).alias("value"))
-            .withColumn("event_date", F.to_date("ts"))
+        points = batch.select(
+            *SERIES_KEYS, F.when(~F.isnan("value"), F.col("value")).alias("value"), F.to_date("ts").alias("event_date")
         )
-        merge_keyed(reduced, table_path, SERIES_SCHEMA, SERIES_KEYS, ["event_date"], F.max, ["value"])
+        merge_keyed(points, table_path, SERIES_SCHEMA, SERIES_KEYS, ["event_date"], F.max, ["value"], cache=False)
 
     writer = (
         points_stream.writeStream.outputMode("append")

@@ -66,8 +66,6 @@ def upsert_stream(
     values = [c for c in schema.fieldNames() if c not in keys and c not in partition_by]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         merge_keyed(batch, table_path, schema, keys, partition_by, combine, values)
 
     writer = updates.writeStream.outputMode(output_mode).foreachBatch(merge).option("checkpointLocation", checkpoint)

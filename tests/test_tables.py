@@ -1,9 +1,11 @@
 """Partitioned slice table writes and validating ingest."""
 
+import glob
 import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedpulse.plans.daily_etl import (
     backfill_slices,
@@ -15,6 +17,7 @@ from feedpulse.plans.daily_etl import (
     write_daily_slices,
 )
 from feedpulse.operators.activity import user_profiles
+from feedpulse.sinks import tables
 from feedpulse.sources.ingest import ingest_feed_actions, ingest_message_actions, ingest_metric_points
 from feedpulse.sources.tables import read_feed_actions, read_message_actions, read_metric_points
 from tests.fixtures import FEED_ROWS, feed_df, messages_df
@@ -137,3 +140,14 @@ def test_registered_slice_table_reads_by_name(spark):
     named = spark.table("slices_for_test").where("event_date = DATE'2024-01-09'")
     assert named.count() == read_slices(spark, table).count() > 0
     spark.sql("DROP TABLE slices_for_test")
+
+
+def test_a_large_date_is_merged_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 50)
+    path = os.path.join(tempfile.mkdtemp(prefix="large-date-"), "t")
+    schema = T.StructType.fromDDL("id bigint, v bigint, date date")
+    for high in (1, 0):
+        rows = spark.range(400).select((F.col("id") % 200).alias("id"), (F.col("id") + high).alias("v"), F.lit("2024-01-01").cast("date").alias("date"))
+        tables.merge_keyed(rows, path, schema, ["id"], ["date"], F.max, ["v"], cache=bool(high))
+        assert len(glob.glob(os.path.join(path, "date=2024-01-01", "*.parquet"))) > 2
+    assert sorted((r["id"], r["v"]) for r in tables.read_table(spark, path, schema).collect()) == [(i, i + 201) for i in range(200)]
