@@ -9,6 +9,7 @@ import pytest
 from feedpulse.operators import detectors as D
 from feedpulse.operators import intervals as I
 from feedpulse.operators import kpis as K
+from feedpulse.sinks import tables
 from feedpulse.sources.ingest import dedup_metric_points
 from feedpulse.sources.schemas import FEED_ACTIONS_SCHEMA, MESSAGE_ACTIONS_SCHEMA, METRIC_POINTS_SCHEMA
 from feedpulse.sources.tables import read_feed_actions, read_message_actions, read_metric_points
@@ -138,6 +139,15 @@ def test_stream_interval_metrics_after_restart_equal_batch(spark, sf0001, split_
 
 
 def test_stream_segment_alerts_after_restart_equal_the_batch_replay(spark, sf0001, split_logs):
+    _check_segment_alerts(spark, sf0001, split_logs)
+
+
+def test_stream_segment_alerts_are_the_same_when_many_tasks_merge_a_date(spark, sf0001, split_logs, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 500)
+    _check_segment_alerts(spark, sf0001, split_logs)
+
+
+def _check_segment_alerts(spark, sf0001, split_logs):
     result = _run_in_two_steps(
         spark, split_logs, ["metric_points"],
         lambda d, out, drain: streaming_jobs.streaming_segment_alerts(spark, d, out, drain=drain),
