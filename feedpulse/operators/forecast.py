@@ -17,9 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def _slot() -> F.Column:
     """Quarter hour of the day, 0 to 95."""
     return ((F.hour("ts") * 60 + F.minute("ts")) / 15).cast("int")
@@ -32,26 +33,23 @@ def _weekday() -> F.Column:
 def fit_seasonal(series: DataFrame, keys: Sequence[str] = ("metric", "segment")) -> tuple[DataFrame, DataFrame]:
     """Fit the slot levels (with residual spread) and weekday factors of each series."""
     keys = list(keys)
-    rows = series.where(F.col("value").isNotNull()).select(*keys, "ts", "value", _slot().alias("slot"), _weekday().alias("weekday"))
-    means = rows.groupBy(*keys).agg(F.avg("value").alias("series_mean"))
-    weekday = (
-        rows.groupBy(*keys, "weekday")
-        .agg(F.avg("value").alias("weekday_mean"))
-        .join(means, keys)
-        .select(
-            *keys,
-            "weekday",
-            F.coalesce(F.try_divide(F.col("weekday_mean"), F.col("series_mean")), F.lit(1.0)).alias("weekday_factor"),
-        )
-    )
-    levels = rows.groupBy(*keys, "slot").agg(F.percentile("value", 0.5).alias("slot_level"))
+
+    def over(*more: str):
+        return Window.partitionBy(*keys, *more)
+
+    # Windows within a series: its rows are shuffled once and never joined with their own averages.
+    factor = F.coalesce(F.try_divide(F.avg("value").over(over("weekday")), F.avg("value").over(over())), F.lit(1.0))
     fitted = (
-        rows.join(levels, [*keys, "slot"])
-        .join(weekday, [*keys, "weekday"])
+        series.where(F.col("value").isNotNull())
+        .select(*keys, "value", _slot().alias("slot"), _weekday().alias("weekday"))
+                .withColumn("weekday_factor", factor)
+        .withColumn("slot_level", F.percentile("value", 0.5).over(over("slot")))
         .withColumn("residual", F.col("value") - F.col("slot_level") * F.col("weekday_factor"))
     )
-    spread = fitted.groupBy(*keys, "slot").agg(F.coalesce(F.stddev_samp("residual"), F.lit(0.0)).alias("residual_sd"))
-    return levels.join(spread, [*keys, "slot"]), weekday
+    levels = fitted.groupBy(*keys, "slot").agg(
+        F.first("slot_level").alias("slot_level"), F.coalesce(F.stddev_samp("residual"), F.lit(0.0)).alias("residual_sd")
+    )
+    return levels, fitted.groupBy(*keys, "weekday").agg(F.first("weekday_factor").alias("weekday_factor"))
 
 
 def forecast_buckets(
