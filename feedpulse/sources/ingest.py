@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.functions.columns import QUARTER_HOUR_SECONDS, utc_date
-from feedpulse.sinks.tables import ensure_table, merge_keyed, read_table
+from feedpulse.functions.rows import deal
+from feedpulse.sinks.tables import ensure_table, merge_keyed, read_table, spread
 from feedpulse.sources.schemas import (
     FEED_ACTIONS_SCHEMA,
     INTERVAL_METRICS,
@@ -179,11 +180,6 @@ def ingest_metric_points(raw: DataFrame, out_dir: str, metrics=INTERVAL_METRICS,
         .partitionBy("event_date", "load_id")
         .parquet(quarantine_dir)
     )
-    good = (
-        classified.where(F.col("reason").isNull())
-        .groupBy(*SERIES_KEYS)
-        .agg(F.max("value").alias("value"))
-        .withColumn("event_date", utc_date("ts"))
-    )
-    merge_keyed(good, series_dir, SERIES_SCHEMA, SERIES_KEYS, ["event_date"], F.max, ["value"])
+    good = classified.where(F.col("reason").isNull()).withColumn("event_date", utc_date("ts"))
+    merge_keyed(good, series_dir, SERIES_SCHEMA, SERIES_KEYS, ["event_date"], F.max, ["value"], cache=False)
     return read_table(spark, series_dir, SERIES_SCHEMA).drop("event_date")
