@@ -93,7 +93,8 @@ def _split_write(
     """
     rows = rows.select(*schema.fieldNames())
     load_id = load_id or load_name(rows)
-    classified = rows.select(
+    # Dealt by time, a task writes to few dates and sorts few rows, however large the files read are.
+    classified = spread(rows, [time_col], rows.count()).select(
         *schema.fieldNames(),
         reason.alias("reason"),
         utc_date(time_col).alias("event_date"),
