@@ -155,8 +155,13 @@ SERIES_KEYS = ("metric", "segment", "ts")
 
 
 def dedup_metric_points(points: DataFrame) -> DataFrame:
-    """One row per (metric, segment, ts): the largest non-NULL value and the raw point count."""
-    return points.groupBy(*SERIES_KEYS).agg(
+    """One row per (metric, segment, ts): the largest non-NULL value and the raw point count.
+
+    Points repeat seldom, so they are dealt by series before they are grouped: combining them
+    where they are read would hold nearly every point of a file in memory. What follows by
+    series, such as a window, needs no further shuffle.
+    """
+    return deal(points, "metric", "segment").groupBy(*SERIES_KEYS).agg(
         F.max(F.when(~F.isnan("value"), F.col("value"))).alias("value"),
         F.count(F.lit(1)).alias("points"),
     )
