@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import as_date, count_action, in_days, safe_ratio, utc_date
+from feedpulse.functions.rows import deal
 
 
 def _window_days(as_of, days: int) -> tuple[dt.date, dt.date]:
@@ -363,9 +364,10 @@ def event_duplicates(log: DataFrame, name: str) -> DataFrame:
     """Per UTC date of one log: rows, distinct rows and exact repeats.
 
     Rows are grouped by all their columns (NULLs equal) to find copies; the
-    per-row-group counts are then summed per date.
+    per-row-group counts are then summed per date. Copies are few, so rows are dealt
+    by their columns before they are grouped, not combined where they are read.
     """
-    copies = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies"))
+    copies = deal(log, *log.columns).groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies"))
     return copies.groupBy(utc_date("time").alias("date")).agg(
         F.sum("copies").cast("long").alias("rows"),
         F.count(F.lit(1)).cast("long").alias("distinct_rows"),
