@@ -308,14 +308,22 @@ def source_cohort_retention(feed: DataFrame, max_offset: int = 7) -> DataFrame:
 
 
 def post_daily_engagement(feed: DataFrame) -> DataFrame:
-    """Views, likes, distinct viewers and CTR per (date, post)."""
+    """Views, likes, distinct viewers and CTR per (date, post).
+
+    Rows are counted per user first. They are dealt by user and post before that, as few
+    of them combine where they are read; a hot post is still spread over many tasks.
+    """
+    users = ["date", "post_id", "user_id"]
+    rows = feed.where(F.col("post_id").isNotNull()).select(utc_date("time").alias("date"), "post_id", "user_id", "action")
     return (
-        feed.where(F.col("post_id").isNotNull())
-        .groupBy(utc_date("time").alias("date"), "post_id")
+        deal(rows, *users)
+        .groupBy(*users)
+        .agg(count_action("view").alias("views"), count_action("like").alias("likes"))
+        .groupBy("date", "post_id")
         .agg(
-            count_action("view").alias("views"),
-            count_action("like").alias("likes"),
-            F.count_distinct(F.when(F.col("action") == "view", F.col("user_id"))).alias("viewers"),
+            F.sum("views").alias("views"),
+            F.sum("likes").alias("likes"),
+            F.count_if((F.col("views") > 0) & F.col("user_id").isNotNull()).alias("viewers"),
         )
         .withColumn("ctr", safe_ratio("likes", "views"))
     )
