@@ -1,5 +1,6 @@
 """Memory of a task depends on the rows dealt to it, not on the size of a table."""
 
+import datetime as dt
 import glob
 import os
 import tempfile
@@ -12,6 +13,7 @@ from feedpulse.operators.forecast import fit_seasonal
 from feedpulse.operators.kpis import event_duplicates, post_daily_engagement
 from feedpulse.sinks import tables
 from feedpulse.sources.ingest import dedup_metric_points, ingest_feed_actions, ingest_metric_points
+from feedpulse.streaming import alerts
 from tests.fixtures import feed_df
 
 
@@ -59,3 +61,20 @@ def test_feed_rows_of_one_date_are_loaded_by_several_tasks(spark, monkeypatch):
     feed = feed_df(spark, [(i, 1, "view", f"2024-01-01 {i % 24:02d}:00:00", 1, 20, "iOS", "ads") for i in range(400)]).coalesce(1)
     out = tempfile.mkdtemp(prefix="feed-") + "/feed"
     assert ingest_feed_actions(feed, out).valid().count() == 400 and _files(os.path.join(out, "outcome=valid")) > 2
+
+
+def test_closed_buckets_are_judged_by_as_many_tasks_as_their_number_asks_for(spark, monkeypatch):
+    monkeypatch.setattr(rows, "ROWS_PER_TASK", 2)
+    judge, tasks = alerts.alert_verdicts, []
+
+    def counted(series, *args):
+        tasks.append(series.rdd.getNumPartitions())
+        return judge(series, *args)
+
+    monkeypatch.setattr(alerts, "alert_verdicts", counted)
+    state = alerts.AlertState(spark, tempfile.mkdtemp(prefix="alerting-"), ["metric", "segment"])
+    series = _points(spark).dropDuplicates(["metric", "segment", "ts"])
+    alerts.judge_closed(state, series, dt.timedelta(0), drain=True)
+    assert tasks == [50]
+    # Ten buckets of each of the ten series; the next step needs the last nine.
+    assert state.tail(state.last_step()[2]).count() == 90
