@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY, WEEK = 96, 672
@@ -48,12 +48,11 @@ def long_window_alerts(series: DataFrame, a: float = 3.0, tolerance: float = 1e-
     """
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        at, day, week = None, SlidingQuartiles(DAY), SlidingQuartiles(WEEK)
         for rows in batches:
             found = []
-            for i, (metric, segment, value) in enumerate(zip(rows["metric"], rows["segment"], rows["value"].tolist())):
-                if (metric, segment) != at:
-                    at, day, week = (metric, segment), SlidingQuartiles(DAY), SlidingQuartiles(WEEK)
+            for i, (place, value) in enumerate(zip(rows.pop("place").tolist(), rows["value"].tolist())):
+                if place == 1:
+                    day, week = SlidingQuartiles(DAY), SlidingQuartiles(WEEK)
                 if len(week.recent) == WEEK:
                     bands = [*day.band(a), *week.band(a)]
                     if all(value < low - tolerance or value > up + tolerance for low, up in (bands[:2], bands[2:])):
@@ -65,8 +64,10 @@ def long_window_alerts(series: DataFrame, a: float = 3.0, tolerance: float = 1e-
                 names = ("day_low", "day_up", "week_low", "week_up")
                 yield rows.iloc[list(places)].reset_index(drop=True).assign(**dict(zip(names, bands)))
 
-    rows = series.where(F.col("value").isNotNull()).select("metric", "segment", "ts", "value")
-    return rows.repartition("metric", "segment").sortWithinPartitions("metric", "segment", "ts").mapInPandas(judge, SERIES_ALERTS)
+    # Numbering the rows brings each series together in order of time, without a shuffle if it was dealt by series before.
+    place = F.row_number().over(Window.partitionBy("metric", "segment").orderBy("ts"))
+    rows = series.where(F.col("value").isNotNull()).select("metric", "segment", "ts", "value", place.alias("place"))
+    return rows.mapInPandas(judge, SERIES_ALERTS)
 
 
 def cut_levels(y: np.ndarray, least: int, price: float) -> list[int]:

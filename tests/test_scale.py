@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions import rows
 from feedpulse.operators.forecast import fit_seasonal
 from feedpulse.operators.kpis import event_duplicates, post_daily_engagement
+from feedpulse.operators.long_windows import long_window_alerts
 from feedpulse.sinks import tables
 from feedpulse.sources.ingest import dedup_metric_points, ingest_feed_actions, ingest_metric_points
 from feedpulse.streaming import alerts
@@ -63,6 +64,11 @@ def test_feed_rows_of_one_date_are_loaded_by_several_tasks(spark, monkeypatch):
     assert ingest_feed_actions(feed, out).valid().count() == 400 and _files(os.path.join(out, "outcome=valid")) > 2
 
 
+def test_long_windows_keep_the_tasks_that_the_series_were_dealt_to(spark, monkeypatch):
+    monkeypatch.setattr(rows, "ROWS_PER_TASK", 10)
+    assert long_window_alerts(dedup_metric_points(_points(spark))).rdd.getNumPartitions() == 40
+
+
 def test_closed_buckets_are_judged_by_as_many_tasks_as_their_number_asks_for(spark, monkeypatch):
     monkeypatch.setattr(rows, "ROWS_PER_TASK", 2)
     judge, tasks = alerts.alert_verdicts, []
