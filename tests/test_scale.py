@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedpulse.functions import rows
-from feedpulse.operators.detectors import alert_backtest
+from feedpulse.operators.detectors import alert_backtest, band_history
 from feedpulse.operators.forecast import fit_seasonal
 from feedpulse.operators.kpis import event_duplicates, post_daily_engagement
 from feedpulse.operators.long_windows import long_window_alerts
@@ -70,7 +70,7 @@ def test_long_windows_keep_the_tasks_that_the_series_were_dealt_to(spark, monkey
     assert long_window_alerts(dedup_metric_points(_points(spark))).rdd.getNumPartitions() == 40
 
 
-@pytest.mark.parametrize("judge", [alert_backtest])
+@pytest.mark.parametrize("judge", [alert_backtest, band_history])
 def test_detectors_keep_the_tasks_that_the_series_were_dealt_to(spark, monkeypatch, judge):
     monkeypatch.setattr(rows, "ROWS_PER_TASK", 10)
     assert judge(dedup_metric_points(_points(spark)), ("metric", "segment")).rdd.getNumPartitions() >= 40
